@@ -1,0 +1,30 @@
+"""Finding the jobs: every public function of `plans` and `streaming` that needs only a data folder."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from feedgauge import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def jobs() -> dict[str, Job]:
+    """All jobs by name, in the order of their modules."""
+    found: dict[str, Job] = {}
+    for package in (plans, streaming):
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(entry.name)).values()
+            found |= {each.__name__: each for each in members if _is_job(each, entry.name)}
+    return found
+
+
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module:
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    required = [each.name for each in parameters if each.default is each.empty]
+    return required == ["spark", "data_dir"] and not member.__name__.startswith("_")
