@@ -1,0 +1,57 @@
+"""Every job whose result can be stated in SQL returns what that SQL does."""
+
+import importlib
+
+import pytest
+
+from feedgauge.catalog import jobs
+from tests.compare import assert_same, run_sql
+from tests.logs import Logs, messy_logs
+
+JOBS = jobs()
+
+# Random, approximate or iterative jobs, which have tests of their own.
+WITHOUT_SQL = {
+    "aa_test_calibration",
+    "aa_test_pvalues",
+    "ab_test_scorecard",
+    "bootstrap_comparison",
+    "campaign_impact_bayesian",
+    "ctr_mode_mixture",
+    "ctr_sample_histograms",
+    "daily_users_decomposition",
+    "engagement_quantiles_approx",
+    "hourly_load_forecast",
+    "hourly_users_decomposition",
+    "poisson_bootstrap_ctr",
+    "rolling_active_users_approx",
+    "stream_active_users_approx",
+    "user_day_posts_approx",
+}
+
+
+def statement_of(name: str) -> str:
+    package = JOBS[name].__module__.rpartition(".")[0]
+    return getattr(importlib.import_module(f"{package}.sql"), f"{name.upper()}_SQL")
+
+
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": sample_dir,
+        "messy": messy_logs(tmp_path_factory.mktemp("messy")).path,
+        "empty": Logs(tmp_path_factory.mktemp("empty")).path,
+    }
+
+
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
+def test_job_matches_its_sql(spark, data_dirs, name, data):
+    assert_same(JOBS[name](spark, data_dirs[data]), run_sql(data_dirs[data], statement_of(name)))
+
+
+@pytest.mark.parametrize("data", ["messy", "empty"])
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+def test_job_without_sql_yields_no_nan_on_odd_tables(spark, data_dirs, name, data):
+    rows = JOBS[name](spark, data_dirs[data]).collect()
+    assert all(cell == cell for row in rows for cell in row)
