@@ -1,15 +1,29 @@
 """Running SQL on a data folder with DuckDB, and comparing results regardless of row order."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.sources.schemas import SCHEMAS
 from feedgauge.timeline import as_utc
+from tests.logs import arrow_schema
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows, built without Python workers."""
+    columns = arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

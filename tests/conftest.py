@@ -2,10 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from feedgauge.session import build_session
 from tests.logs import Logs
 
+# An example can cost several Spark jobs, so there are few and they are the same in every run.
+settings.register_profile("spark", max_examples=15, deadline=None, derandomize=True, database=None)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -16,6 +16,7 @@ from feedgauge.timeline import as_utc
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -23,6 +24,11 @@ ARROW_TYPES = {
 PROFILE = {"gender": 1, "age": 30, "os": "iOS", "source": "ads"}
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    fields = (field.split() for field in schema.split(", "))
+    return pa.schema((name, ARROW_TYPES[kind]) for name, kind in fields)
+
+
 def at(moment: str | datetime | None) -> datetime | None:
     """A UTC time from its text."""
     return as_utc(datetime.fromisoformat(moment)) if isinstance(moment, str) else moment
@@ -58,11 +64,9 @@ class Logs:
             self.add(table, [])
 
     def add(self, table: str, rows: Iterable[dict]) -> None:
-        fields = (field.split() for field in SCHEMAS[table].split(", "))
-        schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in fields)
         self._files += 1
         file = f"{self.path}/{table}.parquet/part-{self._files:04}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS[table])), file)
         # A stream takes files in the order of their modification times.
         os.utime(file, (self._started + self._files,) * 2)
 
