@@ -1,4 +1,4 @@
-"""Finding the jobs: every public function of `plans` and `streaming` that needs only a data folder."""
+"""Finding the jobs: the functions of `plans` and `streaming` that need only a data folder."""
 
 import importlib
 import inspect

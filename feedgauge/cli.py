@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the input tables: a folder, or catalog:NAMESPACE")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         _add_options(command, job)
@@ -77,13 +77,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
-        kind = parameter.annotation
+        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
+        if kind is bool:
+            command.add_argument(flag, action="store_true")
+            continue
         several = typing.get_origin(kind) is Sequence
         if several or isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
         reader, shape = READERS[typing.get_origin(kind) or kind]
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            flag,
             type=reader,
             nargs="+" if several else None,
             metavar=shape,

@@ -26,9 +26,9 @@ def bucket_start(time: Column | str, width: timedelta) -> Column:
     return bucket_from_number(bucket_number(time, width), width)
 
 
-def tumbling_window(width: timedelta) -> Column:
-    """The same bucket of the `time` column as a `window`, which a watermark can close."""
-    return F.window("time", f"{width.total_seconds():.0f} seconds")
+def interval_text(width: timedelta) -> str:
+    """A duration as Spark's windows and watermarks take it."""
+    return f"{width.total_seconds():.0f} seconds"
 
 
 def day_from_number(number: Column) -> Column:

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.operators.reshape import spread_by
+
 # Candidate sizes of the level's daily drift, as a variance relative to the observation noise.
 DRIFT_RATIOS = np.logspace(-4, 0, 17)
 
@@ -81,7 +83,7 @@ def structural_impact(
 
     schema = ", ".join([series.schema.toDDL(), *(f"{name} double" for name in POSTERIOR_COLUMNS)])
     seeded = series.withColumn("stream", F.xxhash64(F.lit(seed), *by))
-    return seeded.groupBy(*by).applyInPandas(fit, schema)
+    return spread_by(seeded, by).groupBy(*by).applyInPandas(fit, schema)
 
 
 def _counterfactual_draws(

@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from feedgauge.operators.reshape import spread_by
+
 INNER_PASSES = 2
 ROBUST_PASSES = 15
 SEASONAL_WINDOW = 7
@@ -24,7 +26,7 @@ def decompose(
 ) -> DataFrame:
     """Add `trend`, `seasonal` and `remainder`, which sum to `value`, to gap-free series.
 
-    Spark reduces the log to one value per step and fits the series side by side. The robust
+    The series, each already reduced to one value per step, are fitted side by side. The robust
     passes keep campaigns and outages in the remainder instead of bending the other two parts.
     """
     if period < 2 or seasonal_window < 3 or seasonal_window % 2 == 0:
@@ -37,65 +39,73 @@ def decompose(
         return one.assign(trend=trend, seasonal=seasonal, remainder=values - trend - seasonal)
 
     narrow = series.select(*by, "step", "value")
-    parts = "trend double, seasonal double, remainder double"
-    return narrow.groupBy(*by).applyInPandas(fit, f"{narrow.schema.toDDL()}, {parts}")
+    schema = f"{narrow.schema.toDDL()}, trend double, seasonal double, remainder double"
+    return spread_by(narrow, by).groupBy(*by).applyInPandas(fit, schema)
+
+
+class _Loess:
+    """Locally linear fits at all `size` positions, and at `margin` more on either side."""
+
+    def __init__(self, size: int, window: int, margin: int = 0) -> None:
+        span = min(window, size)
+        targets = np.arange(-margin, size + margin)
+        self.margin = margin
+        self.neighbours = np.clip(targets - window // 2, 0, size - span) + np.arange(span)[:, None]
+        self.offsets = self.neighbours - targets
+        radius = np.abs(self.offsets).max(axis=0) + (window - span) // 2
+        self.closeness = _taper(np.abs(self.offsets) / radius, power=3)
+
+    def __call__(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        local = self.closeness * weights[self.neighbours]
+        mass = local.sum(axis=0)
+        supported = mass > 0
+        local /= np.where(supported, mass, 1)
+        centre = (local * self.offsets).sum(axis=0)
+        lever = self.offsets - centre
+        spread = (local * lever * lever).sum(axis=0)
+        # Neighbours bunched too tightly to support a slope give a weighted mean instead.
+        tilt = centre / np.where(np.sqrt(spread) > NEGLIGIBLE * (len(values) - 1), spread, np.inf)
+        fitted = (local * (1 - tilt * lever) * values[self.neighbours]).sum(axis=0)
+        if supported.all():
+            return fitted
+
+        # Without any weighted neighbour a value stands for itself, and a margin repeats the end.
+        inner = slice(self.margin, self.margin + len(values))
+        stand_ins = np.pad(np.where(supported[inner], fitted[inner], values), self.margin, "edge")
+        return np.where(supported, fitted, stand_ins)
 
 
 def _trend_and_season(
     values: np.ndarray, period: int, seasonal_window: int, robust_passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    if len(values) < 2 * period:
-        raise ValueError(f"a series needs two full periods of {period}, not {len(values)} values")
-    trend_window = _next_odd(1.5 * period / (1 - 1.5 / seasonal_window))
-    low_pass_window = _next_odd(period + 1)
-
-    trend, seasonal, weights = np.zeros_like(values), np.zeros_like(values), np.ones_like(values)
+    size = len(values)
+    if size < 2 * period:
+        raise ValueError(f"a series needs two full periods of {period}, not {size} values")
+    smooth_trend = _Loess(size, _next_odd(1.5 * period / (1 - 1.5 / seasonal_window)))
+    smooth_level = _Loess(size, _next_odd(period + 1))
+    lengths = (size // period, size // period + 1)
+    smooth_phase = {length: _Loess(length, seasonal_window, margin=1) for length in lengths}
+
+    evenly = np.ones(size)
+    trend, seasonal, weights = np.zeros(size), np.zeros(size), evenly
     for _ in range(1 + robust_passes):
         for _ in range(INNER_PASSES):
-            cycles = np.empty(len(values) + 2 * period)
-            for phase in range(period):
-                same_phase = slice(phase, None, period)
-                cycles[same_phase] = _loess(
-                    (values - trend)[same_phase], weights[same_phase], seasonal_window, margin=1
-                )
-            seasonal = cycles[period:-period] - _low_pass(cycles, period, low_pass_window)
-            trend = _loess(values - seasonal, weights, trend_window)
+            detrended, cycles = values - trend, np.empty(size + 2 * period)
+            for phase in (slice(start, None, period) for start in range(period)):
+                cycles[phase] = smooth_phase[len(weights[phase])](detrended[phase], weights[phase])
+            level = smooth_level(_moving_averages(cycles, (period, period, 3)), evenly)
+            seasonal = cycles[period:-period] - level
+            trend = smooth_trend(values - seasonal, weights)
         misfit = np.abs(values - trend - seasonal)
         scale = 6 * np.median(misfit)
-        weights = _taper(misfit / scale, power=2) if scale > 0 else np.ones_like(values)
+        weights = _taper(misfit / scale, power=2) if scale > 0 else evenly
     return trend, seasonal
 
 
-def _low_pass(cycles: np.ndarray, period: int, window: int) -> np.ndarray:
-    for width in (period, period, 3):
-        cycles = np.convolve(cycles, np.ones(width), "valid") / width
-    return _loess(cycles, np.ones_like(cycles), window)
-
-
-def _loess(values: np.ndarray, weights: np.ndarray, window: int, margin: int = 0) -> np.ndarray:
-    """Locally linear fits at every position, and at `margin` more on each side, all at once."""
-    size = len(values)
-    span = min(window, size)
-    targets = np.arange(-margin, size + margin)
-    neighbours = np.clip(targets - window // 2, 0, size - span)[:, None] + np.arange(span)
-    offsets = neighbours - targets[:, None]
-    radius = np.abs(offsets).max(axis=1, keepdims=True) + (window - span) // 2
-
-    local = _taper(np.abs(offsets) / radius, power=3) * weights[neighbours]
-    mass = local.sum(axis=1, keepdims=True)
-    local = np.divide(local, mass, out=local, where=mass > 0)
-    centre = (local * offsets).sum(axis=1, keepdims=True)
-    spread = (local * (offsets - centre) ** 2).sum(axis=1, keepdims=True)
-    # Neighbours bunched too tightly to support a slope give a weighted mean instead.
-    has_slope = np.sqrt(spread) > NEGLIGIBLE * (size - 1)
-    tilt = np.divide(-centre, spread, out=np.zeros_like(spread), where=has_slope)
-    fitted = (local * (1 + tilt * (offsets - centre)) * values[neighbours]).sum(axis=1)
-
-    # Without any weighted neighbour a value stands for itself, and a margin repeats the end.
-    supported = mass[:, 0] > 0
-    inner = slice(margin, margin + size)
-    fallback = np.pad(np.where(supported[inner], fitted[inner], values), margin, mode="edge")
-    return np.where(supported, fitted, fallback)
+def _moving_averages(values: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    for width in widths:
+        values = np.convolve(values, np.ones(width), "valid") / width
+    return values
 
 
 def _taper(distance: np.ndarray, power: int) -> np.ndarray:

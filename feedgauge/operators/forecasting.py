@@ -24,10 +24,10 @@ def trend_season_forecast(
     known = F.when(ahead < 0, F.col("value"))
     whole = Window.partitionBy(*by)
     same_phase = Window.partitionBy(*by, F.pmod("step", period))
-    line = F.regr_intercept(known, ahead).over(whole) + ahead * F.regr_slope(known, ahead).over(whole)
+    start, slope = (fit(known, ahead).over(whole) for fit in (F.regr_intercept, F.regr_slope))
     trend = F.col("trend")
     return (
-        series.withColumn("trend", line)
+        series.withColumn("trend", start + slope * ahead)
         .withColumn("forecast", trend + F.avg(known - trend).over(same_phase))
         .where(ahead >= 0)
     )

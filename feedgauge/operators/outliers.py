@@ -51,7 +51,7 @@ def with_trailing_quartiles(
 
 
 def with_bounds(rows: DataFrame, coefficient: Column | float) -> DataFrame:
-    """Add `lower_bound` and `upper_bound`, `coefficient` interquartile ranges past `q1` and `q3`."""
+    """Add `lower_bound` and `upper_bound`, `coefficient` interquartile ranges past a quartile."""
     q1, q3 = F.col("q1"), F.col("q3")
     reach = (q3 - q1) * coefficient
     return rows.withColumns({"lower_bound": q1 - reach, "upper_bound": q3 + reach})

@@ -32,19 +32,23 @@ def with_value_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     # A block spans 0.07% of its magnitude. No double is smaller than 2^-1074.
     magnitude = F.floor((F.log2(F.abs(value)) + 1075) * BLOCKS_PER_DOUBLING)
     block = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    return _running_totals(counts, by, block, value, F.col("n"))
+    return with_running_totals(counts, by, block, value, F.col("n"))
 
 
 def with_positions(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Number each group's rows from 0 as `position`, in an order fixed by their unique `key`."""
     block = F.shiftright(F.xxhash64(key), 64 - HASH_BLOCK_BITS)
-    numbered = _running_totals(rows, by, block, F.col(key), F.lit(1))
+    numbered = with_running_totals(rows, by, block, F.col(key), F.lit(1))
     return numbered.withColumnRenamed("below", "position").drop("total")
 
 
-def _running_totals(
+def with_running_totals(
     rows: DataFrame, by: Sequence[str], block: Column, order: Column, weight: Column
 ) -> DataFrame:
+    """Add the `weight` of all rows `below` each row in its group, and the group's `total`.
+
+    Rows are ordered by `block` and then by `order`. `rows` is read twice.
+    """
     blocked = rows.withColumns({"block": F.struct(*by, block.alias("number")), "weight": weight})
 
     group = Window.partitionBy(*(F.col("block")[name] for name in by))

@@ -5,6 +5,7 @@ therefore do not depend on row order, on partitioning or on tasks being retried.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.ranking import with_positions
-from feedgauge.operators.reshape import MAX_BROADCAST_ROWS, broadcast_if_small, fan_out
+from feedgauge.operators.reshape import MAX_BROADCAST_ROWS, broadcast_if_small, spread_by
 
 
 def poisson_bootstrap(
@@ -40,10 +41,8 @@ def poisson_bootstrap(
 
     schema = ", ".join([f"{by} string", "replicate int", *(f"{name} bigint" for name in names)])
     return (
-        units.groupBy(by, *counters)
-        .count()
+        spread_by(units.groupBy(by, *counters).count(), counters)
         .withColumn("stream", F.xxhash64(F.lit(seed), by, *counters))
-        .repartition(units.sparkSession.sparkContext.defaultParallelism, "stream")
         .mapInArrow(weigh, schema)
         .groupBy(by, "replicate")
         .agg(*(F.sum(name).alias(name) for name in names))
@@ -62,33 +61,34 @@ def repeated_samples(
     """Per `iteration`, a uniform sample of each group's units without replacement.
 
     `sizes` maps each value of `by` to its number of units and its sample size, and `key` is
-    unique within a group. Positions are drawn first and then joined to the numbered units, so
+    unique within a group. Numbers are drawn first and then joined to the numbered units, so
     the cost of an iteration does not grow with the population.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn = [
-                _random_stream(row["stream"]).choice(row["population"], row["size"], replace=False)
+            samples = [
+                _random_stream(row["stream"]).choice(*sizes[row[by]], replace=False)
+                + first_tickets[row[by]]
                 for row in batch.to_pylist()
             ]
-            positions = pa.array(drawn, pa.list_(pa.int64()))
-            yield batch.select(["iteration", by]).append_column("positions", positions)
-
-    groups = fan_out(
-        {by: group, "population": population, "size": size}
-        for group, (population, size) in sizes.items()
-    )
-    draws = (
+            tickets = pa.array(samples, pa.list_(pa.int64()))
+            yield batch.select(["iteration"]).append_column("tickets", tickets)
+
+    # Tickets number the units of all groups in one run, which makes the join key a single long.
+    *starts, unit_count = accumulate((population for population, _ in sizes.values()), initial=0)
+    first_tickets = dict(zip(sizes, starts))
+    ticket = F.map_from_arrays(F.lit(list(sizes)), F.lit(starts))[F.col(by)] + F.col("position")
+    holders = with_positions(units, [by], key).withColumn("ticket", ticket)
+    return (
         units.sparkSession.range(iterations)
-        .select(F.col("id").cast("int").alias("iteration"), groups)
+        .select(F.col("id").cast("int").alias("iteration"), F.explode(F.lit(list(sizes))).alias(by))
         .withColumn("stream", F.xxhash64(F.lit(seed), by, "iteration"))
-        .mapInArrow(draw, f"iteration int, {by} string, positions array<bigint>")
-        .select("iteration", by, F.explode("positions").alias("position"))
+        .mapInArrow(draw, "iteration int, tickets array<bigint>")
+        .select("iteration", F.explode("tickets").alias("ticket"))
+        .join(broadcast_if_small(holders, unit_count, max_broadcast_rows), "ticket")
+        .select("iteration", *units.columns)
     )
-    unit_count = sum(population for population, _ in sizes.values())
-    numbered = broadcast_if_small(with_positions(units, [by], key), unit_count, max_broadcast_rows)
-    return draws.join(numbered, [by, "position"]).select("iteration", *units.columns)
 
 
 def _random_stream(stream: int) -> np.random.Generator:

@@ -48,6 +48,15 @@ def by_segment(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str] =
     return by_dimension(rows, dimensions, keep).where(F.col("dimension_value").isNotNull())
 
 
+def by_each_value(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Like `by_segment`, for dimension columns that each hold an array of values."""
+    arrays = fan_out(
+        {"dimension": name, "values": F.col(name).cast("array<string>")} for name in dimensions
+    )
+    value = F.explode("values").alias("dimension_value")
+    return rows.select(*keep, arrays).select(*keep, "dimension", value)
+
+
 def by_metric(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn metric columns into `metric` and double `value` rows, leaving out nulls."""
     variants = ({"metric": name, "value": F.col(name).cast("double")} for name in metrics)
@@ -72,6 +81,14 @@ def as_lookup(figures: DataFrame, key: str) -> Column:
     return figures.agg(F.map_from_entries(entries)).scalar()
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` over all cores, for small groups that are each costly to process.
+
+    Going by their bytes alone, Spark would merge them into one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def broadcast_if_small(side: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a join side that was counted and is small; leave a larger one to be shuffled."""
     return F.broadcast(side) if rows <= limit else side

@@ -1,4 +1,4 @@
-"""The shape of the CTR distribution. A treatment can split users in two and leave the mean alone."""
+"""The shape of user CTR: a treatment can split users in two and still leave the mean alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -177,7 +177,8 @@ WITH units AS (
     SELECT user_id, exp_group, {_COUNTS}
     FROM {_TEST_WEEK} WHERE exp_group BETWEEN 0 AND 3 GROUP BY 1, 2
 ), pooled AS (SELECT exp_group AS control_group, {_POOLED_CTR} AS control_ctr FROM units GROUP BY 1)
-SELECT user_id, exp_group, likes, views, control_ctr, likes - control_ctr * views AS linearized_likes
+SELECT user_id, exp_group, likes, views, control_ctr,
+    likes - control_ctr * views AS linearized_likes
 FROM units LEFT JOIN pooled ON control_group = if(exp_group IN (0, 3), 0, 1)
 """
 

@@ -10,7 +10,12 @@ from feedgauge.functions.text import joined, number_text
 from feedgauge.functions.times import minute_text
 from feedgauge.operators.outliers import RATIO_DECIMALS, worst_moments
 from feedgauge.operators.series import recency
-from feedgauge.plans.monitoring.buckets import BASELINE_DAYS, Lookback, monitored_metrics
+from feedgauge.plans.monitoring.buckets import (
+    BASELINE_DAYS,
+    Lookback,
+    monitored_metrics,
+    with_silent_slots,
+)
 from feedgauge.plans.monitoring.rule import (
     BOUNDED_VALUE,
     COEFFICIENTS,
@@ -37,6 +42,7 @@ def anomaly_alert_check(
     threshold: float = THRESHOLD_PCT,
     buckets_to_check: int = 1,
     hits: int = HITS,
+    count_silence: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test each metric's newest bucket against the past week and alert on outliers.
@@ -44,9 +50,15 @@ def anomaly_alert_check(
     A monitor with outliers gets one row in the table `alerts`, holding a text, the outliers and
     the last four days of its metrics with their bounds. A quiet monitor gets none, and a retry
     for the same `now` adds none. Returns the outliers alerted for `now`.
+
+    Empty quarter hours are skipped, so a total outage goes unnoticed unless `count_silence` makes
+    them count as 0. That suits a log which is never quiet in normal times.
     """
     now = as_utc(now)
-    metrics = monitored_metrics(spark, data_dir, Lookback(now, days))
+    week = Lookback(now, days)
+    metrics = monitored_metrics(spark, data_dir, week)
+    if count_silence:
+        metrics = with_silent_slots(materialize(metrics), week)
     scored = materialize(score_against_all(metrics, coefficients))
     checked = scored.withColumn("recency", recency(["metric"], "bucket_start")).where(
         (F.col("recency") <= buckets_to_check) & (F.col("deviation") > threshold)
@@ -81,7 +93,8 @@ def top_anomaly_digest(
     Publishes the report `anomaly_digest` with the panels `hits`, which is returned, and `text`.
     """
     now = as_utc(now)
-    scored = score_against_all(monitored_metrics(spark, data_dir, Lookback(now, days)), coefficients)
+    metrics = monitored_metrics(spark, data_dir, Lookback(now, days))
+    scored = score_against_all(metrics, coefficients)
     worst = materialize(worst_moments(scored, ["monitor"], "bucket_start", threshold, hits))
     rows = worst.select(
         "monitor",

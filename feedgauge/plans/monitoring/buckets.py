@@ -10,11 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr_pct, likes, percent, views
-from feedgauge.functions.times import bucket_start, hour_of_day
+from feedgauge.functions.times import bucket_from_number, bucket_number, bucket_start, hour_of_day
 from feedgauge.operators.reshape import by_metric, fan_out, stack
+from feedgauge.operators.series import fill_gaps
 from feedgauge.session import materialize
 from feedgauge.sources.logs import read_feed, read_messages
-from feedgauge.timeline import DAY, HOUR, NOW, SLOT, TODAY, Period, as_utc, floor_to, midnight
+from feedgauge.timeline import (
+    DAY,
+    HOUR,
+    NOW,
+    SLOT,
+    TODAY,
+    Period,
+    as_utc,
+    floor_to,
+    midnight,
+    step_of,
+)
 
 BASELINE_DAYS = 7
 
@@ -108,6 +120,22 @@ def monitored_metrics(spark: SparkSession, data_dir: str, week: Lookback) -> Dat
     return stack(rows.select(F.lit(name).alias("monitor"), "*") for name, rows in monitors.items())
 
 
+def with_silent_slots(metrics: DataFrame, week: Lookback) -> DataFrame:
+    """`monitored_metrics` with a count of 0 for every quarter hour in which a log had no row."""
+    slots = range(step_of(midnight(week.period.first), SLOT) + 1, step_of(week.now, SLOT))
+    required = [
+        {"monitor": monitor, "metric": name}
+        for monitor, names in [("feed", FEED_COUNTS), ("message", MESSAGE_COUNTS)]
+        for name in names
+    ]
+    is_count = F.col("metric") != HOURLY_METRIC
+    counts = metrics.where(is_count).withColumn("step", bucket_number("bucket_start", SLOT))
+    filled = fill_gaps(counts, ["monitor", "metric"], slots, required).withColumn(
+        "bucket_start", bucket_from_number(F.col("step"), SLOT)
+    )
+    return stack([metrics.where(~is_count), filled.drop("step")])
+
+
 def long_slots(slots: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
     """Quarter-hour metric columns as `bucket_start`, `metric` and `value` rows."""
     renamed = slots.withColumnRenamed("slot_start", "bucket_start")

@@ -158,8 +158,8 @@ WITH silent AS (
     EXCEPT SELECT 'feed', slot_start FROM {ALL_FEED_SLOTS}
     EXCEPT SELECT 'message', slot_start FROM {ALL_MESSAGE_SLOTS}
 ), runs AS (
-    SELECT *,
-        epoch(slot_start) - 900 * row_number() OVER (PARTITION BY monitor ORDER BY slot_start) AS run
+    SELECT *, epoch(slot_start)
+        - 900 * row_number() OVER (PARTITION BY monitor ORDER BY slot_start) AS run
     FROM silent
 )
 SELECT monitor, min(slot_start) AS gap_start, max(slot_start) + INTERVAL 15 MINUTE AS gap_end,

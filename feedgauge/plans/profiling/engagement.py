@@ -104,8 +104,9 @@ def user_day_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = F.hll_sketch_estimate(distinct_sketch("post_id"))
     return (
         identified(read_feed(spark, data_dir))
-        .groupBy(utc_day().alias("day"), "user_id")
+        .groupBy("user_id", utc_day().alias("day"))
         .agg(likes(), views(), posts.alias("unique_posts"))
+        .select("day", "user_id", "likes", "views", "unique_posts")
     )
 
 

@@ -10,19 +10,20 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import ctr_pct, likes, views
+from feedgauge.functions.metrics import ctr_pct, likes, sums, views
 from feedgauge.functions.segments import ROLLUP_AGES
-from feedgauge.functions.times import bucket_from_number, bucket_start, utc_day
-from feedgauge.operators.reshape import by_metric, by_segment, stack
+from feedgauge.functions.times import bucket_from_number, bucket_number, bucket_start, utc_day
+from feedgauge.operators.reshape import by_each_value, by_metric, stack
 from feedgauge.plans.profiling.posts import post_metrics
 from feedgauge.plans.retention.lifecycle import lifecycle
 from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed, read_products
 from feedgauge.sources.reports import publish
-from feedgauge.timeline import DAY, NOW, SLOT, WEEK, Period, as_utc, floor_to, midnight
+from feedgauge.timeline import DAY, NOW, SLOT, Period, as_utc, floor_to, midnight
 
 AUDIENCE_DIMENSIONS = ("os", "gender", "source", "age_group")
-COMPARED_DAYS = {"today": 0 * DAY, "yesterday": DAY, "week_before": WEEK}
+COUNTERS = ("actions", "likes", "views")
+DAYS_BACK = {"today": 0, "yesterday": 1, "week_before": 7}
 TOP_POSTS = 100
 
 
@@ -42,53 +43,51 @@ def dashboard_extracts(
     most viewed posts. Both are published as panels of the report `dashboards` and are returned
     together.
     """
-    today = as_utc(now).date()
+    now = as_utc(now)
+    today = now.date()
     visits = materialize(_visits(read_products(spark, data_dir, Period.before(today))))
-    compared = Period.covering(today - offset for offset in COMPARED_DAYS.values())
-    todays_feed = read_feed(spark, data_dir, Period(today, today))
+    compared_days = Period.covering(today - days * DAY for days in DAYS_BACK.values())
+    intraday = _intraday(read_products(spark, data_dir, *compared_days), now)
+    leaders = _top_posts(read_feed(spark, data_dir, Period(today, today)), now, top_posts)
     dashboards = {
         "strategic": stack([_daily(visits), _audience_segments(visits), _lifecycle(visits, today)]),
-        "operational": stack(
-            [
-                _intraday(read_products(spark, data_dir, *compared), now),
-                _top_posts(todays_feed.where(F.col("time") < as_utc(now)), today, top_posts),
-            ]
-        ),
+        "operational": stack([intraday, leaders]),
     }
     stored = publish(output_dir, "dashboards", today, dashboards)
     return stack(rows.select(F.lit(name).alias("dashboard"), "*") for name, rows in stored.items())
 
 
 def _visits(actions: DataFrame) -> DataFrame:
-    """The logs reduced to one row per product, user, day and set of attributes."""
+    """One row per product, user and day (`time`), with the attribute values they showed."""
+    visit = ["user_id", "product", "time"]
+    first_visit = F.min("time").over(Window.partitionBy("user_id", "product"))
     return (
         identified(actions)
-        .withColumns({"time": bucket_start("time", DAY), "age_group": ROLLUP_AGES.label("age")})
-        .groupBy("product", "user_id", "time", *AUDIENCE_DIMENSIONS)
-        .agg(likes(), views(), F.count("*").alias("actions"))
+        .withColumn("time", bucket_start("time", DAY))
+        .groupBy(*visit, "os", "gender", "source", "age")
+        .agg(*_counters())
+        .withColumn("age_group", ROLLUP_AGES.label("age"))
+        # One shuffle by user serves both the aggregate and the window below.
+        .repartition("user_id")
+        .groupBy(*visit)
+        .agg(*sums(*COUNTERS), *(F.collect_set(name).alias(name) for name in AUDIENCE_DIMENSIONS))
+        .withColumn("is_new", F.col("time") == first_visit)
     )
 
 
 def _daily(visits: DataFrame) -> DataFrame:
-    counters = [F.sum(name).alias(name) for name in ("likes", "views", "actions")]
-    first_visit = F.min("time").over(Window.partitionBy("product", "user_id"))
     days = (
-        visits.repartition("user_id")
-        .groupBy("product", "user_id", "time")
-        .agg(*counters)
-        .withColumn("is_new", F.col("time") == first_visit)
-        .groupBy("product", F.col("time").alias("period_start"))
-        .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"), *counters)
+        visits.groupBy("product", F.col("time").alias("period_start"))
+        .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"), *sums(*COUNTERS))
         .withColumn("actions_per_user", F.try_divide("actions", "users"))
     )
-    return _chart(_with_feed_metrics(days), "daily", ["users", "new_users", "actions_per_user"])
+    metrics = ["users", "new_users", "actions_per_user", *COUNTERS, "ctr_pct"]
+    return _chart(_with_feed_metrics(days), "daily", metrics)
 
 
 def _audience_segments(visits: DataFrame) -> DataFrame:
-    by_user = visits.repartition("user_id")
     segments = (
-        by_segment(by_user, AUDIENCE_DIMENSIONS, keep=["product", "user_id", "time"])
-        .distinct()
+        by_each_value(visits, AUDIENCE_DIMENSIONS, keep=["product", "time"])
         .groupBy("product", F.col("time").alias("period_start"), "dimension", "dimension_value")
         .agg(F.count("*").alias("users"))
     )
@@ -97,34 +96,38 @@ def _audience_segments(visits: DataFrame) -> DataFrame:
 
 
 def _lifecycle(visits: DataFrame, today: date) -> DataFrame:
-    weeks = lifecycle(visits, today, by=["product"]).withColumn(
-        "period_start", bucket_from_number(F.unix_date("week"), DAY)
-    )
+    weeks = lifecycle(visits, today, by=["product"])
+    weeks = weeks.withColumn("period_start", bucket_from_number(F.unix_date("week"), DAY))
     return _chart(weeks, "lifecycle", ["new_users", "retained_users", "lost_users"])
 
 
 def _intraday(actions: DataFrame, now: datetime) -> DataFrame:
     """Ended quarter hours of the compared days, all moved onto today's time axis."""
+    days_back = F.datediff(F.lit(now.date()), utc_day("slot"))
+    slot_today = bucket_number("slot", SLOT) + days_back * (DAY // SLOT)
     slots = (
         actions.where(F.col("time") < floor_to(now, SLOT))
         .groupBy("product", bucket_start("time", SLOT).alias("slot"))
-        .agg(F.count_distinct("user_id").alias("users"), likes(), views(), F.count("*").alias("actions"))
+        .agg(F.count_distinct("user_id").alias("users"), *_counters())
+        .withColumn("period_start", bucket_from_number(slot_today, SLOT))
     )
-    days_back = F.datediff(F.lit(as_utc(now).date()), utc_day("slot"))
-    label = F.coalesce(*(F.when(days_back == d.days, name) for name, d in COMPARED_DAYS.items()))
-    moved = F.timestamp_seconds(F.unix_seconds("slot") + days_back * int(DAY.total_seconds()))
-    aligned = _with_feed_metrics(slots).withColumn("period_start", moved)
-    return _chart(aligned, "intraday", ["users"], segment=label)
+    label = F.coalesce(*(F.when(days_back == days, name) for name, days in DAYS_BACK.items()))
+    return _chart(_with_feed_metrics(slots), "intraday", ["users", *COUNTERS, "ctr_pct"], label)
 
 
-def _top_posts(feed: DataFrame, today: date, count: int) -> DataFrame:
+def _top_posts(todays_feed: DataFrame, now: datetime, count: int) -> DataFrame:
     leaders = (
-        post_metrics(feed)
+        post_metrics(todays_feed.where(F.col("time") < now))
         .orderBy(F.desc("views"), F.desc("likes"), "post_id")
         .limit(count)
-        .withColumns({"product": F.lit("feed"), "period_start": F.lit(midnight(today))})
+        .withColumns({"product": F.lit("feed"), "period_start": F.lit(midnight(now.date()))})
     )
-    return _chart(leaders, "top_posts", [], segment=F.col("post_id").cast("string"))
+    post = F.col("post_id").cast("string")
+    return _chart(leaders, "top_posts", ["likes", "views", "ctr_pct"], segment=post)
+
+
+def _counters() -> list[Column]:
+    return [F.count("*").alias("actions"), likes(), views()]
 
 
 def _with_feed_metrics(rows: DataFrame) -> DataFrame:
@@ -137,8 +140,5 @@ def _with_feed_metrics(rows: DataFrame) -> DataFrame:
 def _chart(
     rows: DataFrame, name: Column | str, metrics: Sequence[str], segment: Column | str = "all"
 ) -> DataFrame:
-    """The long form of `metrics` and of whichever activity counters the rows have."""
-    activity = [name for name in ("actions", "likes", "views", "ctr_pct") if name in rows.columns]
     labelled = rows.withColumns({"chart": F.lit(name), "segment": F.lit(segment)})
-    keys = ["chart", "product", "period_start", "segment"]
-    return by_metric(labelled, [*metrics, *activity], keep=keys)
+    return by_metric(labelled, metrics, keep=["chart", "product", "period_start", "segment"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import ctr, likes, percent, sums, views
 from feedgauge.functions.segments import RETENTION_AGES, SOURCES
 from feedgauge.functions.times import utc_day
-from feedgauge.operators.reshape import fan_out
+from feedgauge.operators.reshape import by_each_value, fan_out
 from feedgauge.sources.logs import identified, read_feed
 from feedgauge.timeline import AD_CAMPAIGN_DAY, DAY, TODAY, WEEK, Period
 
@@ -189,17 +189,12 @@ def retention_curves_by_segment(
         .groupBy("user_id", "start_day")
         .agg(
             F.collect_set("day_number").alias("day_numbers"),
-            *(
-                F.collect_set(F.when(day_number == 0, F.col(name).cast("string"))).alias(name)
-                for name in CURVE_DIMENSIONS
-            ),
+            *(F.collect_set(F.when(day_number == 0, F.col(n))).alias(n) for n in CURVE_DIMENSIONS),
         )
     )
     segment = ["dimension", "dimension_value"]
-    first_day_values = fan_out({"dimension": n, "values": F.col(n)} for n in CURVE_DIMENSIONS)
     cohort_days = (
-        journeys.select("start_day", "day_numbers", first_day_values)
-        .withColumn("dimension_value", F.explode("values"))
+        by_each_value(journeys, CURVE_DIMENSIONS, keep=["start_day", "day_numbers"])
         .withColumn("day_number", F.explode("day_numbers"))
         .groupBy(*segment, "start_day", "day_number")
         .count()

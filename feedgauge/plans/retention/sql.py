@@ -107,7 +107,8 @@ members AS (
 SELECT dimension, dimension_value, day_number, count(*) AS eligible, retained,
     100 * retained / eligible AS retention_pct
 FROM returns JOIN members USING (dimension, dimension_value)
-WHERE start_day + day_number < '2023-08-01' GROUP BY dimension, dimension_value, day_number, retained
+WHERE start_day + day_number < '2023-08-01'
+GROUP BY dimension, dimension_value, day_number, retained
 """
 
 CAMPAIGN_COHORT_QUALITY_SQL = f"""
@@ -164,6 +165,6 @@ GROUP BY dimension, dimension_value
 DROP_CITY_DELTA_SQL = f"""
 SELECT dimension_value AS city, * EXCLUDE (dimension, dimension_value),
     on_drop_users - control_users AS delta_users,
-    row_number() OVER (ORDER BY on_drop_users - control_users, dimension_value)::INT AS sort_position
+    row_number() OVER (ORDER BY delta_users, dimension_value)::INT AS sort_position
 FROM ({DAU_DROP_DIAGNOSIS_SQL}) WHERE dimension = 'city' AND abs(delta_pp) > 0.1
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.reshape import stack
 from feedgauge.session import cached, output_folder
-from feedgauge.sources.export import parse_export_lines
+from feedgauge.sources.export import parse_export_lines, read_export_files
 from feedgauge.sources.logs import read_table
 from feedgauge.sources.schemas import FEED, FEED_FIELDS, SCHEMAS
 from feedgauge.sources.tables import Table
@@ -36,7 +36,16 @@ def load_export_lines(lines: DataFrame, output_dir: str | None = None) -> DataFr
 
 
 def feed_export_load(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text_files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Read exported feed lines into a typed table, setting aside those that break its schema."""
+    """Read exported feed lines into a typed table, setting aside those that break its schema.
+
+    The lines come from the table `feed_export_lines`, or else from the folder `text_files`.
+    """
+    if text_files:
+        return load_export_lines(read_export_files(spark, text_files), output_dir)
     return load_export_lines(read_table(spark, data_dir, "feed_export_lines"), output_dir)

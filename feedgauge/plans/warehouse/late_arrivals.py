@@ -46,14 +46,13 @@ def slot_metrics_refresh(
     )
 
     path = f"{output_folder(spark, output_dir)}/slot_metrics"
-    table = Table(spark, path, history.schema, partition_by="week")
+    table = Table(spark, path, history.schema, partition_by="week", small_partitions=True)
     table.load_once(history)
 
     metrics = ["users_feed", "likes", "views"]
     stored = table.read().select("slot_start", F.struct(*metrics).alias("stored"))
-    return _merge(table, fresh.join(stored, "slot_start", "left"), "slot_start", metrics).drop(
-        "stored"
-    )
+    proposed = fresh.join(stored, "slot_start", "left")
+    return _merge(table, proposed, "slot_start", metrics).drop("stored")
 
 
 def user_first_seen_merge(

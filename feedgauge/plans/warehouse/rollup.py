@@ -100,7 +100,7 @@ def activity_rollup_late_merge(
 
 def _rollup_table(spark: SparkSession, output_dir: str | None) -> Table:
     path = f"{output_folder(spark, output_dir)}/activity_rollup"
-    return Table(spark, path, ROLLUP_SCHEMA, partition_by="event_date")
+    return Table(spark, path, ROLLUP_SCHEMA, partition_by="event_date", small_partitions=True)
 
 
 def _load_days(table: Table, data_dir: str, days: Sequence[date], *more_feed: DataFrame) -> None:

@@ -11,7 +11,8 @@ from feedgauge.sources.sql import (
     VIEWS,
 )
 
-AGE_BAND = "CASE WHEN age <= 25 THEN '0-25' WHEN age <= 55 THEN '26-55' WHEN age > 55 THEN '55+' END"
+AGE_BAND = """CASE WHEN age <= 25 THEN '0-25' WHEN age <= 55 THEN '26-55'
+    WHEN age > 55 THEN '55+' END"""
 _DELIVERED = f"(FROM {MESSAGES} WHERE {IDENTIFIED} AND receiver_id IS NOT NULL)"
 
 FEED_USER_DAY_SQL = f"""

@@ -29,9 +29,11 @@ def activity_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     return (
         stack([from_feed, from_messages])
-        .groupBy("event_date", "user_id")
+        # The minimum of a text makes Spark sort, which is fastest with the most varied key first.
+        .groupBy("user_id", "event_date")
         .agg(*attributes, *sums(*COUNTERS))
         .withColumn("age", ROLLUP_AGES.label("age"))
+        .select("event_date", "user_id", *ATTRIBUTES, *COUNTERS)
     )
 
 
@@ -66,7 +68,7 @@ def _contact_ends(messages: DataFrame, attributes: Sequence[str]) -> DataFrame:
     contacts = (
         identified(messages)
         .where(F.col("receiver_id").isNotNull())
-        .groupBy(utc_day().alias("event_date"), "user_id", "receiver_id")
+        .groupBy("user_id", "receiver_id", utc_day().alias("event_date"))
         .agg(F.count("*").alias("messages"), *(F.min(_known(n)).alias(n) for n in attributes))
     )
     count = F.col("messages")

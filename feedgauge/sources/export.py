@@ -3,9 +3,10 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.operators.ranking import with_running_totals
 from feedgauge.sources.schemas import FEED_FIELDS
 
 # How the export writes missing values, integers and UTC times, and the years it can hold.
@@ -15,6 +16,21 @@ TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5
 YEARS = ("1970", "2105")
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `raw_line`s of the text files in a folder, with `file_name` and `line_id` from 1.
+
+    A large file is read by many tasks. Its lines get the same numbers however it is split.
+    """
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("raw_line")
+    )
+    in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
+    numbered = with_running_totals(
+        in_order, ["file_name"], F.col("file_block_start"), F.col("read_order"), F.lit(1)
+    )
+    return numbered.select((F.col("below") + 1).alias("line_id"), "file_name", "raw_line")
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` and the typed feed columns to rows that have a `raw_line`.
 

@@ -1,25 +1,33 @@
 """Readers of the input tables, in batch and as streams.
 
-A data folder holds each table as `NAME.parquet`, either one file or a folder of files. A log
-may be partitioned by `event_date`, the UTC date of its `time`; reading a period then skips the
-other partitions as well as the row groups that its time filter rules out.
+`data_dir` is a folder that holds each table as `NAME.parquet`, either one file or a folder of
+files. Written as `catalog:NAMESPACE`, it stands for the tables of that namespace instead.
+
+A log may be partitioned by `event_date`, the UTC date of its `time`. Reading a period then skips
+the other partitions, as well as the row groups that its time filter rules out.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from feedgauge.sources.schemas import FEED_FIELDS, SCHEMAS
+from feedgauge.sources.schemas import FEED_FIELDS, SCHEMAS, typed_columns
 from feedgauge.timeline import DAY, Period, midnight
 
+CATALOG_PREFIX = "catalog:"
 LOG_PARTITION = "event_date"
 PRODUCTS = {"feed": "feed_actions", "message": "message_actions"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _from_catalog(spark.read, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -52,11 +60,16 @@ def stream_log(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a log that have a time, as a stream of the files that arrive in its folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, whereas a pattern matches a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").where(F.col("time").isNotNull())
+    if data_dir.startswith(CATALOG_PREFIX):
+        log = _from_catalog(reader, data_dir, name)
+    else:
+        # A plain path must be a folder, whereas a pattern matches a single file too.
+        pattern = f"{data_dir}/{{{name}.parquet}}"
+        log = reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
+    return _within(log, [Period()])
 
 
 def identified(log: DataFrame) -> DataFrame:
@@ -64,7 +77,15 @@ def identified(log: DataFrame) -> DataFrame:
     return log.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
 
 
-def _within(log: DataFrame, periods: tuple[Period, ...]) -> DataFrame:
+def _from_catalog(
+    reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
+) -> DataFrame:
+    table = reader.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+    partition = [LOG_PARTITION] if LOG_PARTITION in table.columns else []
+    return table.select(*typed_columns(StructType.fromDDL(SCHEMAS[name])), *partition)
+
+
+def _within(log: DataFrame, periods: Sequence[Period]) -> DataFrame:
     partitioned = LOG_PARTITION in log.columns
     if periods:
         log = log.where(reduce(operator.or_, (_during(each, partitioned) for each in periods)))

@@ -1,5 +1,9 @@
 """The declared schemas of the input tables. Any column of a log can be null."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 FEED_FIELDS = {
     "user_id": "bigint",
     "post_id": "bigint",
@@ -30,3 +34,8 @@ SCHEMAS = {
     ),
     "campaigns": "campaign_id bigint, title string, city string, start_day date, end_day date",
 }
+
+
+def typed_columns(schema: StructType) -> list[Column]:
+    """The columns of `schema` in its order, each cast to its type."""
+    return [F.col(field.name).cast(field.dataType) for field in schema]

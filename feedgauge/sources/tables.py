@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.operators.reshape import spread_by
 from feedgauge.sources.folders import Folder
+from feedgauge.sources.schemas import typed_columns
 
 LOADED_MARKER = "_LOADED"
 STAGED_MERGES = "_staged"
@@ -19,7 +21,11 @@ APPLIED_MARKER = "_APPLIED"
 
 
 class Table:
-    """A Parquet folder with a fixed schema, created empty if it is absent."""
+    """A Parquet folder with a fixed schema, created empty if it is absent.
+
+    `small_partitions` declares that a partition holds aggregates whose number does not grow with
+    traffic. Each is then written as one file; otherwise large ones are split over many tasks.
+    """
 
     def __init__(
         self,
@@ -27,11 +33,13 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: str | None = None,
+        small_partitions: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._small_partitions = small_partitions
         self._folder = Folder(spark, path)
         self._folder.create()
 
@@ -111,10 +119,11 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed = rows.select(*typed_columns(self.schema))
         if self.partition_by is None:
             return typed.write
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        if self._small_partitions:
+            return spread_by(typed, [self.partition_by]).write.partitionBy(self.partition_by)
         return typed.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_day, utc_week
@@ -35,8 +35,9 @@ from feedgauge.streaming.runner import for_each_batch, run
 from feedgauge.timeline import DAY, sunday_of
 
 BUCKET_KEY = ["bucket_start", "metric"]
-BUCKET = "metric string, bucket_start timestamp, value double"
-ALERT = f"{BUCKET}, lower_bound double, upper_bound double, ratio_pct double"
+BUCKET_SCHEMA = "metric string, bucket_start timestamp, value double"
+HISTORY_SCHEMA = f"{BUCKET_SCHEMA}, week date"
+ALERT_SCHEMA = f"{BUCKET_SCHEMA}, lower_bound double, upper_bound double, ratio_pct double"
 
 
 def stream_anomaly_alerts(
@@ -56,35 +57,21 @@ def stream_anomaly_alerts(
     again. Each monitor is a query of its own: a stalled log cannot hold back the other's alerts.
     """
     folder = output_folder(spark, output_dir)
-    coefficient = coefficient_of_metric(coefficients)
-
-    def score(monitor: str, closed: DataFrame) -> None:
-        path = f"{folder}/metric_history/monitor={monitor}"
-        history = Table(spark, path, f"{BUCKET}, week date", partition_by="week")
-        history.upsert(closed.withColumn("week", utc_week("bucket_start")), BUCKET_KEY)
-
-        first_day = closed.agg(utc_day(F.min("bucket_start"))).first()[0]
-        recent = history.read().where(F.col("week") >= sunday_of(first_day - BASELINE_DAYS * DAY))
-        outliers = (
-            with_scores(with_bounds(with_past_quartiles(recent), coefficient))
-            .where(F.col("deviation") > threshold)
-            .join(closed, BUCKET_KEY, "left_semi")
-        )
-        with cached(outliers):
-            alerts[monitor].append_new(outliers, BUCKET_KEY)
-
     buckets = _closed_buckets(
         stream_log(spark, data_dir, "feed_actions", files_per_batch),
         stream_log(spark, data_dir, "message_actions", files_per_batch),
         delay,
     )
-    alerts = {name: Table(spark, f"{folder}/stream_alerts/monitor={name}", ALERT) for name in buckets}
-    writers = {
-        f"{monitor}_alerts": for_each_batch(stream, "append", partial(score, monitor))
-        for monitor, stream in buckets.items()
-    }
+    writers, alert_tables = {}, []
+    for monitor, stream in buckets.items():
+        path = f"{folder}/metric_history/monitor={monitor}"
+        history = Table(spark, path, HISTORY_SCHEMA, "week", small_partitions=True)
+        alerts = Table(spark, f"{folder}/stream_alerts/monitor={monitor}", ALERT_SCHEMA)
+        store = partial(_score, history, alerts, coefficient_of_metric(coefficients), threshold)
+        writers[f"{monitor}_alerts"] = for_each_batch(stream, "append", store)
+        alert_tables.append(alerts)
     run(folder, writers, every)
-    return stack(table.read() for table in alerts.values())
+    return stack(table.read() for table in alert_tables)
 
 
 def _closed_buckets(feed: DataFrame, messages: DataFrame, delay: str) -> dict[str, DataFrame]:
@@ -100,3 +87,19 @@ def _closed_buckets(feed: DataFrame, messages: DataFrame, delay: str) -> dict[st
         "feed": stack(feed_metrics),
         "message": long_slots(closed_message_slots(messages, delay), MESSAGE_COUNTS),
     }
+
+
+def _score(
+    history: Table, alerts: Table, coefficient: Column, threshold: float, closed: DataFrame
+) -> None:
+    """Add newly closed buckets to the history, and those that are outliers to the alerts."""
+    history.upsert(closed.withColumn("week", utc_week("bucket_start")), BUCKET_KEY)
+    first_day = closed.agg(utc_day(F.min("bucket_start"))).first()[0]
+    recent = history.read().where(F.col("week") >= sunday_of(first_day - BASELINE_DAYS * DAY))
+    outliers = (
+        with_scores(with_bounds(with_past_quartiles(recent), coefficient))
+        .where(F.col("deviation") > threshold)
+        .join(closed, BUCKET_KEY, "left_semi")
+    )
+    with cached(outliers.coalesce(1)) as new_alerts:
+        alerts.append_new(new_alerts, BUCKET_KEY)

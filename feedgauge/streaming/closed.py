@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr_pct, likes, sums, views
-from feedgauge.functions.times import tumbling_window
+from feedgauge.functions.times import interval_text
 from feedgauge.session import output_folder
 from feedgauge.sources.logs import stream_log
 from feedgauge.sources.tables import Table
@@ -32,7 +32,7 @@ def closed_hourly_ctr(feed: DataFrame, delay: str) -> DataFrame:
     """Likes, views and CTR of each closed hour of a feed stream."""
     return (
         feed.withWatermark("time", delay)
-        .groupBy(tumbling_window(HOUR))
+        .groupBy(F.window("time", interval_text(HOUR)))
         .agg(likes(), views())
         .select(F.col("window.start").alias("hour_start"), "likes", "views")
         .withColumn("ctr_pct", ctr_pct())
@@ -70,7 +70,7 @@ def stream_hourly_ctr(
 def _closed_slots(log: DataFrame, delay: str, users: str, *counters: Column) -> DataFrame:
     """Counting per user and then per slot gives exact users with one small state row each."""
     watermarked = log.withWatermark("time", delay)
-    per_user = watermarked.groupBy(tumbling_window(SLOT), "user_id").agg(*counters)
+    per_user = watermarked.groupBy(F.window("time", interval_text(SLOT)), "user_id").agg(*counters)
     names = per_user.drop("window", "user_id").columns
     return (
         per_user.groupBy("window")

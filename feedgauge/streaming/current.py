@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import distinct_sketch, likes, sums, views
-from feedgauge.functions.times import tumbling_window, utc_day, utc_week
+from feedgauge.functions.times import bucket_start, interval_text, utc_day, utc_week
 from feedgauge.operators.reshape import stack
 from feedgauge.session import output_folder
 from feedgauge.sources.logs import PRODUCTS, identified, stream_log
@@ -41,7 +41,7 @@ def stream_feed_slots(
     metrics = ["users_feed", "likes", "views"]
     columns = "slot_start timestamp, users_feed bigint, likes bigint, views bigint, week date"
     shards = Table(spark, f"{folder}/feed_slot_shards", f"shard bigint, {columns}", "week")
-    slots = Table(spark, f"{folder}/feed_slots", columns, "week")
+    slots = Table(spark, f"{folder}/feed_slots", columns, "week", small_partitions=True)
 
     def store(changed: DataFrame) -> None:
         shards.upsert(changed, ["slot_start", "shard"])
@@ -51,10 +51,10 @@ def stream_feed_slots(
     feed = stream_log(spark, data_dir, "feed_actions", files_per_batch)
     place_in_shard = F.pmod("user_id", 2**SHARD_BITS).cast("int")
     running = (
-        _windowed(feed, SLOT, forget_after)
-        .groupBy("window", F.shiftright("user_id", SHARD_BITS).alias("shard"))
+        _bucketed(feed, "slot_start", SLOT, forget_after)
+        .groupBy("slot_start", F.shiftright("user_id", SHARD_BITS).alias("shard"))
         .agg(F.size(F.collect_set(place_in_shard)).alias("users_feed"), likes(), views())
-        .withColumns({"slot_start": F.col("window.start"), "week": utc_week("window.start")})
+        .withColumn("week", utc_week("slot_start"))
     )
     run(folder, {"feed_slots": for_each_batch(running, "update", store)}, every)
     return slots.read().drop("week")
@@ -77,13 +77,13 @@ def stream_active_users_approx(
     users = F.hll_sketch_estimate(distinct_sketch("user_id"))
     feed = identified(stream_log(spark, data_dir, "feed_actions", files_per_batch))
     running = (
-        _windowed(feed, HOUR, forget_after)
-        .groupBy("window", "country")
+        _bucketed(feed, "hour_start", HOUR, forget_after)
+        .groupBy("hour_start", "country")
         .agg(F.count("*").alias("actions"), users.alias("users_estimate"))
-        .select(F.col("window.start").alias("hour_start"), "country", "actions", "users_estimate")
         .withColumn("week", utc_week("hour_start"))
     )
-    table = Table(spark, f"{folder}/hourly_country_users", running.schema, "week")
+    path = f"{folder}/hourly_country_users"
+    table = Table(spark, path, running.schema, "week", small_partitions=True)
     writer = for_each_batch(
         running, "update", lambda changed: table.upsert(changed, ["hour_start", "country"])
     )
@@ -107,16 +107,15 @@ def stream_shared_users(
     """
     folder = output_folder(spark, output_dir)
     actions = stack(
-        _windowed(identified(stream_log(spark, data_dir, log, files_per_batch)), DAY, forget_after)
-        .withColumn("product", F.lit(product))
-        .select("window", "user_id", "product")
+        stream_log(spark, data_dir, log, files_per_batch).withColumn("product", F.lit(product))
         for product, log in PRODUCTS.items()
     )
     matched = (
-        actions.groupBy("window", "user_id")
+        _bucketed(identified(actions), "day_start", DAY, forget_after)
+        .groupBy("day_start", "user_id")
         .agg(*(F.bool_or(F.col("product") == name).alias(name) for name in PRODUCTS))
         .where(F.col("feed") & F.col("message"))
-        .select(utc_day("window.start").alias("day"), "user_id", utc_week("window.start").alias("week"))
+        .select(utc_day("day_start").alias("day"), "user_id", utc_week("day_start").alias("week"))
     )
     table = Table(spark, f"{folder}/shared_users", matched.schema, "week")
     writer = for_each_batch(
@@ -126,7 +125,9 @@ def stream_shared_users(
     return table.read().drop("week")
 
 
-def _windowed(log: DataFrame, width: timedelta, forget_after: str | None) -> DataFrame:
-    if forget_after is not None:
-        log = log.withWatermark("time", forget_after)
-    return log.select("*", tumbling_window(width))
+def _bucketed(log: DataFrame, name: str, width: timedelta, forget_after: str | None) -> DataFrame:
+    """Add the start of each row's bucket, kept until `forget_after` has passed since its end."""
+    rows = log.withColumn(name, bucket_start("time", width))
+    if forget_after is None:
+        return rows
+    return rows.withWatermark(name, f"{forget_after} {interval_text(width)}")

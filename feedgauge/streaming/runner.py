@@ -5,20 +5,27 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedgauge.session import cached
+from feedgauge.session import shared_folder
+from feedgauge.sources.folders import Folder
 
 
-def for_each_batch(stream: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands every non-empty micro-batch to `store`, computed once.
+def for_each_batch(
+    stream: DataFrame, mode: str, store: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A writer that hands the result of every non-empty micro-batch to `store`.
 
-    After a stop Spark may hand over the last batch again, so `store` must be safe to repeat.
+    The result is first written to the shared folder. That updates the state exactly once, however
+    often `store` reads the rows and whichever executors are lost meanwhile. After a stop Spark may
+    hand over the last batch again, so `store` must be safe to repeat.
     """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            # Counting also runs every partition, which is what commits its state.
-            if batch.count():
-                store(batch)
+        with Folder(spark, shared_folder(spark)).scratch() as copy:
+            batch.write.mode("append").parquet(copy.path)
+            rows = spark.read.schema(batch.schema).parquet(copy.path)
+            if not rows.isEmpty():
+                store(rows)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
 

@@ -25,7 +25,8 @@ SELECT * FROM {ALL_HOURS} WHERE hour_start + INTERVAL 1 HOUR <= {_FEED_CLOCK}
 STREAM_ANOMALY_ALERTS_SQL = f"""
 SELECT metric, bucket_start, value, lower_bound, upper_bound, ratio_pct
 FROM {scored(TRAILING_QUARTILES)}
-WHERE abs(ratio_pct - 100) > 1 AND bucket_end <= if(monitor = 'feed', {_FEED_CLOCK}, {_MESSAGE_CLOCK})
+WHERE abs(ratio_pct - 100) > 1
+    AND bucket_end <= if(monitor = 'feed', {_FEED_CLOCK}, {_MESSAGE_CLOCK})
 """
 
 STREAM_SHARED_USERS_SQL = f"""

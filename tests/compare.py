@@ -37,10 +37,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries in a fixed order, with all times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = [
         {name: as_utc(cell) if isinstance(cell, datetime) else cell for name, cell in row.items()}
-        for row in table.to_pylist()
+        for row in _table(result).to_pylist()
     ]
     return sorted(rows, key=_exact_cells_first)
 
@@ -51,14 +50,18 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows. Doubles may differ by rounding error."""
-    tables = [each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected)]
-    assert _columns(tables[0]) == _columns(tables[1])
-    got, wanted = map(records, tables)
+    actual, expected = _table(actual), _table(expected)
+    assert _columns(actual) == _columns(expected)
+    got, wanted = records(actual), records(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for row, other in zip(got, wanted):
         assert all(_close(name, row[name], other[name]) for name in row), f"{row} != {other}"
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

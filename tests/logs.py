@@ -157,21 +157,15 @@ def messy_logs(folder: Path, seed: int = 1) -> Logs:
     )
 
     june, july, august = (date(2023, month, 1) for month in (6, 7, 8))
-    periods = [(july, None), (june, july), (july, july), (august, None), (july, june), (june, None)]
-    groups = [(1, 2), (2, 2), (0, 9), (0, 1), (1, 3), (9, 1)]
-    cities = ["Aldorf", "Aldorf", "Nowhere", "Birkau", "Olmütz", "Olmütz"]
+    fields = ("start_day", "end_day", "control_group", "target_group", "city")
     calendar = [
-        {
-            "experiment_id": number,
-            "campaign_id": number,
-            "control_group": control,
-            "target_group": target,
-            "city": city,
-            "start_day": start,
-            "end_day": end,
-        }
-        for number, ((start, end), (control, target), city) in enumerate(zip(periods, groups, cities))
+        (july, None, 1, 2, "Aldorf"),
+        (june, july, 2, 2, "Aldorf"),
+        (july, july, 0, 9, "Nowhere"),
+        (august, None, 0, 1, "Birkau"),
+        (july, june, 1, 3, "Olmütz"),
+        (june, None, 9, 1, "Olmütz"),
     ]
-    logs.add("experiments", calendar)
-    logs.add("campaigns", calendar)
+    for table, key in [("experiments", "experiment_id"), ("campaigns", "campaign_id")]:
+        logs.add(table, (dict(zip(fields, row)) | {key: n} for n, row in enumerate(calendar)))
     return logs

@@ -29,6 +29,7 @@ def test_every_job_explains_itself(capsys):
         ("linearized_likes --pairs 0:3 1:4", [(0, 3), (1, 4)]),
         ("feed_slots --now 2023-07-01T09:30", datetime(2023, 7, 1, 9, 30)),
         ('anomaly_alert_check --coefficients {"likes":0.8}', {"likes": 0.8}),
+        ("anomaly_alert_check --count-silence", True),
         ("drop_city_delta --day-after 2023-07-01", JULY.first),
     ],
 )

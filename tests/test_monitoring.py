@@ -82,17 +82,28 @@ def test_time_threshold_and_number_of_buckets_are_options(spark, steady):
     assert alerted(now=LAST_SLOT, threshold=100) == []
 
 
+def test_a_total_outage_alerts_only_if_silence_counts(spark, steady):
+    now = LAST_SLOT + 3 * SLOT
+    steady.messages(message(1, 2, now - SLOT))
+    assert alerts.anomaly_alert_check(spark, steady.path, now=now).isEmpty()
+    found = alerts.anomaly_alert_check(spark, steady.path, now=now, count_silence=True)
+    assert tuples(found.select("metric", "bucket_start", "value")) == [
+        (metric, now - SLOT, 0) for metric in ("likes", "users_feed", "views")
+    ]
+
+
 def test_a_coefficient_changes_only_its_own_metric(spark, sample_dir):
-    bounds = rule.hourly_metric_bounds(spark, sample_dir, coefficients={"views": 3}).where("q3 > q1")
-    used = bounds.selectExpr("metric", "round((upper_bound - q3) / (q3 - q1), 6)").distinct()
-    assert dict(tuples(used)) == rule.COEFFICIENTS | {"views": 3}
+    bounds = rule.hourly_metric_bounds(spark, sample_dir, coefficients={"views": 3})
+    used = bounds.where("q3 > q1").selectExpr("metric", "round((upper_bound - q3) / (q3 - q1), 6)")
+    assert set(tuples(used)) == set((rule.COEFFICIENTS | {"views": 3}).items())
     with pytest.raises(ValueError, match="no such metrics: vews"):
         rule.coefficient_of_metric({"vews": 3})
 
 
 def test_digest_text_lists_the_worst_moments_first(spark, steady, output_dir):
     for day, senders in {28: 1, 29: 4, 30: 2, 31: 3}.items():
-        steady.messages(*(message(10 + n, 2, f"2023-07-{day} {day - 20:02}:15") for n in range(senders)))
+        moment = f"2023-07-{day} {day - 20:02}:15"
+        steady.messages(*(message(10 + n, 2, moment) for n in range(senders)))
     alerts.top_anomaly_digest(spark, steady.path, output_dir=output_dir)
     ((monitor, text),) = tuples(read_panel(spark, output_dir, "anomaly_digest", TODAY, "text"))
     assert monitor == "message"

@@ -69,7 +69,8 @@ def test_text_report_tells_a_missing_day_from_a_quiet_one(
     logs.feed(like(1, "2023-07-29"), like(1, "2023-07-30"), *[view(2, "2023-07-30")] * 3)
     kpis.daily_kpi_report(spark, logs.path, day_offset=day_offset, output_dir=output_dir)
     ((_, text),) = tuples(read_panel(spark, output_dir, "daily_kpis", TODAY, "text"))
-    lines = [f"{label:8} {value}" for label, value in zip(["AU", "likes", "views", "CTR (%)"], values)]
+    labels = ["AU", "likes", "views", "CTR (%)"]
+    lines = [f"{label:8} {value}" for label, value in zip(labels, values)]
     assert text.splitlines() == [f"Feed metrics for {day}", *lines]
 
 
@@ -86,5 +87,6 @@ def test_snapshot_marks_a_day_that_is_held_twice(spark, logs):
 
 
 def test_posts_come_most_viewed_then_most_liked_first(spark, sample_dir):
-    order = [(row.views, row.likes) for row in posts.post_interaction_report(spark, sample_dir).collect()]
+    report = posts.post_interaction_report(spark, sample_dir)
+    order = [(row.views, row.likes) for row in report.collect()]
     assert order == sorted(order, reverse=True)

@@ -10,7 +10,8 @@ from tests.logs import at, like, view
 
 def test_a_returning_user_is_in_no_class_and_weeks_around_silence_are_left_out(spark, logs):
     weeks = {1: [0, 1, 2, 3, 5, 6], 2: [1, 3], 3: [-30, 1]}
-    logs.feed(*(view(user, at("2023-06-10 23:59") + n * WEEK) for user in weeks for n in weeks[user]))
+    saturday = at("2023-06-10 23:59")
+    logs.feed(*(view(user, saturday + n * WEEK) for user in weeks for n in weeks[user]))
     assert tuples(lifecycle.weekly_lifecycle(spark, logs.path)) == [
         (date(2023, 6, 11), 1, 1, 0),
         (date(2023, 6, 18), 0, 1, -2),

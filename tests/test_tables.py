@@ -49,9 +49,10 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 def test_upsert_matches_null_keys_and_can_be_repeated(spark, table):
     untouched = data_files(f"{table.path}/part=2")
+    merged = [(1, None, 20), (1, "a", 1), (1, "b", 30), (2, "c", 4), (3, "d", 5)]
     for _ in range(2):
         table.upsert(frame(spark, SCHEMA, [(1, None, 20), (1, "b", 30), (3, "d", 5)]), ["key"])
-        assert tuples(table.read()) == [(1, None, 20), (1, "a", 1), (1, "b", 30), (2, "c", 4), (3, "d", 5)]
+        assert tuples(table.read()) == merged
     assert data_files(f"{table.path}/part=2") == untouched
     assert not data_files(f"{table.path}/_staged")
 
@@ -74,7 +75,8 @@ def test_an_upsert_stopped_in_mid_swap_is_finished_once_by_the_next(spark, table
 def test_append_new_keeps_the_first_version_of_a_key(spark, table):
     stored = data_files(table.path)
     table.append_new(frame(spark, SCHEMA, [(1, None, 20), (1, "z", 9)]), ["part", "key"])
-    assert tuples(table.read()) == [(1, None, 2), (1, "a", 1), (1, "b", 3), (1, "z", 9), (2, "c", 4)]
+    expected = [(1, None, 2), (1, "a", 1), (1, "b", 3), (1, "z", 9), (2, "c", 4)]
+    assert tuples(table.read()) == expected
     assert stored < data_files(table.path)
 
 
@@ -125,6 +127,15 @@ def test_a_log_partitioned_by_day_is_pruned_and_can_be_streamed(spark, logs, out
     assert tuples(read_feed(spark, output_dir, Period(SECOND)).select("user_id")) == [(2,)]
 
 
+def test_catalog_tables_are_read_under_the_declared_schema(spark, logs):
+    logs.feed(view(1, "2023-07-01 10:00"), view(2, "2023-07-02 10:00"))
+    files = read_feed(spark, logs.path)
+    loose = files.select(F.lit("extra"), *files.columns[::-1]).withColumn("age", F.lit("30"))
+    loose.createOrReplaceGlobalTempView("feed_actions")
+    from_catalog = read_feed(spark, "catalog:global_temp", Period(SECOND))
+    assert_same(from_catalog, files.where("user_id = 2"))
+
+
 def session_on(master, settings):
     folders = [None]
     context = SimpleNamespace(

@@ -15,30 +15,33 @@ from tests.compare import frame, records, run_sql, tuples
 from tests.logs import at, view
 
 SERIES = "name string, step bigint, value double"
+A_AND_B = [{"name": "a"}, {"name": "b"}]
 
 
 def series_of(spark, **named):
-    rows = [(name, step, value) for name, values in named.items() for step, value in enumerate(values)]
+    rows = [(name, *point) for name, values in named.items() for point in enumerate(values)]
     return frame(spark, SERIES, rows[::-1])
 
 
 def test_gaps_are_filled_with_zeros_at_both_ends_and_for_absent_series(spark):
     rows = [("a", 1, 9.0), ("a", 4, 5.0), ("a", 6, 7.0), ("a", 8, 9.0), (None, 7, 1.0)]
-    filled = fill_gaps(frame(spark, SERIES, rows), ["name"], range(3, 8), [{"name": "a"}, {"name": "b"}])
+    filled = fill_gaps(frame(spark, SERIES, rows), ["name"], range(3, 8), A_AND_B)
     expected = {None: [0, 0, 0, 0, 1], "a": [0, 5, 0, 7, 0], "b": [0] * 5}
     assert tuples(filled) == [
-        (name, step, value) for name, values in expected.items() for step, value in enumerate(values, 3)
+        (name, *point) for name, values in expected.items() for point in enumerate(values, 3)
     ]
 
 
 def test_missing_runs_include_both_ends(spark):
     seen = frame(spark, "name string, step bigint", [("a", s) for s in (-5, 2, 2, 3, 7, 10)])
-    runs = missing_runs(seen, ["name"], range(10), [{"name": "a"}, {"name": "b"}])
+    runs = missing_runs(seen, ["name"], range(10), A_AND_B)
     assert tuples(runs) == [("a", 0, 2), ("a", 4, 3), ("a", 8, 2), ("b", 0, 10)]
 
 
 def taper(distance, power):
-    return 1.0 if distance <= 0.001 else (1 - distance**power) ** power if distance <= 0.999 else 0.0
+    if distance > 0.999:
+        return 0.0
+    return 1.0 if distance <= 0.001 else (1 - distance**power) ** power
 
 
 def plain_loess(values, robustness, window, x):
@@ -222,9 +225,7 @@ def test_bayesian_impact_finds_the_campaign_that_worked_and_repeats_itself(spark
     )
     days = records(campaigns.campaign_impact_bayesian(spark, logs.path))
     assert days == records(campaigns.campaign_impact_bayesian(spark, logs.path))
-    worked, *others = (row for row in days if row["day"] == date(2023, 7, 31))
+    worked, idle, unpopulated = (row for row in days if row["day"] == date(2023, 7, 31))
     assert 0 < worked["cumulative_effect_low"] < 12 * 25 < worked["cumulative_effect_high"]
-    assert [row["cumulative_effect_low"] <= 0 <= row["cumulative_effect_high"] for row in others] == [
-        True,
-        True,
-    ]
+    for row in (idle, unpopulated):
+        assert row["cumulative_effect_low"] <= 0 <= row["cumulative_effect_high"]

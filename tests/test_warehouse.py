@@ -48,10 +48,10 @@ def test_daily_load_can_be_rerun_and_leaves_other_days_alone(spark, four_days, o
     assert files_of(output_dir, DAYS[2]) == earlier_day
 
 
-@pytest.mark.parametrize("stopped_in", ["replace_partitions", "append"], ids=["data", "ledger"])
-def test_backfill_resumes_without_redoing_days(spark, four_days, output_dir, monkeypatch, stopped_in):
+@pytest.mark.parametrize("step", ["replace_partitions", "append"], ids=["data", "ledger"])
+def test_backfill_resumes_without_redoing_days(spark, four_days, output_dir, monkeypatch, step):
     options = {"rows_per_commit": 6, "output_dir": output_dir}
-    write, calls = getattr(Table, stopped_in), []
+    write, calls = getattr(Table, step), []
 
     def stop_at_second_commit(table, rows):
         calls.append(rows)
@@ -59,7 +59,7 @@ def test_backfill_resumes_without_redoing_days(spark, four_days, output_dir, mon
             raise InterruptedError
         write(table, rows)
 
-    monkeypatch.setattr(Table, stopped_in, stop_at_second_commit)
+    monkeypatch.setattr(Table, step, stop_at_second_commit)
     with pytest.raises(InterruptedError):
         rollup.activity_rollup_backfill(spark, four_days.path, **options)
     finished = [files_of(output_dir, day) for day in DAYS[:2]]
@@ -181,3 +181,18 @@ def test_loading_a_file_again_adds_no_rows(spark, logs, output_dir):
         (3, "a.tsv", "cut", "bad_field_count"),
         (5, "b.tsv", line(age="old"), "bad_number"),
     ]
+
+
+def test_text_files_keep_their_line_numbers_however_they_are_split(spark, tmp_path, output_dir):
+    lines = [line(user_id=str(number)) if number % 7 else "" for number in range(1, 301)]
+    for name in ("a.tsv", "b.tsv"):
+        (tmp_path / name).write_text("\n".join(lines))
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+
+    options = {"text_files": f"{tmp_path}/*.tsv", "output_dir": output_dir}
+    for session in (in_small_splits, spark):
+        loaded = exports.feed_export_load(session, str(tmp_path), **options)
+        assert tuples(loaded.select("line_id", "user_id")) == [
+            (number, number if number % 7 else None) for number in range(1, 301) for _ in "ab"
+        ]
