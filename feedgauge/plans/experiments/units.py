@@ -109,7 +109,7 @@ def experiment_user_ctr(
     prior_views: float = SMOOTHING_VIEWS,
 ) -> DataFrame:
     """Every user's likes, views, CTR and smoothed CTR in both arms of an experiment."""
-    return with_smoothed_ctr(read_units(spark, data_dir, experiment), prior_views)
+    return with_smoothed_ctr(materialize(read_units(spark, data_dir, experiment)), prior_views)
 
 
 def bucket_ctr(
