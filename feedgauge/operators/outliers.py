@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import percent
 from feedgauge.functions.times import bucket_start
 from feedgauge.operators.distributions import EDGE_TOLERANCE
+from feedgauge.operators.reshape import fan_out
 from feedgauge.timeline import DAY
 
 RATIO_DECIMALS = 9
@@ -37,16 +38,13 @@ def with_trailing_quartiles(
     frame = Window.partitionBy(*by).orderBy(seconds).rangeBetween(-(days + 1) * day_seconds, 0)
     cutoff = F.unix_seconds(bucket_start(time, DAY)) - days * day_seconds
     baseline = F.filter("recent", lambda entry: entry["seconds"] > cutoff)["value"]
+    recent = F.collect_list(F.struct(seconds.alias("seconds"), "value")).over(frame)
+    q1, q3 = (_quantile_of_sorted(F.col("baseline"), fraction) for fraction in (0.25, 0.75))
     return (
-        series.withColumn(
-            "recent", F.collect_list(F.struct(seconds.alias("seconds"), "value")).over(frame)
-        )
+        series.withColumn("recent", recent)
         .withColumn("baseline", F.sort_array(baseline))
-        .select(
-            *series.columns,
-            _quantile_of_sorted(F.col("baseline"), 0.25).alias("q1"),
-            _quantile_of_sorted(F.col("baseline"), 0.75).alias("q3"),
-        )
+        # As plain columns, the quartiles and their sort would be copied into every later filter.
+        .select(*series.columns, fan_out([{"q1": q1, "q3": q3}]))
     )
 
 

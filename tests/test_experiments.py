@@ -14,6 +14,7 @@ from feedgauge.plans.experiments.units import AB_TEST, Experiment
 from feedgauge.sources.reports import read_panel
 from tests.compare import assert_same, frame, records, run_sql, tuples
 from tests.logs import Logs, like, view
+from tests.plain import plain_mixture
 
 MOMENT = "2023-07-01 12:00"
 GROUPS = {"control": 1, "target": 2}
@@ -196,19 +197,6 @@ def test_linearized_likes_sum_to_zero_in_the_control_group(spark, data_dir):
     assert units.agg(F.sum("linearized_likes")).first()[0] == pytest.approx(0, abs=1e-9)
 
 
-def plain_mixture(units, iterations):
-    """Expectation-maximisation, one user at a time."""
-    weights, rates = [0.5, 0.5], [0.1, 0.3]
-    for _ in range(iterations):
-        totals = np.zeros((2, 3))
-        for likes, views in units:
-            scores = [math.log(w) + likes * math.log(r) - views * r for w, r in zip(weights, rates)]
-            odds = np.exp(np.array(scores) - max(scores))
-            totals += np.outer(odds / odds.sum(), [1, likes, views])
-        weights, rates = totals[:, 0] / len(units), totals[:, 1] / totals[:, 2]
-    return {"low": (weights[0], rates[0]), "high": (weights[1], rates[1])}
-
-
 def assert_mixture(modes, iterations):
     rows = records(modes)
     assert len(rows) == 4

@@ -13,6 +13,7 @@ from feedgauge.plans.timeseries import activity, campaigns, forecasts, seasonali
 from feedgauge.timeline import DAY, HOUR, WEEK
 from tests.compare import frame, records, run_sql, tuples
 from tests.logs import at, view
+from tests.plain import plain_stl
 
 SERIES = "name string, step bigint, value double"
 A_AND_B = [{"name": "a"}, {"name": "b"}]
@@ -38,54 +39,6 @@ def test_missing_runs_include_both_ends(spark):
     assert tuples(runs) == [("a", 0, 2), ("a", 4, 3), ("a", 8, 2), ("b", 0, 10)]
 
 
-def taper(distance, power):
-    if distance > 0.999:
-        return 0.0
-    return 1.0 if distance <= 0.001 else (1 - distance**power) ** power
-
-
-def plain_loess(values, robustness, window, x):
-    """One weighted straight line through the nearest points; None if none has any weight."""
-    size = len(values)
-    nearest = sorted(range(size), key=lambda position: abs(position - x))[:window]
-    radius = abs(nearest[-1] - x) + max(0, window - size) // 2
-    weights = np.array([taper(abs(p - x) / radius, 3) * robustness[p] for p in nearest])
-    if not weights.any():
-        return None
-    if np.cov(nearest, aweights=weights, ddof=0) ** 0.5 <= 0.001 * (size - 1):
-        return np.average(values[nearest], weights=weights)
-    return np.polyval(np.polyfit(nearest, values[nearest], 1, w=weights**0.5), x)
-
-
-def plain_smooth(values, robustness, window, extend=False):
-    fits = [plain_loess(values, robustness, window, x) for x in range(len(values))]
-    fits = [value if fit is None else fit for value, fit in zip(values, fits)]
-    if extend:
-        first, last = (plain_loess(values, robustness, window, x) for x in (-1, len(values)))
-        fits = [fits[0] if first is None else first, *fits, fits[-1] if last is None else last]
-    return np.array(fits)
-
-
-def plain_stl(values, period, trend_window, low_pass_window, robust_passes):
-    """The decomposition as the paper describes it, one point at a time."""
-    size = len(values)
-    trend, robustness = np.zeros(size), np.ones(size)
-    for _ in range(robust_passes + 1):
-        for _ in range(2):
-            cycles = np.zeros(size + 2 * period)
-            for k in range(period):
-                detrended = (values - trend)[k::period]
-                cycles[k::period] = plain_smooth(detrended, robustness[k::period], 7, extend=True)
-            low = cycles
-            for width in (period, period, 3):
-                low = np.array([low[k : k + width].mean() for k in range(len(low) - width + 1)])
-            seasonal = cycles[period:-period] - plain_smooth(low, np.ones(size), low_pass_window)
-            trend = plain_smooth(values - seasonal, robustness, trend_window)
-        misfit = np.abs(values - trend - seasonal)
-        robustness = np.array([taper(each / (6 * np.median(misfit)), 2) for each in misfit])
-    return trend, seasonal
-
-
 @pytest.mark.parametrize(
     ("period", "size", "windows", "passes"),
     [(7, 69, (15, 9), 15), (7, 31, (15, 9), 1), (24, 230, (47, 25), 3)],
