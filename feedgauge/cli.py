@@ -8,18 +8,12 @@ import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from feedgauge.catalog import Job, jobs
 from feedgauge.plans.experiments.units import Experiment
+from feedgauge.registry import Job, jobs
 from feedgauge.session import build_session
 from feedgauge.timeline import Period
 
 
-def period(text: str) -> Period:
-    """Read `FIRST..LAST`, of which either day may be left out."""
-    first, last = text.split("..")
-    return Period(*(date.fromisoformat(day) if day else None for day in (first, last)))
-
-
 def pair(text: str) -> tuple[int, int]:
     """Read `CONTROL:TARGET`."""
     control, target = text.split(":")
@@ -29,7 +23,7 @@ def pair(text: str) -> tuple[int, int]:
 def experiment(text: str) -> Experiment:
     """Read `CONTROL:TARGET@FIRST..LAST`."""
     groups, days = text.split("@")
-    return Experiment(period(days), *pair(groups))
+    return Experiment(Period.parse(days), *pair(groups))
 
 
 # How each type of option is read from text, and how the help shows that.
@@ -39,7 +33,7 @@ READERS: dict[type, tuple[Callable[[str], object], str]] = {
     str: (str, "TEXT"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
-    Period: (period, "FIRST..LAST"),
+    Period: (Period.parse, "FIRST..LAST"),
     tuple: (pair, "CONTROL:TARGET"),
     Experiment: (experiment, "CONTROL:TARGET@FIRST..LAST"),
     Mapping: (json.loads, "JSON"),

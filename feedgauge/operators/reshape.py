@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import percent
+from feedgauge.session import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -94,6 +95,7 @@ def broadcast_if_small(side: DataFrame, rows: int, limit: int = MAX_BROADCAST_RO
     return F.broadcast(side) if rows <= limit else side
 
 
-def share_of_total(count: str, within: Sequence[str] = ()) -> Column:
-    """Percent of the total of `count`, for aggregates with few rows such as one per arm."""
-    return percent(count, F.sum(count).over(Window.partitionBy(*within)))
+def with_share(counts: DataFrame, count: str) -> DataFrame:
+    """Add `share_pct`, each row's percent of the total of `count`."""
+    stored = materialize(counts)
+    return stored.withColumn("share_pct", percent(count, stored.agg(F.sum(count)).scalar()))

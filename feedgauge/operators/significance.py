@@ -56,8 +56,8 @@ def mann_whitney_test(samples: DataFrame, by: Sequence[str]) -> DataFrame:
         *(F.count(in_arm(arm)).alias(f"n_{arm}") for arm in ARMS),
     )
     tied = F.col("n").cast("double")
-    # Ranks are taken about their mean, which keeps the sums exact for large arms. Their spread
-    # is the tie-corrected variance.
+    # Ranks are taken about their mean, which keeps the sums precise for large arms. Their
+    # spread gives the tie-corrected variance.
     centred_rank = F.col("below") + (tied - F.col("total")) / 2
     per_test = (
         with_value_ranks(counts, by)

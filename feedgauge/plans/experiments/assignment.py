@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import salted_group
-from feedgauge.operators.reshape import share_of_total
+from feedgauge.operators.reshape import with_share
 from feedgauge.sources.logs import identified, read_feed
 from feedgauge.timeline import AA_WEEK, Period
 
@@ -34,9 +34,5 @@ def hash_split_balance(
     groups: int = GROUPS,
 ) -> DataFrame:
     """The size and share of each group of a salted split, to check that they are even."""
-    return (
-        hash_split_assignment(spark, data_dir, period=period, salt=salt, groups=groups)
-        .groupBy("assigned_group")
-        .agg(F.count("*").alias("users"))
-        .withColumn("share_pct", share_of_total("users"))
-    )
+    assigned = hash_split_assignment(spark, data_dir, period=period, salt=salt, groups=groups)
+    return with_share(assigned.groupBy("assigned_group").agg(F.count("*").alias("users")), "users")

@@ -12,7 +12,7 @@ from feedgauge.functions.segments import (
 from feedgauge.operators.distributions import histogram
 from feedgauge.operators.mixture import poisson_mixture
 from feedgauge.operators.ranking import frequencies
-from feedgauge.operators.reshape import by_segment, share_of_total, stack
+from feedgauge.operators.reshape import by_segment, stack, with_share
 from feedgauge.plans.experiments.bootstrap import REPLICATES, bootstrap_sample
 from feedgauge.plans.experiments.units import (
     AB_TEST,
@@ -88,13 +88,13 @@ def ctr_mode_split(
     spark: SparkSession, data_dir: str, *, experiment: Experiment = AB_TEST, cut: float = MODE_CUT
 ) -> DataFrame:
     """The share of treated users whose CTR is at most `cut`, and the share above it."""
-    return (
+    modes = (
         group_units(read_feed(spark, data_dir, experiment.period), [experiment.target])
         .dropna(subset="ctr")
         .groupBy(F.when(F.col("ctr") <= cut, "low").otherwise("high").alias("ctr_group"))
         .agg(F.count("*").alias("users"))
-        .withColumn("share_pct", share_of_total("users"))
     )
+    return with_share(modes, "users")
 
 
 def ctr_mode_mixture(

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import hash_bucket
-from feedgauge.functions.metrics import ctr, likes, sample_variance, sums, views
+from feedgauge.functions.metrics import ctr, likes, percent, sample_variance, sums, views
 from feedgauge.operators.distributions import five_numbers
 from feedgauge.operators.ranking import frequencies
-from feedgauge.operators.reshape import by_metric, fan_out, share_of_total, stack
+from feedgauge.operators.reshape import by_metric, fan_out, stack
 from feedgauge.operators.significance import CONTROL, TARGET
 from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed
@@ -144,7 +144,7 @@ def arm_summary(
     return totals.join(medians, "arm").select(
         "arm",
         "users",
-        share_of_total("users").alias("share_pct"),
+        percent("users", units.agg(F.count("*")).scalar()).alias("share_pct"),
         "likes",
         "views",
         ctr().alias("pooled_ctr"),

@@ -26,7 +26,7 @@ from feedgauge.plans.monitoring.rule import (
 from feedgauge.session import materialize, output_folder
 from feedgauge.sources.reports import publish
 from feedgauge.sources.tables import Table
-from feedgauge.timeline import NOW, as_utc
+from feedgauge.timeline import NOW, SLOT, as_utc, floor_to
 
 HITS = 3
 LEGEND = "Each cell: percent of the violated bound - value."
@@ -49,12 +49,12 @@ def anomaly_alert_check(
 
     A monitor with outliers gets one row in the table `alerts`, holding a text, the outliers and
     the last four days of its metrics with their bounds. A quiet monitor gets none, and a retry
-    for the same `now` adds none. Returns the outliers alerted for `now`.
+    within the same quarter hour adds none. Returns the outliers of this quarter hour's alerts.
 
     Empty quarter hours are skipped, so a total outage goes unnoticed unless `count_silence` makes
     them count as 0. That suits a log which is never quiet in normal times.
     """
-    now = as_utc(now)
+    now = floor_to(now, SLOT)
     week = Lookback(now, days)
     metrics = monitored_metrics(spark, data_dir, week)
     if count_silence:

@@ -27,7 +27,7 @@ BINS = 20
 
 def post_metrics(feed: DataFrame) -> DataFrame:
     """One row per post. Its lifetime runs from its first to its last action of any kind."""
-    lifetime = F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time"))
+    lifetime = (F.unix_micros(F.max("time")) - F.unix_micros(F.min("time"))) / 1e6
     return (
         feed.where(F.col("post_id").isNotNull())
         .groupBy("post_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import ctr_pct, likes, percent, views
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.density import density_at_values
-from feedgauge.operators.reshape import fan_out, share_of_total, stack
+from feedgauge.operators.reshape import fan_out, stack
 from feedgauge.plans.retention.lifecycle import weekly_lifecycle
 from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed, read_messages
@@ -99,7 +99,7 @@ def age_panel(segments: DataFrame, age_limit: int = AGE_LIMIT) -> DataFrame:
         segments.where(F.col("gender").isNotNull() & (F.col("age") < age_limit))
         .groupBy(*group, F.col("age").alias("value"))
         .agg(F.sum("users").alias("n"))
-        .withColumn("share_pct", share_of_total("n", group))
+        .withColumn("share_pct", percent("n", F.sum("n").over(Window.partitionBy(*group))))
     )
     profile = density_at_values(counts, group, AGE_BANDWIDTH_FACTOR)
     return profile.withColumnsRenamed({"value": "age", "n": "user_days"})

@@ -23,16 +23,16 @@ def load_export_lines(lines: DataFrame, output_dir: str | None = None) -> DataFr
     folder = output_folder(spark, output_dir)
     typed = Table(spark, f"{folder}/exported_feed", f"line_id bigint, file_name string, {FEED}")
     quarantine = Table(
-        spark, f"{folder}/export_quarantine", f"{SCHEMAS['feed_export_lines']}, status string"
+        spark, f"{folder}/export_quarantine", f"{SCHEMAS['feed_export_lines']}, reason string"
     )
     is_ok = F.col("status") == "ok"
     parsed = parse_export_lines(lines).withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
     with cached(parsed):
         typed.append_new(parsed.where(is_ok), LINE_KEY)
-        quarantine.append_new(parsed.where(~is_ok), LINE_KEY)
+        quarantine.append_new(parsed.where(~is_ok).withColumnRenamed("status", "reason"), LINE_KEY)
 
-    loaded = stack([typed.read().withColumn("status", F.lit("ok")), quarantine.read()])
-    return loaded.select("line_id", "status", *FEED_FIELDS)
+    status = F.coalesce("reason", F.lit("ok")).alias("status")
+    return stack([typed.read(), quarantine.read()]).select("line_id", status, *FEED_FIELDS)
 
 
 def feed_export_load(

@@ -1,7 +1,8 @@
 """The activity roll-up: each day's counters by OS, gender and age band.
 
-Three jobs share the table `activity_rollup`, which has one partition per day: the daily load,
-the backfill, and the merge of late actions. Each replaces whole days, so any can be run again.
+Three jobs share the table `activity_rollup`: the daily load, the backfill, and the merge of late
+actions. A day is one file in its own partition and is always replaced whole, so it is never half
+written and any job can be run again. The table's ledger names the days that are finished.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,6 +16,7 @@ from feedgauge.functions.times import utc_day
 from feedgauge.operators.reshape import by_dimension, stack
 from feedgauge.plans.warehouse.user_days import ATTRIBUTES, COUNTERS, activity_cube
 from feedgauge.session import output_folder
+from feedgauge.sources.folders import Folder
 from feedgauge.sources.logs import (
     identified,
     read_feed,
@@ -29,6 +31,7 @@ MISSING_LABEL = "missing_value"
 ROLLUP_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{counter} bigint" for counter in COUNTERS
 )
+ALL_PAST_DAYS = Period.before(TODAY)
 
 # About the most work, in log rows, that a stopped backfill has to repeat.
 ROWS_PER_COMMIT = 1_000_000_000
@@ -56,27 +59,29 @@ def daily_activity_etl(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one day, by default yesterday, into the activity roll-up and return the table."""
-    table = _rollup_table(spark, output_dir)
-    _load_days(table, data_dir, [today - day_offset * DAY])
-    return table.read()
+    rollup, day = _Rollup(spark, data_dir, output_dir), today - day_offset * DAY
+    rollup.replace_days([day])
+    if day < today:
+        rollup.mark_finished([day])
+    return rollup.table.read()
 
 
 def activity_rollup_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    period: Period = Period.before(TODAY),
+    period: Period = ALL_PAST_DAYS,
     rows_per_commit: int = ROWS_PER_COMMIT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fill the activity roll-up for a range of days, resuming where an earlier run stopped.
+    """Fill the activity roll-up for a range of past days, resuming where an earlier run stopped.
 
-    Days are loaded in groups of about `rows_per_commit` log rows. A group enters the table's
-    ledger only after its data is committed, and days in the ledger are not loaded again.
+    Days are loaded in groups of about `rows_per_commit` log rows. A group enters the ledger only
+    after its data is committed, and days in the ledger are neither read nor written again.
     """
-    table = _rollup_table(spark, output_dir)
-    _backfill(table, data_dir, period, rows_per_commit)
-    return table.read()
+    rollup = _Rollup(spark, data_dir, output_dir)
+    rollup.load_unfinished_days(period, rows_per_commit)
+    return rollup.table.read()
 
 
 def activity_rollup_late_merge(
@@ -84,42 +89,49 @@ def activity_rollup_late_merge(
 ) -> DataFrame:
     """Bring late feed actions into the activity roll-up by replacing the days they touch.
 
-    Adding counts to stored rows would not do: a late action can change its user's attributes for
-    that day and so move all their counters to another row.
+    Past days that the table lacks are loaded from the logs first. Adding counts to stored rows
+    would not do: a late action can change its user's attributes for that day, and so move all
+    their counters to another row.
     """
-    table = _rollup_table(spark, output_dir)
-    past = Period.before(today)
-    _backfill(table, data_dir, past, ROWS_PER_COMMIT)
+    rollup, past = _Rollup(spark, data_dir, output_dir), Period.before(today)
+    rollup.load_unfinished_days(past, ROWS_PER_COMMIT)
 
     late = identified(read_late_feed(spark, data_dir, past))
     touched_days = late.agg(F.collect_set(utc_day())).first()[0]
     if touched_days:
-        _load_days(table, data_dir, touched_days, late)
-    return table.read()
-
-
-def _rollup_table(spark: SparkSession, output_dir: str | None) -> Table:
-    path = f"{output_folder(spark, output_dir)}/activity_rollup"
-    return Table(spark, path, ROLLUP_SCHEMA, partition_by="event_date", small_partitions=True)
-
-
-def _load_days(table: Table, data_dir: str, days: Sequence[date], *more_feed: DataFrame) -> None:
-    periods = Period.covering(days)
-    feed = stack([read_feed(table.spark, data_dir, *periods), *more_feed])
-    messages = read_messages(table.spark, data_dir, *periods)
-    table.replace_partitions(dimension_rollup(activity_cube(feed, messages)))
-
-
-def _backfill(table: Table, data_dir: str, period: Period, rows_per_commit: int) -> None:
-    spark = table.spark
-    ledger = Table(spark, f"{table.path}/_finished/days", "event_date date")
-    logs = read_products(spark, data_dir, period)
-    rows_per_day = logs.groupBy(utc_day().alias("event_date")).count()
-    pending = rows_per_day.join(ledger.read(), "event_date", "left_anti")
-    for days in _commit_groups(dict(pending.collect()), rows_per_commit):
-        _load_days(table, data_dir, days)
-        finished = F.explode(F.lit(days)).alias("event_date")
-        ledger.append(spark.range(1, numPartitions=1).select(finished))
+        rollup.replace_days(touched_days, late)
+    return rollup.table.read()
+
+
+class _Rollup:
+    """The roll-up table, created if it is absent, together with its ledger and its logs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+        path = f"{output_folder(spark, output_dir)}/activity_rollup"
+        self.spark = spark
+        self.data_dir = data_dir
+        self.table = Table(spark, path, ROLLUP_SCHEMA, "event_date", small_partitions=True)
+        self.ledger = Folder(spark, f"{path}/_finished")
+
+    def replace_days(self, days: Sequence[date], *more_feed: DataFrame) -> None:
+        periods = Period.covering(days)
+        feed = stack([read_feed(self.spark, self.data_dir, *periods), *more_feed])
+        messages = read_messages(self.spark, self.data_dir, *periods)
+        self.table.replace_partitions(dimension_rollup(activity_cube(feed, messages)))
+
+    def mark_finished(self, days: Sequence[date]) -> None:
+        for period in Period.covering(days):
+            self.ledger.mark(str(period))
+
+    def load_unfinished_days(self, period: Period, rows_per_commit: int) -> None:
+        unfinished = period.without(map(Period.parse, self.ledger.names()))
+        if not unfinished:
+            return
+        logs = read_products(self.spark, self.data_dir, *unfinished)
+        rows_per_day = dict(logs.groupBy(utc_day()).count().collect())
+        for days in _commit_groups(rows_per_day, rows_per_commit):
+            self.replace_days(days)
+            self.mark_finished(days)
 
 
 def _commit_groups(rows_per_day: Mapping[date, int], rows_per_commit: int) -> Iterator[list[date]]:

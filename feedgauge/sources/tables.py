@@ -58,14 +58,14 @@ class Table:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, and leave stored rows alone.
 
-        The first key must never be null. Only stored rows within its range are read, so it
-        should be the one that grows over time. `rows` is read twice.
+        Only the partitions of `rows` are read, and only within the range of the first key, so
+        that one should grow over time and must never be null. `rows` is read more than once.
         """
         low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
         if low is None:
             return
         if not self.is_blank():
-            nearby = self.read().where(F.col(keys[0]).between(low, high))
+            nearby = self.read_partitions_of(rows).where(F.col(keys[0]).between(low, high))
             rows = _without_keys_of(rows, nearby, keys)
         self.append(rows)
 
@@ -102,6 +102,8 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of `rows`."""
+        if self.partition_by is None:
+            return self.read()
         touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
         return self.read().where(F.col(self.partition_by).isin(touched))
 

@@ -119,7 +119,7 @@ def stream_shared_users(
     )
     table = Table(spark, f"{folder}/shared_users", matched.schema, "week")
     writer = for_each_batch(
-        matched, "update", lambda seen: table.append_new(seen, ["week", "day", "user_id"])
+        matched, "update", lambda seen: table.append_new(seen, ["day", "user_id"])
     )
     run(folder, {"shared_users": writer}, every)
     return table.read().drop("week")

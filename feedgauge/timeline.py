@@ -24,6 +24,15 @@ class Period:
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"period starts on {self.first}, after its last day {self.last}")
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read `FIRST..LAST`, of which either day may be left out."""
+        first, last = (date.fromisoformat(day) if day else None for day in text.split(".."))
+        return cls(first, last)
+
     @classmethod
     def before(cls, day: date, days: int | None = None) -> Self:
         """The `days` whole days before `day`, or all earlier days."""
@@ -38,6 +47,15 @@ class Period:
             periods.append(cls(periods.pop().first if continues else day, day))
         return periods
 
+    def without(self, others: Iterable["Period"]) -> list["Period"]:
+        """The parts of this period that lie in none of the closed periods `others`."""
+        gaps, first = [], self.first
+        for other in sorted(others, key=lambda period: period.first):
+            gaps.append((first, min(other.first - DAY, self.last or date.max)))
+            first = max(other.last + DAY, first or date.min)
+        gaps.append((first, self.last))
+        return [Period(*gap) for gap in gaps if None in gap or gap[0] <= gap[1]]
+
     def days(self) -> list[date]:
         """Every day of a closed period, in order."""
         return [EPOCH.date() + step * DAY for step in self.steps(DAY)]

@@ -3,8 +3,8 @@ from datetime import date, datetime
 import pytest
 
 from feedgauge import cli
-from feedgauge.catalog import jobs
 from feedgauge.plans.experiments.units import Experiment
+from feedgauge.registry import jobs
 from feedgauge.timeline import Period
 from tests.compare import tuples
 from tests.logs import view

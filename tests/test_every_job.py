@@ -11,7 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pytest
 
-from feedgauge.catalog import jobs
+from feedgauge.registry import jobs
 from tests.compare import assert_same, run_sql, tuples
 from tests.logs import Logs, messy_logs
 from tests.plans import LOG_SCAN, PlanRecorder, routes_from_logs

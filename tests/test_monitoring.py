@@ -54,15 +54,15 @@ def test_a_quiet_check_publishes_nothing_even_if_the_open_slot_is_wild(spark, st
 
 def test_a_spike_alerts_its_own_monitor_once_with_text_and_bands(spark, steady, output_dir):
     steady.feed(*[like(1, LAST_SLOT)] * 2)
-    for _ in range(2):
-        found = alerts.anomaly_alert_check(spark, steady.path, output_dir=output_dir)
+    for now in (NOW, at("2023-08-01 18:12")):
+        found = alerts.anomaly_alert_check(spark, steady.path, now=now, output_dir=output_dir)
         assert tuples(found) == [
             ("feed", "ctr", at("2023-08-01 17:00"), 37.5, 25, 25, 150),
             ("feed", "likes", LAST_SLOT, 3, 1, 1, 300),
         ]
 
     (alert,) = records(spark.read.parquet(f"{output_dir}/alerts"))
-    assert (alert["checked_at"], alert["monitor"]) == (NOW, "feed")
+    assert (alert["checked_at"], alert["monitor"]) == (at("2023-08-01 18:00"), "feed")
     assert alert["text"].splitlines()[-2:] == [
         "2023-08-01 17:45 | likes: 300 - 3",
         "2023-08-01 17:00 | ctr: 150 - 37.5",

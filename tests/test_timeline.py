@@ -1,20 +1,36 @@
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgauge.timeline import DAY, HOUR, SLOT, Period, floor_to, sunday_of
 from tests.logs import at
 
+some_days = st.dates(date(2023, 1, 1), date(2023, 1, 20))
 
-@given(st.lists(st.dates(date(2023, 1, 1), date(2023, 2, 15))))
+
+@given(st.lists(some_days))
 def test_covering_periods_hold_exactly_the_days_and_never_touch(days):
     periods = Period.covering(days)
     assert [day for period in periods for day in period.days()] == sorted(set(days))
     assert all(later.first - earlier.last > DAY for earlier, later in zip(periods, periods[1:]))
 
 
+@settings(max_examples=300)
+@given(st.lists(st.tuples(some_days, some_days), min_size=1, max_size=5))
+def test_taking_periods_away_leaves_exactly_the_other_days(ends):
+    whole, *others = (Period.parse(str(Period(*sorted(pair)))) for pair in ends)
+    left = set(whole.days()).difference(*(other.days() for other in others))
+    assert whole.without(others) == Period.covering(left)
+
+
+def test_open_ends_survive_taking_a_period_away():
+    july = Period.parse("2023-07-01..2023-07-31")
+    assert list(map(str, Period().without([july]))) == ["..2023-06-30", "2023-08-01.."]
+    assert Period.parse("..2023-06-01").without([july]) == [Period(last=date(2023, 6, 1))]
+
+
 @given(st.dates(date(1960, 1, 1), date(2100, 1, 1)))
 def test_a_week_is_named_by_the_sunday_before(day):
     assert sunday_of(day).isoweekday() == 7

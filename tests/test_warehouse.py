@@ -6,6 +6,7 @@ import pytest
 
 from feedgauge.plans.warehouse import exports, late_arrivals, rollup, sql, user_days
 from feedgauge.sources.export import parse_export_lines
+from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import FEED_FIELDS
 from feedgauge.sources.tables import Table
 from feedgauge.timeline import Period
@@ -48,18 +49,20 @@ def test_daily_load_can_be_rerun_and_leaves_other_days_alone(spark, four_days, o
     assert files_of(output_dir, DAYS[2]) == earlier_day
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "append"], ids=["data", "ledger"])
+@pytest.mark.parametrize(
+    "step", [(Table, "replace_partitions"), (Folder, "mark")], ids=["data", "ledger"]
+)
 def test_backfill_resumes_without_redoing_days(spark, four_days, output_dir, monkeypatch, step):
     options = {"rows_per_commit": 6, "output_dir": output_dir}
-    write, calls = getattr(Table, step), []
+    write, calls = getattr(*step), []
 
-    def stop_at_second_commit(table, rows):
-        calls.append(rows)
+    def stop_at_second_commit(*arguments):
+        calls.append(arguments)
         if len(calls) == 2:
             raise InterruptedError
-        write(table, rows)
+        write(*arguments)
 
-    monkeypatch.setattr(Table, step, stop_at_second_commit)
+    monkeypatch.setattr(*step, stop_at_second_commit)
     with pytest.raises(InterruptedError):
         rollup.activity_rollup_backfill(spark, four_days.path, **options)
     finished = [files_of(output_dir, day) for day in DAYS[:2]]
@@ -70,6 +73,16 @@ def test_backfill_resumes_without_redoing_days(spark, four_days, output_dir, mon
     assert [files_of(output_dir, day) for day in DAYS[:2]] == finished
 
 
+def test_backfill_skips_a_day_loaded_daily_unless_it_was_still_open(spark, four_days, output_dir):
+    for day_offset in (1, 0):
+        options = {"today": DAYS[3], "day_offset": day_offset, "output_dir": output_dir}
+        rollup.daily_activity_etl(spark, four_days.path, **options)
+    complete, still_open = (files_of(output_dir, day) for day in DAYS[2:])
+    rollup.activity_rollup_backfill(spark, four_days.path, output_dir=output_dir)
+    assert files_of(output_dir, DAYS[2]) == complete
+    assert files_of(output_dir, DAYS[3]) != still_open
+
+
 def test_backfill_keeps_to_its_range(spark, four_days):
     table = rollup.activity_rollup_backfill(spark, four_days.path, period=Period(*DAYS[1:3]))
     assert {row["event_date"] for row in records(table)} == set(DAYS[1:3])
