@@ -6,7 +6,7 @@ import json
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from feedgauge.plans.experiments.units import Experiment
 from feedgauge.registry import Job, jobs
@@ -41,17 +41,19 @@ READERS: dict[type, tuple[Callable[[str], object], str]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+    """A parser with one subcommand per job. `--today` and `--now` default to the clock."""
+    now = datetime.now(UTC).replace(microsecond=0)
     parser = argparse.ArgumentParser(prog="feedgauge", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("data_dir", help="the input tables: a folder, or catalog:NAMESPACE")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        _add_options(command, job)
+        _add_options(command, job, {"now": now, "today": now.date()})
         command.set_defaults(job=job)
     return parser
 
@@ -67,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job, clock: Mapping[str, date]) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
@@ -84,6 +86,6 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             type=reader,
             nargs="+" if several else None,
             metavar=shape,
-            default=parameter.default,
+            default=clock.get(name, parameter.default),
             help="default: %(default)s",
         )

@@ -5,25 +5,28 @@ on it is valid, and more sensitive than one on user CTR.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import ctr, likes, sums, views
-from feedgauge.functions.times import utc_day
-from feedgauge.operators.reshape import broadcast_if_small, fan_out, literal_rows, with_placeholders
-from feedgauge.operators.significance import ARMS, CONTROL, TARGET, in_arm, welch_test
+from feedgauge.functions.metrics import ctr, sums
+from feedgauge.operators.reshape import literal_rows, with_placeholders
+from feedgauge.operators.significance import ARMS, welch_test
 from feedgauge.plans.experiments.units import group_units
 from feedgauge.session import materialize
-from feedgauge.sources.logs import identified, read_feed, read_table
-from feedgauge.timeline import AB_WEEK, DAY, TODAY, Period
+from feedgauge.sources.logs import read_feed
+from feedgauge.timeline import AB_WEEK, Period
 
 # The (control, target) groups of the tests that ran side by side.
 PAIRS = ((0, 3), (1, 2))
 METRICS = ("ctr", "linearized_likes")
 
 
+def linearized(likes: str = "likes", views: str = "views") -> Column:
+    """The likes beyond those that the views would earn at the row's `control_ctr`."""
+    return F.col(likes) - F.col("control_ctr") * F.col(views)
+
+
 def linearize(feed: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """One row per pair and unit in it, with the pair's `control_ctr` and `linearized_likes`."""
     units = materialize(group_units(feed, sorted({group for pair in pairs for group in pair})))
@@ -42,7 +45,7 @@ def linearize(feed: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     )
     # Both broadcasts hold at most two rows per pair.
     baselines = F.broadcast(roles.join(F.broadcast(pooled), "control_group", "left"))
-    return units.join(baselines, "exp_group").withColumn("linearized_likes", _linearized())
+    return units.join(baselines, "exp_group").withColumn("linearized_likes", linearized())
 
 
 def linearized_likes(
@@ -74,53 +77,3 @@ def linearized_likes_test(
     return welch_test(with_placeholders(samples, expected), test).select(
         *test, "n_control", "n_target", "t", "df", "p_value"
     )
-
-
-def experiment_registry_readout(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY
-) -> DataFrame:
-    """Evaluate every experiment in the calendar on pooled CTR and linearized likes, in one scan.
-
-    Running experiments are evaluated up to yesterday, and one without data still gets a row.
-    `users_in_both` shows how many users leaked between its arms.
-    """
-    calendar = read_table(spark, data_dir, "experiments")
-    yesterday = today - DAY
-    experiments, first_day = calendar.agg(
-        F.count("*"), F.least(F.min("start_day"), F.lit(yesterday))
-    ).first()
-    user_days = (
-        identified(read_feed(spark, data_dir, Period(first_day, yesterday)))
-        .groupBy("user_id", "exp_group", utc_day().alias("day"))
-        .agg(likes(), views())
-    )
-    arms = calendar.select(
-        "experiment_id",
-        "start_day",
-        F.coalesce("end_day", F.lit(yesterday)).alias("end_day"),
-        fan_out({"arm": arm, "exp_group": F.col(f"{arm}_group")} for arm in ARMS),
-    )
-    users = materialize(
-        user_days.join(broadcast_if_small(arms, len(ARMS) * experiments), "exp_group")
-        .where(F.col("day").between(F.col("start_day"), F.col("end_day")))
-        .groupBy("experiment_id", "user_id")
-        .agg(*(F.sum(in_arm(a, n)).alias(f"{a}_{n}") for a in ARMS for n in ("likes", "views")))
-        .drop("user_id")
-        .unionByName(calendar.select("experiment_id"), allowMissingColumns=True)
-    )
-
-    in_both = F.col(f"{CONTROL}_views").isNotNull() & F.col(f"{TARGET}_views").isNotNull()
-    totals = users.groupBy("experiment_id").agg(
-        F.count_if(in_both).alias("users_in_both"),
-        *(F.try_divide(F.sum(f"{a}_likes"), F.sum(f"{a}_views")).alias(f"{a}_ctr") for a in ARMS),
-    )
-    samples = users.join(broadcast_if_small(totals, experiments), "experiment_id").select(
-        *totals.columns, fan_out({"arm": arm, "value": _linearized(f"{arm}_")} for arm in ARMS)
-    )
-    return welch_test(samples, totals.columns).select(
-        "experiment_id", "n_control", "n_target", *totals.columns[1:], "t", "df", "p_value"
-    )
-
-
-def _linearized(prefix: str = "") -> Column:
-    return F.col(f"{prefix}likes") - F.col("control_ctr") * F.col(f"{prefix}views")

@@ -29,7 +29,7 @@ _STUDENT_TAIL = _upper_tail(
     " - (df + 1) / 2 * ln(1 + pow({x}, 2) / df)",
     "abs(t)",
 )
-_NORMAL_TAIL = _upper_tail("-pow({x}, 2) / 2 - ln(2 * pi()) / 2", "z")
+_NORMAL_TAIL = _upper_tail("-pow({x}, 2) / 2 - ln(2 * pi()) / 2", "abs(z)")
 
 
 def _welch(samples: str, keys: str) -> str:
@@ -197,15 +197,29 @@ SELECT * EXCLUDE (mean_control, mean_target)
 FROM {_welch("samples", "control_group, target_group, metric")}
 """
 
-EXPERIMENT_REGISTRY_READOUT_SQL = f"""
-WITH arms AS (
+_CALENDAR_UNITS = f"""arms AS (
     SELECT *, unnest(['control', 'target']) AS arm, unnest([control_group, target_group]) AS wanted
     FROM experiments
 ), units AS (
     SELECT experiment_id, arm, user_id, {_COUNTS}
     FROM arms JOIN {FEED} ON exp_group = wanted AND day BETWEEN start_day AND coalesce(end_day, day)
     WHERE user_id IS NOT NULL AND day < '2023-08-01' GROUP BY 1, 2, 3
-), totals AS (
+)"""
+
+EXPERIMENT_SAMPLE_RATIO_SQL = f"""
+WITH {_CALENDAR_UNITS}, sizes AS (
+    SELECT experiment_id, count(*) FILTER (arm = 'control') AS n_control,
+        count(*) FILTER (arm = 'target') AS n_target,
+        count(user_id) - count(DISTINCT user_id) AS users_in_both,
+        100 * n_control / nullif(count(user_id), 0) AS control_pct,
+        (n_control - n_target) / sqrt(nullif(count(DISTINCT user_id) - users_in_both, 0)) AS z
+    FROM experiments LEFT JOIN units USING (experiment_id) GROUP BY experiment_id
+), tests AS (SELECT *, 2 * {_NORMAL_TAIL} AS p_value FROM sizes)
+SELECT *, p_value <= 0.001 AS mismatch FROM tests
+"""
+
+EXPERIMENT_REGISTRY_READOUT_SQL = f"""
+WITH {_CALENDAR_UNITS}, totals AS (
     SELECT experiment_id, count(user_id) - count(DISTINCT user_id) AS users_in_both,
         sum(likes) FILTER (arm = 'control') / nullif(sum(views) FILTER (arm = 'control'), 0)
             AS control_ctr,

@@ -38,6 +38,9 @@ class Experiment:
         if self.control == self.target:
             raise ValueError(f"control and target are both group {self.control}")
 
+    def __str__(self) -> str:
+        return f"{self.control}:{self.target}@{self.period}"
+
 
 AA_TEST = Experiment(AA_WEEK, control=1, target=2)
 AB_TEST = Experiment(AB_WEEK, control=1, target=2)

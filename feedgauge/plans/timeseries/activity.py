@@ -9,7 +9,7 @@ from feedgauge.functions.metrics import distinct_sketch, sums
 from feedgauge.functions.times import bucket_start, hour_of_day, utc_day
 from feedgauge.operators.reshape import stack
 from feedgauge.sources.logs import identified, read_feed, read_products
-from feedgauge.timeline import DAY, HOUR, TODAY, Period
+from feedgauge.timeline import ALL_DAYS, DAY, HOUR, TODAY, Period
 
 # The audiences on the dashboard, by the number of days that each looks back.
 AUDIENCE_DAYS = {"dau": 1, "wau": 7, "mau": 30}
@@ -24,7 +24,7 @@ def daily_activity(spark: SparkSession, data_dir: str, *, today: date = TODAY) -
     )
 
 
-def hourly_users(spark: SparkSession, data_dir: str, *, period: Period = Period()) -> DataFrame:
+def hourly_users(spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS) -> DataFrame:
     """Distinct users of each hour with feed rows, the hour in progress included."""
     hours = read_feed(spark, data_dir, period).groupBy(
         bucket_start("time", HOUR).alias("hour_start")

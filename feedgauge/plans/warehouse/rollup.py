@@ -25,13 +25,12 @@ from feedgauge.sources.logs import (
     read_products,
 )
 from feedgauge.sources.tables import Table
-from feedgauge.timeline import DAY, TODAY, Period
+from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period
 
 MISSING_LABEL = "missing_value"
 ROLLUP_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{counter} bigint" for counter in COUNTERS
 )
-ALL_PAST_DAYS = Period.before(TODAY)
 
 # About the most work, in log rows, that a stopped backfill has to repeat.
 ROWS_PER_COMMIT = 1_000_000_000
@@ -70,7 +69,8 @@ def activity_rollup_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    period: Period = ALL_PAST_DAYS,
+    period: Period = ALL_DAYS,
+    today: date = TODAY,
     rows_per_commit: int = ROWS_PER_COMMIT,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -80,7 +80,8 @@ def activity_rollup_backfill(
     after its data is committed, and days in the ledger are neither read nor written again.
     """
     rollup = _Rollup(spark, data_dir, output_dir)
-    rollup.load_unfinished_days(period, rows_per_commit)
+    last_complete_day = min(period.last or date.max, today - DAY)
+    rollup.load_unfinished_days(Period(period.first, last_complete_day), rows_per_commit)
     return rollup.table.read()
 
 

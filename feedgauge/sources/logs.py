@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedgauge.sources.schemas import FEED_FIELDS, SCHEMAS, typed_columns
-from feedgauge.timeline import DAY, Period, midnight
+from feedgauge.timeline import ALL_DAYS, DAY, Period, midnight
 
 CATALOG_PREFIX = "catalog:"
 LOG_PARTITION = "event_date"
@@ -69,7 +69,7 @@ def stream_log(
         # A plain path must be a folder, whereas a pattern matches a single file too.
         pattern = f"{data_dir}/{{{name}.parquet}}"
         log = reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
-    return _within(log, [Period()])
+    return _within(log, [ALL_DAYS])
 
 
 def identified(log: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Each write is one Spark job whose files appear only when it commits, so a lost e
 just its tasks. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,7 +54,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt number, a commit also adopts what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, and leave stored rows alone.

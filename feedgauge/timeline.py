@@ -68,6 +68,9 @@ class Period:
         return range(step_of(start, width), step_of(end, width))
 
 
+ALL_DAYS = Period()
+
+
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -39,6 +39,11 @@ def test_options_are_read_by_their_types(command, value):
     assert getattr(parsed, option[2:].replace("-", "_")) == value
 
 
+def test_the_command_line_supplies_the_current_time():
+    before = datetime.now(UTC).replace(microsecond=0)
+    assert before <= cli.build_parser().parse_args(["feed_slots", "data"]).now <= datetime.now(UTC)
+
+
 def test_a_job_runs_and_saves_its_result(spark, logs, output_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     logs.feed(view(1, "2024-02-28"), view(1, "2024-02-29"))

@@ -4,7 +4,6 @@ import importlib
 import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from itertools import dropwhile
 from typing import NamedTuple
 
@@ -71,18 +70,21 @@ def data_dirs(sample_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_dirs):
-    """Runs each job once, on all data folders side by side."""
+def run(spark, data_dirs, request):
+    """Runs each job that the selected tests ask about once per data folder, several at a time."""
+    asked = [test.callspec.params for test in request.session.items if test.path == request.path]
+    wanted = dict.fromkeys((params["name"], params.get("data", "sample")) for params in asked)
     recorder = PlanRecorder()
 
     def run_job(name, data):
         recorder.plans = []
         return Run(recorder.note(JOBS[name](spark, data_dirs[data])).toArrow(), recorder.plans)
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(DATA)) as threads:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as threads:
         recorder.install(patch)
-        start = cache(lambda name: {data: threads.submit(run_job, name, data) for data in DATA})
-        yield lambda name, data: start(name)[data].result()
+        runs = {key: threads.submit(run_job, *key) for key in wanted}
+        yield lambda name, data: runs[name, data].result()
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", DATA)

@@ -80,6 +80,15 @@ def test_append_new_keeps_the_first_version_of_a_key(spark, table):
     assert stored < data_files(table.path)
 
 
+def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, table):
+    (file,) = data_files(f"{table.path}/part=2")
+    finished_task = Path(table.path, "_temporary/0/task_202307010000_0001_m_000000/part=2")
+    finished_task.mkdir(parents=True)
+    (finished_task / "left.parquet").write_bytes(file.read_bytes())
+    table.append(frame(spark, SCHEMA, [(2, "d", 5)]))
+    assert tuples(table.read().where("part = 2")) == [(2, "c", 4), (2, "d", 5)]
+
+
 def test_load_once_does_not_undo_later_changes(spark, output_dir):
     table, first = Table(spark, output_dir, SCHEMA, "part"), frame(spark, SCHEMA, [(1, "a", 1)])
     table.load_once(first)
