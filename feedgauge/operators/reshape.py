@@ -67,7 +67,9 @@ def by_metric(rows: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ())
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's row in `figures`.
 
-    A null key is a group too. Without keys, `figures` has one row that applies to all.
+    A null key is a group too. Without keys, `figures` has one row that applies to all. There is
+    no join hint, as the number of groups is open: adaptive execution broadcasts `figures` once it
+    has measured them as small, and otherwise splits the hot groups.
     """
     if not by:
         overall = figures.select(F.struct("*")).scalar()

@@ -1,7 +1,8 @@
 """Retention of daily cohorts, and how users from ads compare with organic ones.
 
 A user's cohort is their `start_day`: the first day with any feed row of theirs, whatever its
-action or source. So a job here always reads the log from its beginning.
+action or source. Finding it means reading the log from its beginning. The two main jobs can skip
+that: give them the path of the table that `user_first_seen_merge` keeps as `first_seen`.
 """
 
 from collections.abc import Sequence
@@ -25,21 +26,28 @@ LAST_FOLLOWED_DAY = date(2023, 7, 23)
 CURVE_DIMENSIONS = ("gender", "os", "source", "age_group")
 
 
-def source_days(feed: DataFrame, earliest: date | None = None) -> DataFrame:
+def source_days(
+    feed: DataFrame, earliest: date | None = None, start_days: DataFrame | None = None
+) -> DataFrame:
     """One row per user and active `day`, with their `start_day` and a flag for each source.
 
-    Activity before the day `earliest`, if given, is counted on that day.
+    Activity before the day `earliest`, if given, is counted on that day. Start days are looked up
+    in `start_days` if it is given; otherwise `feed` must reach back to the beginning.
     """
     day = utc_day() if earliest is None else F.greatest(utc_day(), F.lit(earliest))
-    return (
+    user_days = (
         identified(feed)
         .groupBy("user_id", day.alias("day"))
         .agg(*(F.bool_or(F.col("source") == source).alias(source) for source in SOURCES))
-        .withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
     )
+    if start_days is not None:
+        return user_days.join(start_days, "user_id")
+    return user_days.withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
 
 
-def cohort_retention(feed: DataFrame, cohorts: Period) -> DataFrame:
+def cohort_retention(
+    feed: DataFrame, cohorts: Period, start_days: DataFrame | None = None
+) -> DataFrame:
     """Per cohort and day, each source's active users and their percent of its best day.
 
     `gap_pp` is the organic minus the ads retention, in percentage points.
@@ -48,7 +56,7 @@ def cohort_retention(feed: DataFrame, cohorts: Period) -> DataFrame:
     cohort = Window.partitionBy("start_day")
     counts = (
         # Older history only rules a user out, so it shrinks to one row per user.
-        source_days(feed, earliest=first - DAY)
+        source_days(feed, earliest=first - DAY, start_days=start_days)
         .where(F.col("start_day").between(first, last))
         .groupBy("start_day", "day")
         .agg(*(F.count_if(source).alias(f"users_{source}") for source in SOURCES))
@@ -87,8 +95,12 @@ def cohort_retention_by_source(
     *,
     cohorts: Period = COHORTS,
     last_day: date = LAST_FOLLOWED_DAY,
+    first_seen: str | None = None,
 ) -> DataFrame:
     """Daily retention of each cohort's ads and organic users, and the gap between them."""
+    if first_seen:
+        followed = read_feed(spark, data_dir, Period(cohorts.first, last_day))
+        return cohort_retention(followed, cohorts, _stored_start_days(spark, first_seen))
     return cohort_retention(read_feed(spark, data_dir, Period(last=last_day)), cohorts)
 
 
@@ -229,6 +241,7 @@ def campaign_cohort_quality(
     control_day: date | None = None,
     source: str = "ads",
     horizon: int = 7,
+    first_seen: str | None = None,
 ) -> DataFrame:
     """First-week retention and engagement of a campaign's users against an ordinary cohort.
 
@@ -236,14 +249,14 @@ def campaign_cohort_quality(
     `views_per_user` counts distinct posts, whereas `ctr` counts every view.
     """
     control_day = control_day or campaign_day - WEEK
-    start_days = (campaign_day, control_day)
-    members = (
-        identified(read_feed(spark, data_dir, Period(last=max(start_days))))
-        .groupBy("user_id")
-        .agg(utc_day(F.min("time")).alias("start_day"))
-        .where(F.col("start_day").isin(*start_days))
-    )
-    followed = (Period(day, day + horizon * DAY) for day in start_days)
+    compared = (campaign_day, control_day)
+    if first_seen:
+        start_days = _stored_start_days(spark, first_seen)
+    else:
+        history = identified(read_feed(spark, data_dir, Period(last=max(compared))))
+        start_days = history.groupBy("user_id").agg(utc_day(F.min("time")).alias("start_day"))
+    members = start_days.where(F.col("start_day").isin(*compared))
+    followed = (Period(day, day + horizon * DAY) for day in compared)
     user_days = (
         identified(read_feed(spark, data_dir, *followed))
         .where(F.col("source") == source)
@@ -270,3 +283,7 @@ def campaign_cohort_quality(
             }
         )
     )
+
+
+def _stored_start_days(spark: SparkSession, first_seen: str) -> DataFrame:
+    return spark.read.parquet(first_seen).select("user_id", "start_day")

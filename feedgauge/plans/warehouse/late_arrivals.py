@@ -4,7 +4,7 @@ Each job first writes its table from the feed log, unless an earlier run has. It
 table with every row's `outcome` in this run: `inserted`, `updated` or `unchanged`.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from feedgauge.plans.monitoring.buckets import BASELINE_DAYS, Lookback, feed_slo
 from feedgauge.session import materialize, output_folder
 from feedgauge.sources.logs import identified, read_feed, read_late_feed
 from feedgauge.sources.tables import Table
-from feedgauge.timeline import NOW, SLOT, Period, floor_to
+from feedgauge.timeline import DAY, NOW, SLOT, TODAY, Period, floor_to
 
-# Part of the stored layout: a user's row is looked for in this one of the table's partitions.
+# The partitions of the first-seen table. Changing their number means rebuilding that table.
 USER_BUCKETS = 16
 
 
@@ -56,29 +56,37 @@ def slot_metrics_refresh(
 
 
 def user_first_seen_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    days: int = BASELINE_DAYS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each user's first and last feed day in a table, and upsert late actions into it.
 
-    Cohort work can then look up start days without scanning the whole history.
+    Later runs also upsert the log's last `days` days, so the job must run at least that often.
+    Cohort jobs can take start days from `user_first_seen` instead of scanning the whole history.
     """
     logged = _first_and_last_day(read_feed(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/user_first_seen"
     table = Table(spark, path, logged.schema, partition_by="user_bucket")
-    table.load_once(logged)
+    arrivals = read_late_feed(spark, data_dir)
+    if not table.load_once(logged):
+        arrivals = stack([arrivals, read_feed(spark, data_dir, Period(today - days * DAY))])
 
-    days = ["start_day", "last_day"]
-    stored = table.read().select("user_id", F.struct(*days).alias("stored"))
+    span = ["start_day", "last_day"]
+    stored = table.read().select("user_id", F.struct(*span).alias("stored"))
     widened = (
-        _first_and_last_day(read_late_feed(spark, data_dir))
+        _first_and_last_day(arrivals)
         .join(stored, "user_id", "left")
         .withColumn("start_day", F.least("start_day", "stored.start_day"))
         .withColumn("last_day", F.greatest("last_day", "stored.last_day"))
     )
     unchanged = F.col("outcome") == "unchanged"
     previous_start = F.when(unchanged, F.col("start_day")).otherwise(F.col("stored.start_day"))
-    return _merge(table, widened, "user_id", days).select(
-        "user_id", *days, previous_start.alias("previous_start_day"), "outcome"
+    return _merge(table, widened, "user_id", span).select(
+        "user_id", *span, previous_start.alias("previous_start_day"), "outcome"
     )
 
 

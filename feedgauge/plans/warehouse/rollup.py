@@ -6,7 +6,7 @@ written and any job can be run again. The table's ledger names the days that are
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from feedgauge.sources.logs import (
     read_products,
 )
 from feedgauge.sources.tables import Table
-from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period
+from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period, as_utc
 
 MISSING_LABEL = "missing_value"
 ROLLUP_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
@@ -86,21 +86,29 @@ def activity_rollup_backfill(
 
 
 def activity_rollup_late_merge(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    arrived_since: datetime | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Bring late feed actions into the activity roll-up by replacing the days they touch.
 
     Past days that the table lacks are loaded from the logs first. Adding counts to stored rows
     would not do: a late action can change its user's attributes for that day, and so move all
-    their counters to another row.
+    their counters to another row. Pass the time of the previous merge as `arrived_since` to
+    leave alone the days that have had no late action since.
     """
     rollup, past = _Rollup(spark, data_dir, output_dir), Period.before(today)
     rollup.load_unfinished_days(past, ROWS_PER_COMMIT)
 
     late = identified(read_late_feed(spark, data_dir, past))
+    if arrived_since is not None:
+        late = late.where(F.col("arrived_at") >= as_utc(arrived_since))
     touched_days = late.agg(F.collect_set(utc_day())).first()[0]
     if touched_days:
-        rollup.replace_days(touched_days, late)
+        rollup.replace_days(touched_days, with_late_actions=True)
     return rollup.table.read()
 
 
@@ -114,9 +122,11 @@ class _Rollup:
         self.table = Table(spark, path, ROLLUP_SCHEMA, "event_date", small_partitions=True)
         self.ledger = Folder(spark, f"{path}/_finished")
 
-    def replace_days(self, days: Sequence[date], *more_feed: DataFrame) -> None:
+    def replace_days(self, days: Sequence[date], with_late_actions: bool = False) -> None:
         periods = Period.covering(days)
-        feed = stack([read_feed(self.spark, self.data_dir, *periods), *more_feed])
+        feed = read_feed(self.spark, self.data_dir, *periods)
+        if with_late_actions:
+            feed = stack([feed, read_late_feed(self.spark, self.data_dir, *periods)])
         messages = read_messages(self.spark, self.data_dir, *periods)
         self.table.replace_partitions(dimension_rollup(activity_cube(feed, messages)))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from feedgauge.sources.schemas import FEED_FIELDS, SCHEMAS, typed_columns
+from feedgauge.sources.schemas import SCHEMAS, typed_columns
 from feedgauge.timeline import ALL_DAYS, DAY, Period, midnight
 
 CATALOG_PREFIX = "catalog:"
@@ -53,7 +53,7 @@ def read_products(spark: SparkSession, data_dir: str, *periods: Period) -> DataF
 def read_late_feed(spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
     """Feed actions that missed the log, one per receipt however often it was delivered."""
     deliveries = _within(read_table(spark, data_dir, "feed_late_actions"), periods)
-    return deliveries.dropDuplicates(["receipt_id"]).select(*FEED_FIELDS)
+    return deliveries.dropDuplicates(["receipt_id"])
 
 
 def stream_log(

@@ -79,12 +79,14 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def load_once(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows, unless an earlier run finished doing so."""
+    def load_once(self, rows: DataFrame) -> bool:
+        """Fill the table with its first rows. Returns false if an earlier run has done so."""
         self._finish_interrupted_merges()
-        if not self._folder.has(LOADED_MARKER):
-            self.replace_partitions(rows)
-            self._folder.mark(LOADED_MARKER)
+        if self._folder.has(LOADED_MARKER):
+            return False
+        self.replace_partitions(rows)
+        self._folder.mark(LOADED_MARKER)
+        return True
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace `rows` by key, rewriting only their partitions.

@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from feedgauge.plans.retention import cohorts, drop, lifecycle
+from feedgauge.plans.warehouse.late_arrivals import user_first_seen_merge
 from feedgauge.timeline import WEEK, Period
-from tests.compare import tuples
+from tests.compare import assert_same, data_files, tuples
 from tests.logs import at, like, view
 
 
@@ -38,6 +41,20 @@ def test_a_cohort_holds_only_users_never_seen_before(spark, logs):
     ]
 
 
+@pytest.mark.parametrize(
+    "job", [cohorts.cohort_retention_by_source, cohorts.campaign_cohort_quality]
+)
+def test_stored_start_days_stand_in_for_the_old_history(spark, logs, output_dir, job):
+    logs.feed(view(1, "2023-01-01"))
+    old_files = data_files(f"{logs.path}/feed_actions.parquet")
+    logs.feed(*(view(user, "2023-07-13") for user in (1, 2, 3)), like(2, "2023-07-15"))
+    from_the_log = job(spark, logs.path).toArrow()
+    user_first_seen_merge(spark, logs.path, output_dir=output_dir)
+    for file in old_files:
+        file.unlink()
+    assert_same(job(spark, logs.path, first_seen=f"{output_dir}/user_first_seen"), from_the_log)
+
+
 def test_recent_users_are_not_yet_eligible_for_later_days(spark, logs):
     visits = {1: [28, 29, 31], 2: [28], 3: [30, 31], 4: [31]}
     logs.feed(*(view(user, f"2023-07-{day}") for user in visits for day in visits[user]))

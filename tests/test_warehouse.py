@@ -102,6 +102,19 @@ def test_late_merge_replaces_only_touched_days_and_drops_stale_rows(spark, four_
     assert [files_of(output_dir, day) for day in DAYS[1:]] == untouched
 
 
+def test_late_merge_can_skip_days_without_new_arrivals(spark, four_days, output_dir):
+    four_days.late_feed(late(1, view(7, "2023-07-28")), late(2, view(7, "2023-07-29")))
+    rollup.activity_rollup_late_merge(spark, four_days.path, output_dir=output_dir)
+    merged_earlier = files_of(output_dir, DAYS[0])
+
+    tonight = at("2023-08-01 23:00")
+    four_days.late_feed(late(3, view(8, "2023-07-29")) | {"arrived_at": tonight})
+    options = {"arrived_since": tonight, "output_dir": output_dir}
+    table = rollup.activity_rollup_late_merge(spark, four_days.path, **options)
+    assert_same(table, run_sql(four_days.path, sql.ACTIVITY_ROLLUP_LATE_MERGE_SQL))
+    assert files_of(output_dir, DAYS[0]) == merged_earlier
+
+
 def test_slot_refresh_corrects_the_trailing_week_once(spark, logs, output_dir):
     old, same, grown, new = (at(f"2023-07-25 00:{minute}") for minute in ("00", "15", "30", "45"))
     logs.feed(view(1, old), view(1, same), view(1, grown), view(1, "2023-08-01 18:00"))
@@ -133,6 +146,17 @@ def test_first_seen_days_only_widen_and_a_second_merge_moves_none(spark, logs, o
     assert data_files(output_dir) == stored
 
 
+def test_first_seen_days_follow_the_growing_log(spark, logs, output_dir):
+    logs.feed(view(1, "2023-06-01"))
+    late_arrivals.user_first_seen_merge(spark, logs.path, output_dir=output_dir)
+    logs.feed(view(1, "2023-07-31"), view(2, "2023-07-31"))
+    table = late_arrivals.user_first_seen_merge(spark, logs.path, output_dir=output_dir)
+    assert tuples(table.drop("previous_start_day")) == [
+        (1, date(2023, 6, 1), DAYS[3], "updated"),
+        (2, DAYS[3], DAYS[3], "inserted"),
+    ]
+
+
 def line(**changes):
     """A made-up export line; the tests damage its fields on purpose."""
     fields = "7|8|view|2023-07-01 09:05:00|1|30|Germany|Aldorf|iOS|ads|2".split("|")
