@@ -1,17 +1,18 @@
-"""A two-component Poisson mixture of event counts over exposures, fitted per group."""
+"""A Poisson mixture of event counts over exposures, fitted per group."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.reshape import attach, fan_out
 from feedgauge.session import materialize
 
 MAX_CELLS_PER_TASK = 1_000_000
-COMPONENTS = ("low", "high")
+TOTALS = ["units", "events", "exposure"]
+TOTALS_SCHEMA = "group string, component string, units double, events double, exposure double"
+MODEL_SCHEMA = "group string, component string, units bigint, weight double, rate double"
 
 
 def poisson_mixture(
@@ -19,89 +20,70 @@ def poisson_mixture(
     by: str,
     events: str,
     exposure: str,
-    start_rates: tuple[float, float],
+    start_rates: Mapping[str, float],
     iterations: int,
     max_cells_per_task: int = MAX_CELLS_PER_TASK,
 ) -> DataFrame:
-    """Fit `events ~ Poisson(exposure * rate)` with two rates, by expectation-maximisation.
+    """Fit `events ~ Poisson(exposure * rate)` with several rates, by expectation-maximisation.
 
-    Returns the number of `units`, and the `weight` and `rate` of each `component`, per value of
-    the text column `by`. Units are first reduced to cells of equal counts, which is all that the
-    fit needs. If the cells are few, each group iterates within one task; beyond
+    Returns the number of `units`, and the `weight` and `rate` of each named `component`, per value
+    of the text column `by`. Units are first reduced to cells of equal counts, which is all that
+    the fit needs. While the cells are few, each group iterates within one task. Beyond
     `max_cells_per_task`, every iteration is a pass of the cluster over all cells.
     """
-    counts = F.col(events).alias("events"), F.col(exposure).alias("exposure")
-    cells = materialize(units.groupBy(by, *counts).count())
-    shards = -(-cells.count() // max_cells_per_task)
-    start = np.array([[0.5, 0.5], start_rates])
-    if shards <= 1:
-        models = _fit_each_group(cells, by, start, iterations)
-    else:
-        models = _fit_across_tasks(cells, by, start, iterations, shards)
-
-    model = F.col("model")
-    components = fan_out(
-        {"component": name, "units": F.col("units"), "weight": model[0][k], "rate": model[1][k]}
-        for k, name in enumerate(COMPONENTS)
-    )
-    return models.select(by, components)
-
-
-def _fit_each_group(cells: DataFrame, by: str, start: np.ndarray, iterations: int) -> DataFrame:
-    def fit(group: pd.DataFrame) -> tuple:
+    if iterations < 1:
+        raise ValueError("a fit needs at least one iteration")
+    counts = units.select(by, events, exposure).toDF("group", "events", "exposure")
+    cells = materialize(counts.groupBy(*counts.columns).count())
+    start = pd.DataFrame({"weight": 1 / len(start_rates), "rate": dict(start_rates)})
+    start.index.name = "component"
+    fit = _fit_each_group if cells.count() <= max_cells_per_task else _fit_across_tasks
+    return fit(cells, start, iterations).withColumnRenamed("group", by)
+
+
+def _fit_each_group(cells: DataFrame, start: pd.DataFrame, iterations: int) -> DataFrame:
+    def fit(key: tuple, group_cells: pd.DataFrame) -> pd.DataFrame:
         model = start
         for _ in range(iterations):
-            model = _maximise(model, _expect(model, group))
-        return group["count"].sum(), model.tolist()
+            model = _maximise(model, _expect(model, group_cells))
+        return model.reset_index().assign(group=key[0])
 
-    return _one_row_each(cells, [by], fit, "units bigint, model array<array<double>>")
+    return cells.groupBy("group").applyInPandas(fit, MODEL_SCHEMA)
 
 
-def _fit_across_tasks(
-    cells: DataFrame, by: str, start: np.ndarray, iterations: int, shards: int
-) -> DataFrame:
-    def expect(shard: pd.DataFrame) -> tuple:
-        model = np.stack(shard["model"].iloc[0])
-        return shard["count"].sum(), model.tolist(), _expect(model, shard).ravel()
-
-    def maximise(parts: pd.DataFrame) -> tuple:
-        totals = np.sum(parts["totals"].to_numpy()).reshape(3, -1)
-        return parts["units"].sum(), _maximise(np.stack(parts["model"].iloc[0]), totals).tolist()
-
-    columns = "units bigint, model array<array<double>>"
-    sharded = cells.withColumn("shard", F.pmod(F.xxhash64("events", "exposure"), shards))
-    models = cells.groupBy(by).agg(F.sum("count").alias("units"))
-    models = models.withColumn("model", F.lit(start.tolist()))
-    for _ in range(iterations):
-        current = attach(sharded, models, [by])
-        parts = _one_row_each(current, [by, "shard"], expect, f"{columns}, totals array<double>")
-        models = materialize(_one_row_each(parts, [by], maximise, columns))
-    return models
+def _fit_across_tasks(cells: DataFrame, start: pd.DataFrame, iterations: int) -> DataFrame:
+    """Only the models, a few numbers per group, travel between the passes."""
+    models: dict[str, pd.DataFrame] = {}
 
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, part in batch.groupby("group"):
+                yield _expect(models.get(group, start), part).reset_index().assign(group=group)
 
-def _one_row_each(
-    rows: DataFrame, keys: list[str], reduce: Callable[[pd.DataFrame], tuple], columns: str
-) -> DataFrame:
-    """Reduce each group of `keys` to `columns`, next to its first key."""
-    return rows.groupBy(*keys).applyInPandas(
-        lambda key, group: pd.DataFrame([(key[0], *reduce(group))]), f"{keys[0]} string, {columns}"
-    )
+    for _ in range(iterations):
+        parts = cells.mapInPandas(expect, TOTALS_SCHEMA).groupBy("group", "component")
+        totals = parts.agg(*(F.sum(name).alias(name) for name in TOTALS)).toPandas()
+        for group, part in totals.set_index("component").groupby("group"):
+            models[group] = _maximise(models.get(group, start), part)
+    fitted = pd.concat(models, names=["group"]).reset_index()
+    return cells.sparkSession.createDataFrame(fitted, MODEL_SCHEMA)
 
 
-def _expect(model: np.ndarray, cells: pd.DataFrame) -> np.ndarray:
-    """The units, events and exposure that each component accounts for, as a 3 x 2 array."""
-    weights, rates = model
+def _expect(model: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+    """The units, events and exposure of the cells that each component accounts for."""
+    weights, rates = model[["weight", "rate"]].to_numpy().T
     count, events, exposure = cells[["count", "events", "exposure"]].to_numpy(float).T
     # In logs, since the likelihood of a busy account underflows. 0 * log(0) is taken as 0.
     with np.errstate(divide="ignore", invalid="ignore"):
         evidence = np.where(events > 0, np.outer(np.log(rates), events), 0.0)
         score = np.log(weights)[:, None] + evidence - np.outer(rates, exposure)
-    membership = np.exp(score - np.logaddexp(*score))
-    return np.stack([count, count * events, count * exposure]) @ membership.T
+    membership = np.exp(score - np.logaddexp.reduce(score))
+    per_cell = np.column_stack([count, count * events, count * exposure])
+    return pd.DataFrame(membership @ per_cell, index=model.index, columns=TOTALS)
 
 
-def _maximise(model: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _maximise(model: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
     """The next weights and rates. A component without exposure keeps its rate."""
-    units, events, exposure = totals
-    rates = np.divide(events, exposure, out=model[1].copy(), where=exposure > 0)
-    return np.stack([units / units.sum(), rates])
+    units = totals["units"].sum()
+    rates = (totals["events"] / totals["exposure"]).where(totals["exposure"] > 0, model["rate"])
+    return pd.DataFrame({"units": round(units), "weight": totals["units"] / units, "rate": rates})

@@ -18,10 +18,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
-    """Generator: one output row per variant, each mapping names to columns or literal values."""
+    """Generator: one output row per variant, each mapping names to columns or literal values.
+
+    A name that a variant lacks is null in its row.
+    """
+    variants = list(variants)
+    names = dict.fromkeys(name for variant in variants for name in variant)
     structs = (
-        F.struct(*(F.lit(value).alias(name) for name, value in variant.items()))
-        for variant in variants
+        F.struct(*(F.lit(variant.get(name)).alias(name) for name in names)) for variant in variants
     )
     return F.inline(F.array(*structs))
 

@@ -33,9 +33,12 @@ def experiment_registry_readout(
     users = materialize(users)
     totals = users.groupBy("experiment_id").agg(
         F.count_if("in_both").alias("users_in_both"),
-        *(F.try_divide(F.sum(f"{a}_likes"), F.sum(f"{a}_views")).alias(f"{a}_ctr") for a in ARMS),
+        F.try_divide(F.sum("control_likes"), F.sum("control_views")).alias("control_ctr"),
+        F.try_divide(F.sum("target_likes"), F.sum("target_views")).alias("target_ctr"),
+    )
+    values = fan_out(
+        {"arm": arm, "value": linearized(f"{arm}_likes", f"{arm}_views")} for arm in ARMS
     )
-    values = fan_out({"arm": a, "value": linearized(f"{a}_likes", f"{a}_views")} for a in ARMS)
     samples = users.join(broadcast_if_small(totals, experiments), "experiment_id")
     return welch_test(samples.select(*totals.columns, values), totals.columns).select(
         "experiment_id",
@@ -88,6 +91,11 @@ def _participants(spark: SparkSession, data_dir: str, today: date) -> tuple[Data
         F.coalesce("end_day", F.lit(yesterday)).alias("end_day"),
         fan_out({"arm": arm, "exp_group": F.col(f"{arm}_group")} for arm in ARMS),
     )
+    counters = (
+        F.sum(in_arm(arm, counter)).alias(f"{arm}_{counter}")
+        for arm in ARMS
+        for counter in ("likes", "views")
+    )
     users = (
         identified(read_feed(spark, data_dir, Period(first_day, yesterday)))
         .groupBy("user_id", "exp_group", utc_day().alias("day"))
@@ -95,7 +103,7 @@ def _participants(spark: SparkSession, data_dir: str, today: date) -> tuple[Data
         .join(broadcast_if_small(arms, len(ARMS) * experiments), "exp_group")
         .where(F.col("day").between(F.col("start_day"), F.col("end_day")))
         .groupBy("experiment_id", "user_id")
-        .agg(*(F.sum(in_arm(a, n)).alias(f"{a}_{n}") for a in ARMS for n in ("likes", "views")))
+        .agg(*counters)
         .withColumn("in_both", F.isnotnull("control_views") & F.isnotnull("target_views"))
         .drop("user_id")
     )

@@ -28,7 +28,7 @@ CTR_BINS = 100
 
 # The valley between the two peaks of the treated arm, and first guesses of the peaks themselves.
 MODE_CUT = 0.22
-START_RATES = (0.1, 0.3)
+START_RATES = {"low": 0.1, "high": 0.3}
 
 
 def ctr_histogram_by_arm(

@@ -14,7 +14,7 @@ from feedgauge.operators.ranking import frequencies
 from feedgauge.operators.reshape import by_metric, by_segment
 from feedgauge.plans.profiling.audience import read_recent_feed
 from feedgauge.sources.logs import identified, read_feed
-from feedgauge.timeline import TODAY
+from feedgauge.timeline import ALL_DAYS, TODAY, Period
 
 PROFILE = ("user_id", "age", "country", "os", "gender", "source")
 
@@ -96,14 +96,16 @@ def engagement_quantiles_approx(
     )
 
 
-def user_day_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_posts_approx(
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS
+) -> DataFrame:
     """Each user's daily likes and views, with an estimate of the distinct posts they touched.
 
     The estimate takes one shuffle of small sketches, where an exact count takes two.
     """
     posts = F.hll_sketch_estimate(distinct_sketch("post_id"))
     return (
-        identified(read_feed(spark, data_dir))
+        identified(read_feed(spark, data_dir, period))
         .groupBy("user_id", utc_day().alias("day"))
         .agg(likes(), views(), posts.alias("unique_posts"))
         .select("day", "user_id", "likes", "views", "unique_posts")

@@ -11,7 +11,7 @@ from feedgauge.operators.reshape import fan_out, stack
 from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed, read_products
 from feedgauge.sources.reports import publish
-from feedgauge.timeline import TODAY
+from feedgauge.timeline import ALL_DAYS, TODAY, Period
 
 ACTION_KEY = ("user_id", "post_id", "action", "time")
 DAILY_ATTRIBUTES = ("os", "gender", "age", "source")
@@ -57,12 +57,14 @@ def feed_quality_audit(
     return publish(output_dir, "feed_quality", today, panels)["checks"]
 
 
-def user_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_attribute_conflicts(
+    spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS
+) -> DataFrame:
     """Users who show more than one OS, gender, age or source within a day, in either log.
 
     The roll-ups and reports assume that there are few of them.
     """
-    actions = identified(read_products(spark, data_dir))
+    actions = identified(read_products(spark, data_dir, period))
     profiles = actions.select(utc_day().alias("day"), "user_id", *DAILY_ATTRIBUTES).distinct()
     seen = (
         F.collect_set(F.nullif(F.col(name).cast("string"), F.lit(""))).alias(name)

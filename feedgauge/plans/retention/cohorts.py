@@ -191,6 +191,9 @@ def retention_curves_by_segment(
     number once that day has ended.
     """
     day_number = F.col("day_number")
+    first_day_values = (
+        F.collect_set(F.when(day_number == 0, F.col(name))).alias(name) for name in CURVE_DIMENSIONS
+    )
     journeys = (
         identified(read_feed(spark, data_dir, Period.before(today)))
         .withColumns({"day": utc_day(), "age_group": RETENTION_AGES.label("age")})
@@ -199,10 +202,7 @@ def retention_curves_by_segment(
         .withColumn("start_day", F.min("day").over(Window.partitionBy("user_id")))
         .withColumn("day_number", F.datediff("day", "start_day"))
         .groupBy("user_id", "start_day")
-        .agg(
-            F.collect_set("day_number").alias("day_numbers"),
-            *(F.collect_set(F.when(day_number == 0, F.col(n))).alias(n) for n in CURVE_DIMENSIONS),
-        )
+        .agg(F.collect_set("day_number").alias("day_numbers"), *first_day_values)
     )
     segment = ["dimension", "dimension_value"]
     cohort_days = (
@@ -217,8 +217,8 @@ def retention_curves_by_segment(
     reached = F.datediff(F.lit(today - DAY), "start_day")
     entries = fan_out(
         [
-            {"day_number": day_number, "retained": users, "reached": None},
-            {"day_number": reached, "retained": None, "reached": F.when(day_number == 0, users)},
+            {"day_number": day_number, "retained": users},
+            {"day_number": reached, "reached": F.when(day_number == 0, users)},
         ]
     )
     this_far = Window.partitionBy(*segment).orderBy(F.desc("day_number"))

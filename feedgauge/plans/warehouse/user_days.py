@@ -10,6 +10,7 @@ from feedgauge.functions.segments import ROLLUP_AGES
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.reshape import fan_out, stack
 from feedgauge.sources.logs import identified, read_feed, read_messages
+from feedgauge.timeline import ALL_DAYS, Period
 
 ATTRIBUTES = ("os", "gender", "age")
 MESSAGE_COUNTERS = ("messages_sent", "users_sent", "messages_received", "users_received")
@@ -37,20 +38,20 @@ def activity_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def user_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_day_cube(spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS) -> DataFrame:
     """Every user's daily feed and messenger activity, with their OS, gender and age band."""
-    return activity_cube(read_feed(spark, data_dir), read_messages(spark, data_dir))
+    return activity_cube(read_feed(spark, data_dir, period), read_messages(spark, data_dir, period))
 
 
-def feed_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS) -> DataFrame:
     """Views and likes per user and day, apart for each OS, gender and age band they showed."""
-    feed = read_feed(spark, data_dir)
+    feed = read_feed(spark, data_dir, period)
     return _feed_counts(feed.withColumn("age", ROLLUP_AGES.label("age")))
 
 
-def message_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_user_day(spark: SparkSession, data_dir: str, *, period: Period = ALL_DAYS) -> DataFrame:
     """Messages and distinct contacts per user and day, both sent and received."""
-    ends = _contact_ends(read_messages(spark, data_dir), attributes=())
+    ends = _contact_ends(read_messages(spark, data_dir, period), attributes=())
     return ends.groupBy("event_date", "user_id").agg(*sums(*MESSAGE_COUNTERS))
 
 
@@ -65,23 +66,17 @@ def _contact_ends(messages: DataFrame, attributes: Sequence[str]) -> DataFrame:
     Summing these counts distinct contacts without ever gathering one account's contacts in one
     task, so a support inbox or a notifier is no hot key.
     """
+    smallest = (F.min(_known(name)).alias(name) for name in attributes)
     contacts = (
         identified(messages)
         .where(F.col("receiver_id").isNotNull())
         .groupBy("user_id", "receiver_id", utc_day().alias("event_date"))
-        .agg(F.count("*").alias("messages"), *(F.min(_known(n)).alias(n) for n in attributes))
+        .agg(F.count("*").alias("messages"), *smallest)
     )
     count = F.col("messages")
-    sender = {
-        "user_id": F.col("user_id"),
-        **dict(zip(MESSAGE_COUNTERS, (count, 1, 0, 0))),
-        **{f"sender_{name}": F.col(name) for name in attributes},
-    }
-    receiver = {
-        "user_id": F.col("receiver_id"),
-        **dict(zip(MESSAGE_COUNTERS, (0, 0, count, 1))),
-        **{f"sender_{name}": None for name in attributes},
-    }
+    sender = {"user_id": F.col("user_id"), "messages_sent": count, "users_sent": 1}
+    sender |= {f"sender_{name}": F.col(name) for name in attributes}
+    receiver = {"user_id": F.col("receiver_id"), "messages_received": count, "users_received": 1}
     return contacts.select("event_date", fan_out([sender, receiver]))
 
 

@@ -64,7 +64,8 @@ class Table:
         Only the partitions of `rows` are read, and only within the range of the first key, so
         that one should grow over time and must never be null. `rows` is read more than once.
         """
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        # Arrow keeps times in UTC, whereas a Row's local times repeat when clocks go back.
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).toArrow().to_pylist()[0].values()
         if low is None:
             return
         if not self.is_blank():
@@ -93,7 +94,7 @@ class Table:
 
         A key must always fall in the same partition, and `rows` is read more than once. The
         merged partitions are staged first: their old rows exist nowhere else, so a stop in the
-        middle of the swap would lose them. The next write finishes such a swap.
+        middle of the swap would lose them. The next upsert finishes such a swap.
         """
         self._finish_interrupted_merges()
         if self.is_blank():

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.operators.mixture import poisson_mixture
 from feedgauge.operators.resampling import repeated_samples
 from feedgauge.plans.experiments import bootstrap, calibration, effects, linearization, shapes, sql
+from feedgauge.plans.experiments.shapes import START_RATES
 from feedgauge.plans.experiments.units import AB_TEST, Experiment
 from feedgauge.sources.reports import read_panel
 from tests.compare import assert_same, frame, records, run_sql, tuples
@@ -214,14 +215,14 @@ def test_mixture_matches_a_loop_over_users(spark, data_dir):
 def test_mixture_spread_over_tasks_gives_the_same_fit(spark):
     rows = [(arm, *unit) for arm, units in UNITS.items() for unit in units.tolist() if unit[1] > 0]
     units = frame(spark, "arm string, likes bigint, views bigint", rows)
-    modes = poisson_mixture(units, "arm", "likes", "views", (0.1, 0.3), 3, max_cells_per_task=70)
+    modes = poisson_mixture(units, "arm", "likes", "views", START_RATES, 3, max_cells_per_task=70)
     assert_mixture(modes, iterations=3)
 
 
 def test_mixture_survives_arms_without_likes_and_components_without_members(spark):
     rows = [("silent", 0, 5), ("silent", 0, 9), ("one_account", 400_000, 1_000_000)]
     units = frame(spark, "arm string, likes bigint, views bigint", rows)
-    modes = tuples(poisson_mixture(units, "arm", "likes", "views", (0.1, 0.3), 50))
+    modes = tuples(poisson_mixture(units, "arm", "likes", "views", START_RATES, 50))
     assert modes[:2] == [("one_account", "high", 1, 1.0, 0.4), ("one_account", "low", 1, 0.0, 0.1)]
     assert [rate for *_, rate in modes[2:]] == [0, 0]
     assert sum(weight for *_, weight, _ in modes[2:]) == pytest.approx(1)

@@ -46,6 +46,13 @@ def test_bounds_are_inclusive_and_a_zero_bound_gives_no_ratio(spark):
     assert tuples(reported.select("time", "hit")) == [(3, 1)]
 
 
+def test_a_bound_of_zero_stays_zero_despite_rounding(spark):
+    values = frame(spark, "hour int, value double", [(6, 0), (6, 200 / 13)])
+    bounded = outliers.with_bounds(outliers.with_quartiles(values, ["hour"]), 0.5)
+    assert bounded.first().lower_bound > 0
+    assert outliers.with_scores(bounded).where("is_outlier").isEmpty()
+
+
 def test_a_quiet_check_publishes_nothing_even_if_the_open_slot_is_wild(spark, steady, output_dir):
     steady.feed(*[view(2, "2023-08-01 18:01")] * 100)
     assert alerts.anomaly_alert_check(spark, steady.path, output_dir=output_dir).isEmpty()
