@@ -79,8 +79,10 @@ def user_attribute_conflicts(
         for name in DAILY_ATTRIBUTES
     )
     return (
-        profiles.groupBy("day", "user_id")
-        .agg(*seen)
+        profiles.groupBy("user_id", "day")
+        # Without the count, Spark would drop the distinct and sort the raw log to build the sets.
+        .agg(F.count("*").alias("profiles"), *seen)
+        .where(F.col("profiles") > 1)
         .select("day", "user_id", findings)
         .where(F.col("value_count") > 1)
     )

@@ -11,17 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr_pct, likes, sums, views
-from feedgauge.functions.segments import ROLLUP_AGES
+from feedgauge.functions.segments import MISSING_LABEL, ROLLUP_AGES
 from feedgauge.functions.times import bucket_from_number, bucket_number, bucket_start, utc_day
-from feedgauge.operators.reshape import by_each_value, by_metric, stack
+from feedgauge.operators.reshape import by_dimension, by_metric, stack
 from feedgauge.plans.profiling.posts import post_metrics
 from feedgauge.plans.retention.lifecycle import lifecycle
-from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed, read_products
 from feedgauge.sources.reports import publish
 from feedgauge.timeline import DAY, NOW, SLOT, Period, as_utc, floor_to, midnight
 
-AUDIENCE_DIMENSIONS = ("os", "gender", "source", "age_group")
+ATTRIBUTES = ("os", "gender", "source", "age")
 COUNTERS = ("actions", "likes", "views")
 DAYS_BACK = {"today": 0, "yesterday": 1, "week_before": 7}
 TOP_POSTS = 100
@@ -37,8 +36,8 @@ def dashboard_extracts(
 ) -> DataFrame:
     """Build the tables behind the strategic and the operational dashboard of both products.
 
-    The strategic one follows complete days over the whole history, in the charts `daily`,
-    `users_by_<attribute>` and `lifecycle`. The operational one follows today: `intraday` sets
+    The strategic one follows complete days over the whole history, in the charts `daily_total`,
+    `daily_<attribute>` and `lifecycle`. The operational one follows today: `intraday` sets
     its quarter hours against those of yesterday and of a week before, and `top_posts` lists its
     most viewed posts. Both are published as panels of the report `dashboards` and are returned
     together.
@@ -50,7 +49,7 @@ def dashboard_extracts(
     intraday = _intraday(read_products(spark, data_dir, *compared_days), now)
     leaders = _top_posts(read_feed(spark, data_dir, Period(today, today)), now, top_posts)
     dashboards = {
-        "strategic": stack([_daily(visits), _audience_segments(visits), _lifecycle(visits, today)]),
+        "strategic": stack([_daily(_daily_segments(visits)), _lifecycle(visits, today)]),
         "operational": stack([intraday, leaders]),
     }
     stored = publish(output_dir, "dashboards", today, dashboards)
@@ -58,41 +57,47 @@ def dashboard_extracts(
 
 
 def _visits(actions: DataFrame) -> DataFrame:
-    """One row per product, user and day (`time`), with the attribute values they showed."""
-    visit = ["user_id", "product", "time"]
-    first_visit = F.min("time").over(Window.partitionBy("user_id", "product"))
+    """The logs reduced to counters per user, product, day (as `time`) and set of attributes."""
+    day = bucket_start("time", DAY).alias("time")
+    return identified(actions).groupBy("user_id", "product", day, *ATTRIBUTES).agg(*_counters())
+
+
+def _daily_segments(visits: DataFrame) -> DataFrame:
+    """Users, new users and activity per product, day and set of attributes.
+
+    A user counts once a day, under the attributes of most of their actions, so segments add up.
+    """
+    day = F.col("period_start")
+    main_attributes_first = Window.partitionBy("user_id", "product").orderBy(
+        day, F.desc("actions"), *ATTRIBUTES
+    )
+    previous_day = F.col("previous_day")
     return (
-        identified(actions)
-        .withColumn("time", bucket_start("time", DAY))
-        .groupBy(*visit, "os", "gender", "source", "age")
-        .agg(*_counters())
-        .withColumn("age_group", ROLLUP_AGES.label("age"))
-        # One shuffle by user serves both the aggregate and the window below.
-        .repartition("user_id")
-        .groupBy(*visit)
-        .agg(*sums(*COUNTERS), *(F.collect_set(name).alias(name) for name in AUDIENCE_DIMENSIONS))
-        .withColumn("is_new", F.col("time") == first_visit)
+        visits.withColumnRenamed("time", "period_start")
+        .withColumn("previous_day", F.lag(day).over(main_attributes_first))
+        .withColumn("age", ROLLUP_AGES.label("age"))
+        .groupBy("product", day, *ATTRIBUTES)
+        .agg(
+            F.count_if(~previous_day.eqNullSafe(day)).alias("users"),
+            F.count_if(previous_day.isNull()).alias("new_users"),
+            *sums(*COUNTERS),
+        )
     )
 
 
-def _daily(visits: DataFrame) -> DataFrame:
+def _daily(segments: DataFrame) -> DataFrame:
+    totals = ["users", "new_users", *COUNTERS]
+    with_total = segments.withColumn("total", F.lit("all"))
     days = (
-        visits.groupBy("product", F.col("time").alias("period_start"))
-        .agg(F.count("*").alias("users"), F.count_if("is_new").alias("new_users"), *sums(*COUNTERS))
+        by_dimension(with_total, ["total", *ATTRIBUTES], keep=["product", "period_start", *totals])
+        .fillna(MISSING_LABEL, "dimension_value")
+        .groupBy("product", "period_start", "dimension", "dimension_value")
+        .agg(*sums(*totals))
         .withColumn("actions_per_user", F.try_divide("actions", "users"))
     )
-    metrics = ["users", "new_users", "actions_per_user", *COUNTERS, "ctr_pct"]
-    return _chart(_with_feed_metrics(days), "daily", metrics)
-
-
-def _audience_segments(visits: DataFrame) -> DataFrame:
-    segments = (
-        by_each_value(visits, AUDIENCE_DIMENSIONS, keep=["product", "time"])
-        .groupBy("product", F.col("time").alias("period_start"), "dimension", "dimension_value")
-        .agg(F.count("*").alias("users"))
-    )
-    name = F.concat(F.lit("users_by_"), "dimension")
-    return _chart(segments, name, ["users"], segment=F.col("dimension_value"))
+    name = F.concat(F.lit("daily_"), "dimension")
+    metrics = [*totals, "actions_per_user", "ctr_pct"]
+    return _chart(_with_feed_metrics(days), name, metrics, segment=F.col("dimension_value"))
 
 
 def _lifecycle(visits: DataFrame, today: date) -> DataFrame:

@@ -2,16 +2,7 @@
 
 from feedgauge.plans.retention.sql import lifecycle_of
 from feedgauge.plans.warehouse.sql import AGE_BAND
-from feedgauge.sources.sql import (
-    FEED,
-    IDENTIFIED,
-    LIKES,
-    MESSAGES,
-    SLOT_START,
-    VIEWS,
-    metrics,
-    segments,
-)
+from feedgauge.sources.sql import FEED, IDENTIFIED, LIKES, MESSAGES, SLOT_START, VIEWS, metrics
 
 _DAILY_KPIS = f"""(
     SELECT day, count(DISTINCT user_id) AS active_users, {LIKES} AS likes, {VIEWS} AS views,
@@ -73,40 +64,49 @@ SELECT product, gender, points.age, user_days, 100 * user_days / max(size) AS sh
 FROM points JOIN ages USING (product, gender) GROUP BY product, gender, points.age, user_days
 """
 
-_ACTIVITY = f"""count(DISTINCT user_id) AS users, count(*) AS actions,
-    if(product = 'feed', {LIKES}, NULL) AS likes, if(product = 'feed', {VIEWS}, NULL) AS views,
-    100 * likes / nullif(views, 0) AS ctr_pct"""
+_ACTIVITY = f"""count(*) AS actions, if(product = 'feed', {LIKES}, NULL) AS likes,
+    if(product = 'feed', {VIEWS}, NULL) AS views, 100 * likes / nullif(views, 0) AS ctr_pct"""
 
 DASHBOARD_EXTRACTS_SQL = f"""
 WITH logs AS (
-    SELECT 'feed' AS product, *, {AGE_BAND} AS age_group FROM {FEED}
-    UNION ALL BY NAME SELECT 'message' AS product, *, {AGE_BAND} AS age_group FROM {MESSAGES}
+    SELECT 'feed' AS product, * FROM {FEED}
+    UNION ALL BY NAME SELECT 'message' AS product, * FROM {MESSAGES}
 ), history AS (
-    SELECT *, min(day) OVER (PARTITION BY product, user_id) AS start_day
+    SELECT *, min(day) OVER (PARTITION BY product, user_id) AS start_day,
+        count(*) OVER (PARTITION BY product, {_USER_DAY}) AS alike
     FROM logs WHERE {IDENTIFIED} AND day < '2023-08-01'
+), ranked AS (
+    SELECT *, 1 = rank() OVER (
+        PARTITION BY product, user_id, day
+        ORDER BY alike DESC, os NULLS FIRST, gender NULLS FIRST, source NULLS FIRST, age NULLS FIRST
+    ) AS is_main
+    FROM history
 ), daily AS (
-    SELECT product, day, {_ACTIVITY}, actions / users AS actions_per_user,
-        count(DISTINCT user_id) FILTER (day = start_day) AS new_users
-    FROM history GROUP BY product, day
+    SELECT product, day, 'daily_' || dimension AS chart,
+        coalesce(label, 'missing_value') AS segment, {_ACTIVITY},
+        count(DISTINCT user_id) FILTER (is_main) AS users,
+        count(DISTINCT user_id) FILTER (is_main AND day = start_day) AS new_users,
+        actions / nullif(users, 0) AS actions_per_user
+    FROM (SELECT *, unnest(['total', 'os', 'gender', 'source', 'age']) AS dimension,
+              unnest(['all', os, gender::VARCHAR, source, {AGE_BAND}]) AS label FROM ranked)
+    GROUP BY 1, 2, 3, 4
 ), weekly AS (
     SELECT 'feed' AS product, * FROM ({lifecycle_of(FEED)})
     UNION ALL SELECT 'message', * FROM ({lifecycle_of(MESSAGES)})
 ), slots AS (
     SELECT product, {SLOT_START} + to_days((DATE '2023-08-01' - day)::INT) AS slot,
         CASE day WHEN '2023-08-01' THEN 'today' WHEN '2023-07-31' THEN 'yesterday'
-            WHEN '2023-07-25' THEN 'week_before' END AS compared, {_ACTIVITY}
+            WHEN '2023-07-25' THEN 'week_before' END AS compared,
+        count(DISTINCT user_id) AS users, {_ACTIVITY}
     FROM logs WHERE compared IS NOT NULL AND time < '2023-08-01 18:00' GROUP BY 1, 2, 3
 ), posts AS (
     SELECT product, post_id, {_ACTIVITY}
     FROM logs WHERE post_id IS NOT NULL AND time >= '2023-08-01' AND time < '2023-08-01 18:07'
     GROUP BY product, post_id ORDER BY views DESC, likes DESC, post_id LIMIT 100
 )
-SELECT 'strategic' AS dashboard, 'daily' AS chart, product, day::TIMESTAMP AS period_start,
-    'all' AS segment, metric, value
+SELECT 'strategic' AS dashboard, chart, product, day::TIMESTAMP AS period_start, segment, metric,
+    value
 FROM {metrics("daily", "users new_users actions_per_user actions likes views ctr_pct")}
-UNION ALL SELECT 'strategic', 'users_by_' || dimension, product, day, dimension_value, 'users',
-    count(DISTINCT user_id)
-FROM {segments("history", "os gender source age_group")} GROUP BY ALL
 UNION ALL SELECT 'strategic', 'lifecycle', product, week, 'all', metric, value
 FROM {metrics("weekly", "new_users retained_users lost_users")}
 UNION ALL SELECT 'operational', 'intraday', product, slot, compared, metric, value

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import sums
+from feedgauge.functions.segments import MISSING_LABEL
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.reshape import by_dimension, stack
 from feedgauge.plans.warehouse.user_days import ATTRIBUTES, COUNTERS, activity_cube
@@ -27,7 +28,6 @@ from feedgauge.sources.logs import (
 from feedgauge.sources.tables import Table
 from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period, as_utc
 
-MISSING_LABEL = "missing_value"
 ROLLUP_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{counter} bigint" for counter in COUNTERS
 )

@@ -1,3 +1,5 @@
+"""The Spark session and the folders that all tests use."""
+
 import os
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""The command line: its help, its options, and a whole run."""
+
 from datetime import UTC, date, datetime
 
 import pytest

@@ -108,6 +108,7 @@ def test_log_rows_are_aggregated_before_anything_shuffles_or_sorts_them(run, nam
     for _, *operators in routes_from_logs(run(name, "sample").plans):
         first, second, *_ = dropwhile(row_by_row, operators)
         assert "Aggregate" in first or second.startswith("SortAggregate")
+        assert "collect_" not in first
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)

@@ -1,3 +1,5 @@
+"""Periods of days and the flooring of times."""
+
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
