@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_day
@@ -79,10 +79,11 @@ def user_attribute_conflicts(
         for name in DAILY_ATTRIBUTES
     )
     return (
-        profiles.groupBy("user_id", "day")
-        # Without the count, Spark would drop the distinct and sort the raw log to build the sets.
-        .agg(F.count("*").alias("profiles"), *seen)
+        profiles.withColumn("profiles", F.count("*").over(Window.partitionBy("user_id", "day")))
+        # Building sets is costly, so it is left for the few days that can have a conflict.
         .where(F.col("profiles") > 1)
+        .groupBy("user_id", "day")
+        .agg(*seen)
         .select("day", "user_id", findings)
         .where(F.col("value_count") > 1)
     )
