@@ -44,7 +44,7 @@ def user_days_by_product(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
     return (
         stack([feed_days, message_days])
-        .withColumn("sent_that_day", F.sum("sent").over(Window.partitionBy("day", "user_id")))
+        .withColumn("sent_that_day", F.sum("sent").over(Window.partitionBy("user_id", "day")))
         .select("*", products)
         .dropna(subset="product")
         .select("product", "day", "user_id", *ATTRIBUTES, "likes", "views", "messages_sent")

@@ -112,6 +112,17 @@ def test_draws_depend_on_the_seed_and_not_on_row_order(spark, data_dir, logs, jo
     assert records(first) != records(reseeded)
 
 
+@pytest.mark.parametrize(
+    "job", [bootstrap.poisson_bootstrap_ctr, calibration.aa_test_pvalues, effects.ab_test_scorecard]
+)
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, data_dir, job):
+    result = job(spark, data_dir, experiment=AB_TEST)
+    before = result.toArrow()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same(result.toArrow(), before)
+
+
 def test_scorecard_repeats_the_exact_tests_and_adds_the_bootstrap(spark, data_dir):
     scorecard = records(effects.ab_test_scorecard(spark, data_dir))
     found = {(row["sample"], row["test"]): row for row in scorecard}
