@@ -17,11 +17,11 @@ def salted_group(user_id: str, salt: str, groups: int) -> Column:
     """
     _check_group_count(groups)
     digest = F.md5(F.concat(F.col(user_id).cast("string"), F.lit(f"-{salt}")))
-    remainder = F.lit(0)
-    for start in range(1, 33, 8):
-        word = F.conv(F.substring(digest, start, 8), 16, 10).cast("bigint")
-        remainder = (remainder * 2**32 + word) % groups
-    return remainder.cast("int")
+    return F.aggregate(
+        F.regexp_extract_all(digest, F.lit("(.{8})")),
+        F.lit(0).cast("bigint"),
+        lambda remainder, word: (remainder * 2**32 + F.conv(word, 16, 10).cast("bigint")) % groups,
+    ).cast("int")
 
 
 def hash_bucket(user_id: str, buckets: int) -> Column:

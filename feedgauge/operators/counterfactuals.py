@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.reshape import spread_by
+from feedgauge.operators.partitioning import spread_by
 
 # Candidate sizes of the level's daily drift, as a variance relative to the observation noise.
 DRIFT_RATIOS = np.logspace(-4, 0, 17)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from feedgauge.operators.reshape import spread_by
+from feedgauge.operators.partitioning import spread_by
 
 INNER_PASSES = 2
 ROBUST_PASSES = 15

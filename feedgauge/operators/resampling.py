@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_small, spread_by
 from feedgauge.operators.ranking import with_positions
-from feedgauge.operators.reshape import MAX_BROADCAST_ROWS, broadcast_if_small, spread_by
 
 
 def poisson_bootstrap(

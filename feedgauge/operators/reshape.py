@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import percent
 from feedgauge.session import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one lacks is null there."""
@@ -88,19 +86,6 @@ def as_lookup(figures: DataFrame, key: str) -> Column:
     return figures.agg(F.map_from_entries(entries)).scalar()
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` over all cores, for small groups that are each costly to process.
-
-    Going by their bytes alone, Spark would merge them into one task.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def broadcast_if_small(side: DataFrame, rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a join side that was counted and is small; leave a larger one to be shuffled."""
-    return F.broadcast(side) if rows <= limit else side
-
-
 def with_share(counts: DataFrame, count: str) -> DataFrame:
     """Add `share_pct`, each row's percent of the total of `count`."""
     stored = materialize(counts)

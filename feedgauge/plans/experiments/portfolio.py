@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import likes, percent, views
 from feedgauge.functions.probability import normal_two_sided
 from feedgauge.functions.times import utc_day
-from feedgauge.operators.reshape import broadcast_if_small, fan_out, stack
+from feedgauge.operators.partitioning import broadcast_if_small
+from feedgauge.operators.reshape import fan_out, stack
 from feedgauge.operators.significance import ARMS, in_arm, welch_test
 from feedgauge.plans.experiments.linearization import linearized
 from feedgauge.session import materialize

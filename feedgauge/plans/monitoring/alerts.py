@@ -14,6 +14,7 @@ from feedgauge.plans.monitoring.buckets import (
     BASELINE_DAYS,
     Lookback,
     monitored_metrics,
+    stored_metrics,
     with_silent_slots,
 )
 from feedgauge.plans.monitoring.rule import (
@@ -43,6 +44,7 @@ def anomaly_alert_check(
     buckets_to_check: int = 1,
     hits: int = HITS,
     count_silence: bool = False,
+    history: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test each metric's newest bucket against the past week and alert on outliers.
@@ -53,10 +55,16 @@ def anomaly_alert_check(
 
     Empty quarter hours are skipped, so a total outage goes unnoticed unless `count_silence` makes
     them count as 0. That suits a log which is never quiet in normal times.
+
+    Rereading a week of large logs every 15 minutes is wasteful. Where `stream_anomaly_alerts`
+    runs, give the path of its table `metric_history` as `history`, and no log is read at all.
     """
     now = floor_to(now, SLOT)
     week = Lookback(now, days)
-    metrics = monitored_metrics(spark, data_dir, week)
+    if history:
+        metrics = stored_metrics(spark, history, week)
+    else:
+        metrics = monitored_metrics(spark, data_dir, week)
     if count_silence:
         metrics = with_silent_slots(materialize(metrics), week)
     scored = materialize(score_against_all(metrics, coefficients))

@@ -120,6 +120,13 @@ def monitored_metrics(spark: SparkSession, data_dir: str, week: Lookback) -> Dat
     return stack(rows.select(F.lit(name).alias("monitor"), "*") for name, rows in monitors.items())
 
 
+def stored_metrics(spark: SparkSession, history: str, week: Lookback) -> DataFrame:
+    """The same rows as `monitored_metrics`, from the table of buckets that the streams closed."""
+    is_hourly = F.col("metric") == HOURLY_METRIC
+    inside = week.holds("bucket_start", SLOT) & (~is_hourly | week.holds("bucket_start", HOUR))
+    return spark.read.parquet(history).where(inside).drop("week")
+
+
 def with_silent_slots(metrics: DataFrame, week: Lookback) -> DataFrame:
     """`monitored_metrics` with a count of 0 for every quarter hour in which a log had no row."""
     slots = range(step_of(midnight(week.period.first), SLOT) + 1, step_of(week.now, SLOT))
@@ -152,8 +159,7 @@ def feed_metric_frame(
     """
     first_day = today - days * DAY
     feed = read_feed(spark, data_dir, Period(first_day))
-    slots = feed_slot_metrics(feed.where(F.col("time") >= midnight(first_day) + SLOT))
-    slots = materialize(slots)
+    slots = materialize(feed_slot_metrics(feed.where(F.col("time") >= midnight(first_day) + SLOT)))
     slot, newest = F.col("slot_start"), F.col("newest")
     has_ctr = (
         (slot == F.col("hour_start"))

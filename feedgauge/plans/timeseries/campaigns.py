@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.counterfactuals import regression_impact, structural_impact
-from feedgauge.operators.reshape import broadcast_if_small
+from feedgauge.operators.partitioning import broadcast_if_small
 from feedgauge.session import materialize
 from feedgauge.sources.logs import read_feed, read_table
 from feedgauge.timeline import DAY, TODAY, Period

@@ -4,6 +4,7 @@ Each job first writes its table from the feed log, unless an earlier run has. It
 table with every row's `outcome` in this run: `inserted`, `updated` or `unchanged`.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from feedgauge.functions.hashing import hash_bucket
 from feedgauge.functions.times import utc_day, utc_week
 from feedgauge.operators.reshape import stack
-from feedgauge.plans.monitoring.buckets import BASELINE_DAYS, Lookback, feed_slot_metrics
+from feedgauge.plans.monitoring.buckets import FEED_COUNTS, Lookback, feed_slot_metrics
 from feedgauge.session import materialize, output_folder
 from feedgauge.sources.logs import identified, read_feed, read_late_feed
 from feedgauge.sources.tables import Table
 from feedgauge.timeline import DAY, NOW, SLOT, TODAY, Period, floor_to
 
+REFRESH_DAYS = 7
+
 # The partitions of the first-seen table. Changing their number means rebuilding that table.
 USER_BUCKETS = 16
 
@@ -27,7 +30,7 @@ def slot_metrics_refresh(
     data_dir: str,
     *,
     now: datetime = NOW,
-    days: int = BASELINE_DAYS,
+    days: int = REFRESH_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recompute the trailing week of stored 15-minute feed metrics to pick up late actions.
@@ -49,10 +52,9 @@ def slot_metrics_refresh(
     table = Table(spark, path, history.schema, partition_by="week", small_partitions=True)
     table.load_once(history)
 
-    metrics = ["users_feed", "likes", "views"]
-    stored = table.read().select("slot_start", F.struct(*metrics).alias("stored"))
+    stored = table.read().select("slot_start", F.struct(*FEED_COUNTS).alias("stored"))
     proposed = fresh.join(stored, "slot_start", "left")
-    return _merge(table, proposed, "slot_start", metrics).drop("stored")
+    return _merge(table, proposed, "slot_start", FEED_COUNTS).drop("stored")
 
 
 def user_first_seen_merge(
@@ -60,7 +62,7 @@ def user_first_seen_merge(
     data_dir: str,
     *,
     today: date = TODAY,
-    days: int = BASELINE_DAYS,
+    days: int = REFRESH_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each user's first and last feed day in a table, and upsert late actions into it.
@@ -99,7 +101,7 @@ def _first_and_last_day(feed: DataFrame) -> DataFrame:
     )
 
 
-def _merge(table: Table, proposed: DataFrame, key: str, values: list[str]) -> DataFrame:
+def _merge(table: Table, proposed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Upsert the proposed rows whose `values` differ from their `stored` struct."""
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     differs = ~F.struct(*values).eqNullSafe(F.col("stored"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.operators.reshape import spread_by
+from feedgauge.operators.partitioning import spread_by
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import typed_columns
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import distinct_sketch, likes, sums, views
 from feedgauge.functions.times import bucket_start, interval_text, utc_day, utc_week
 from feedgauge.operators.reshape import stack
+from feedgauge.plans.monitoring.buckets import FEED_COUNTS
 from feedgauge.session import output_folder
 from feedgauge.sources.logs import PRODUCTS, identified, stream_log
 from feedgauge.sources.tables import Table
@@ -38,7 +39,6 @@ def stream_feed_slots(
     shards it touched in `feed_slot_shards`, from which their weeks' slots are summed again.
     """
     folder = output_folder(spark, output_dir)
-    metrics = ["users_feed", "likes", "views"]
     columns = "slot_start timestamp, users_feed bigint, likes bigint, views bigint, week date"
     shards = Table(spark, f"{folder}/feed_slot_shards", f"shard bigint, {columns}", "week")
     slots = Table(spark, f"{folder}/feed_slots", columns, "week", small_partitions=True)
@@ -46,7 +46,7 @@ def stream_feed_slots(
     def store(changed: DataFrame) -> None:
         shards.upsert(changed, ["slot_start", "shard"])
         touched = shards.read_partitions_of(changed)
-        slots.replace_partitions(touched.groupBy("week", "slot_start").agg(*sums(*metrics)))
+        slots.replace_partitions(touched.groupBy("week", "slot_start").agg(*sums(*FEED_COUNTS)))
 
     feed = stream_log(spark, data_dir, "feed_actions", files_per_batch)
     place_in_shard = F.pmod("user_id", 2**SHARD_BITS).cast("int")
