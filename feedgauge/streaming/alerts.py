@@ -70,7 +70,7 @@ def stream_anomaly_alerts(
         store = partial(_score, history, alerts, coefficient_of_metric(coefficients), threshold)
         writers[f"{monitor}_alerts"] = for_each_batch(stream, "append", store)
         alert_tables.append(alerts)
-    run(folder, writers, every)
+    run(spark, folder, writers, every)
     return stack(table.read() for table in alert_tables)
 
 

@@ -82,7 +82,9 @@ def _closed_slots(log: DataFrame, delay: str, users: str, *counters: Column) ->
 
 def _append(stream: DataFrame, name: str, every: str | None, output_dir: str | None) -> DataFrame:
     """Spark's file sink logs the files of each batch, which makes the append exactly-once."""
-    folder = output_folder(stream.sparkSession, output_dir)
-    table = Table(stream.sparkSession, f"{folder}/{name}", stream.schema)
-    run(folder, {name: stream.writeStream.format("parquet").option("path", table.path)}, every)
+    spark = stream.sparkSession
+    folder = output_folder(spark, output_dir)
+    table = Table(spark, f"{folder}/{name}", stream.schema)
+    writer = stream.writeStream.format("parquet").option("path", table.path)
+    run(spark, folder, {name: writer}, every)
     return table.read()

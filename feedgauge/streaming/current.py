@@ -56,7 +56,7 @@ def stream_feed_slots(
         .agg(F.size(F.collect_set(place_in_shard)).alias("users_feed"), likes(), views())
         .withColumn("week", utc_week("slot_start"))
     )
-    run(folder, {"feed_slots": for_each_batch(running, "update", store)}, every)
+    run(spark, folder, {"feed_slots": for_each_batch(running, "update", store)}, every)
     return slots.read().drop("week")
 
 
@@ -87,7 +87,7 @@ def stream_active_users_approx(
     writer = for_each_batch(
         running, "update", lambda changed: table.upsert(changed, ["hour_start", "country"])
     )
-    run(folder, {"hourly_country_users": writer}, every)
+    run(spark, folder, {"hourly_country_users": writer}, every)
     return table.read().drop("week")
 
 
@@ -121,7 +121,7 @@ def stream_shared_users(
     writer = for_each_batch(
         matched, "update", lambda seen: table.append_new(seen, ["day", "user_id"])
     )
-    run(folder, {"shared_users": writer}, every)
+    run(spark, folder, {"shared_users": writer}, every)
     return table.read().drop("week")
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedgauge.session import shared_folder
+from feedgauge.session import STATE_ON_DISK, defaults, on_one_machine, shared_folder
 from feedgauge.sources.folders import Folder
 
 
@@ -30,7 +30,9 @@ def for_each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
 
 
-def run(folder: str, writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
+def run(
+    spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter], every: str | None
+) -> None:
     """Run named queries side by side, until their input is used up or else `every` interval.
 
     If one fails, the others are stopped and the error is raised.
@@ -38,12 +40,21 @@ def run(folder: str, writers: Mapping[str, DataStreamWriter], every: str | None)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        for name, writer in writers.items():
-            checkpoint = f"{folder}/_checkpoints/{name}"
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        # A query keeps the settings it was started with.
+        with defaults(spark, _state_settings(spark)):
+            for name, writer in writers.items():
+                checkpoint = f"{folder}/_checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> Mapping[str, str]:
+    """One machine needs only a state store per core. A cluster's state must not fill the heap."""
+    if on_one_machine(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_ON_DISK
