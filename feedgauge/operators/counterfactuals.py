@@ -1,4 +1,4 @@
-"""What a series would have done without an intervention, judged from a control series.
+"""What a series would have done without an intervention, estimated from a control series.
 
 The input has, per series and `step`, the `observed` and the `control` value. Steps below 0 come
 before the intervention and train the model. The other steps are returned.

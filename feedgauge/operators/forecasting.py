@@ -1,7 +1,7 @@
 """Forecasts of gap-free series (`step`, `value`) from a trend and a seasonal pattern.
 
 A series must already have rows for the steps to predict, from `origin` on. Their values are
-never learned from, so they may hold the real outcome for judging the forecast.
+never learned from, so they may hold the real outcome for scoring the forecast.
 """
 
 from collections.abc import Sequence

@@ -80,15 +80,18 @@ def repeated_samples(
     first_tickets = dict(zip(sizes, starts))
     ticket = F.map_from_arrays(F.lit(list(sizes)), F.lit(starts))[F.col(by)] + F.col("position")
     holders = with_positions(units, [by], key).withColumn("ticket", ticket)
-    return (
+    drawn = (
         units.sparkSession.range(iterations)
         .select(F.col("id").cast("int").alias("iteration"), F.explode(F.lit(list(sizes))).alias(by))
         .withColumn("stream", F.xxhash64(F.lit(seed), by, "iteration"))
         .mapInArrow(draw, "iteration int, tickets array<bigint>")
-        .select("iteration", F.explode("tickets").alias("ticket"))
+        .select("iteration", F.posexplode("tickets").alias("turn", "ticket"))
         .join(broadcast_if_small(holders, unit_count, max_broadcast_rows), "ticket")
-        .select("iteration", *units.columns)
     )
+    if unit_count > max_broadcast_rows:
+        # A shuffled join scatters each sample. Back in order, its sums repeat to the last bit.
+        drawn = drawn.repartition("iteration").sortWithinPartitions("iteration", "turn")
+    return drawn.select("iteration", *units.columns)
 
 
 def _random_stream(stream: int) -> np.random.Generator:

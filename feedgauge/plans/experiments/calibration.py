@@ -23,8 +23,7 @@ def subsample_tests(units: DataFrame, iterations: int, sample_size: int, seed: i
     Only units with views take part, and their numbers are added as `control_users` and
     `target_users`. An arm of at most `sample_size` units gives half of them, so samples differ.
     """
-    with_ctr = units.select("arm", "user_id", F.col("ctr").alias("value")).dropna()
-    with_ctr = materialize(with_ctr)
+    with_ctr = materialize(units.select("arm", "user_id", F.col("ctr").alias("value")).dropna())
     populations = with_ctr.agg(*(F.count_if(F.col("arm") == arm) for arm in ARMS)).first()
     sizes = {
         arm: (users, sample_size if users > sample_size else users // 2)

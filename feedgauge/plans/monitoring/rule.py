@@ -116,7 +116,7 @@ def alert_sensitivity_backtest(
 ) -> DataFrame:
     """How many alerts each candidate coefficient would have raised over the whole history.
 
-    Every quarter hour is judged only by what was known at its end, as the live check would.
+    Every quarter hour is scored only on what was known at its end, as the live check would.
     """
     ended = F.col("time") < floor_to(now, SLOT)
     feed = feed_slot_metrics(read_feed(spark, data_dir).where(ended))

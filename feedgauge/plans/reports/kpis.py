@@ -59,9 +59,14 @@ def snapshot_text(figures: DataFrame) -> DataFrame:
 
 
 def kpi_snapshot(
-    spark: SparkSession, data_dir: str, *, report_days: Sequence[date] = (TODAY - DAY, TODAY + DAY)
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, report_days: Sequence[date] = ()
 ) -> DataFrame:
-    """The key figures of single days as metric and value rows, with missing days marked."""
+    """The key figures of single days as metric and value rows, with missing days marked.
+
+    The default days are yesterday, which should be `ok`, and tomorrow, which should be `missing`
+    unless the log holds times from the future.
+    """
+    report_days = report_days or (today - DAY, today + DAY)
     feed = read_feed(spark, data_dir, *Period.covering(report_days))
     return snapshot(daily_kpis(feed), report_days)
 

@@ -40,13 +40,16 @@ def hourly_load_forecast(
     data_dir: str,
     *,
     first_day: date = LAUNCH_DAY,
-    week_start: date = TODAY - WEEK,
+    today: date = TODAY,
+    week_start: date | None = None,
 ) -> DataFrame:
     """A week of hourly feed and messenger load, with a level it should stay under 95% of the time.
 
     Only hours before `week_start` are learned from. By default that holds out the past week, so
-    that `forecast` can be judged against `actual` and against repeating the `week_before`.
+    that `forecast` can be compared with `actual` and with repeating the `week_before`. Set it to
+    today to plan the coming week.
     """
+    week_start = week_start or today - WEEK
     learned, whole = Period(first_day, week_start - DAY), Period(first_day, week_start + WEEK - DAY)
     load = (
         read_products(spark, data_dir, whole)

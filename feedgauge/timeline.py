@@ -96,7 +96,7 @@ def sunday_of(day: date) -> date:
     return day - day.isoweekday() % 7 * DAY
 
 
-# No job reads the wall clock, so a rerun gives the same answer. A scheduler passes its own dates.
+# No job reads the clock, so a rerun gives the same answer. Callers pass their own dates.
 LAUNCH_DAY = date(2023, 5, 24)
 NOW = datetime(2023, 8, 1, 18, 7, tzinfo=UTC)
 TODAY = NOW.date()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.mixture import poisson_mixture
 from feedgauge.operators.resampling import repeated_samples
+from feedgauge.operators.significance import welch_test
 from feedgauge.plans.experiments import bootstrap, calibration, effects, linearization, shapes, sql
 from feedgauge.plans.experiments.shapes import START_RATES
 from feedgauge.plans.experiments.units import AB_TEST, Experiment
@@ -172,15 +173,21 @@ def test_subsample_means_scatter_as_draws_without_replacement_do(spark, data_dir
 
 
 def test_samples_hold_no_unit_twice_and_do_not_depend_on_the_join(spark):
-    units = spark.range(300).withColumn("arm", F.when(F.col("id") < 200, "a").otherwise("b"))
-    sizes = {"a": (200, 150), "b": (100, 100)}
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    arm = F.when(F.col("id") < 200, "control").otherwise("target")
+    units = spark.range(300).withColumns({"arm": arm, "value": F.sqrt("id")})
+    sizes = {"control": (200, 150), "target": (100, 100)}
     broadcast, shuffled = (
         repeated_samples(units, "arm", "id", sizes, 20, seed=3, max_broadcast_rows=limit)
         for limit in (300, 299)
     )
     assert_same(broadcast, shuffled)
     drawn = broadcast.groupBy("iteration", "arm").agg(F.count("*"), F.count_distinct("id"))
-    assert set(tuples(drawn.drop("iteration"))) == {("a", 150, 150), ("b", 100, 100)}
+    assert set(tuples(drawn.drop("iteration"))) == {("control", 150, 150), ("target", 100, 100)}
+    assert records(welch_test(broadcast, ["iteration"])) == records(
+        welch_test(shuffled, ["iteration"])
+    )
 
 
 def test_identical_arms_are_told_apart_about_one_time_in_twenty(spark, logs, output_dir):
