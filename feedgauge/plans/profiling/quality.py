@@ -13,7 +13,7 @@ from feedgauge.sources.logs import identified, read_feed, read_products
 from feedgauge.sources.reports import publish
 from feedgauge.timeline import ALL_DAYS, TODAY, Period
 
-ACTION_KEY = ("user_id", "post_id", "action", "time")
+ACTION = ("user_id", "post_id", "action")
 DAILY_ATTRIBUTES = ("os", "gender", "age", "source")
 
 
@@ -40,7 +40,9 @@ def audit(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def duplicate_action_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed actions recorded more than once for the same user, post and moment."""
-    return duplicate_keys(read_feed(spark, data_dir), ACTION_KEY)
+    # Nearly every key is unique, so the count spills and sorts: fastest with time leading.
+    repeated = duplicate_keys(read_feed(spark, data_dir), ["time", *ACTION])
+    return repeated.select(*ACTION, "time", "num_duplicates")
 
 
 def feed_quality_audit(
@@ -51,9 +53,8 @@ def feed_quality_audit(
     Publishes the report `feed_quality` with the panels `checks`, which is returned, and
     `duplicates`, the repeated keys themselves.
     """
-    feed = read_feed(spark, data_dir)
-    duplicates = materialize(duplicate_keys(feed, ACTION_KEY))
-    panels = {"checks": audit(feed, duplicates), "duplicates": duplicates}
+    duplicates = materialize(duplicate_action_keys(spark, data_dir))
+    panels = {"checks": audit(read_feed(spark, data_dir), duplicates), "duplicates": duplicates}
     return publish(output_dir, "feed_quality", today, panels)["checks"]
 
 
