@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from feedgauge.llm.skew import join_summary
 from feedgauge.llm.workspace import Store
 
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """`id` and `root`, the least id of its component, for every linked id that is not a root.
@@ -15,9 +17,12 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     ordered = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b"), F.least("a", "b"))
     edges = store(ordered.toDF("id", "root"))
-    while not _are_stars(edges):
-        edges = store(_small_stars(_large_stars(edges)))
-    return edges
+    while True:
+        count, tangled = _count(edges)
+        if not tangled:
+            return edges
+        # Neither step adds edges, so this count also bounds the next table.
+        edges = store(_small_stars(_large_stars(edges)).coalesce(count // EDGES_PER_TASK + 1))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -38,8 +43,8 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("id"), F.col("lowest").alias("root")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
+def _count(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that point to a smaller one and have another edge too."""
     ends = edges.select(F.posexplode(F.array("root", "id")).alias("points", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where("points = 1 AND edges > 1").count() == 0
+    degrees = ends.groupBy("node").agg(F.sum("points").alias("points"), F.count("*").alias("edges"))
+    return degrees.agg(F.sum("points"), F.count_if(F.expr("points > 0 AND edges > 1"))).first()

@@ -48,3 +48,12 @@ def numbered(documents: DataFrame) -> DataFrame:
     content = F.xxhash64(F.col("row").cast("string"))
     in_order = arrived.orderBy(F.asc_nulls_last("row.doc_id"), content, "arrival")
     return materialize(in_order.select("row", F.monotonically_increasing_id().alias("row_id")))
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join numbered documents with at most one row of findings each, always by a shuffle.
+
+    Findings grow with the corpus and compress very well, so the size of their files, by which Spark
+    would choose to broadcast them, is no bound on the memory that they take.
+    """
+    return rows.join(findings.hint("merge"), "row_id", how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.alignment import Stretches, edit_similarities
 from feedgauge.llm.batches import chunks, limit_batch_size
-from feedgauge.llm.corpus import numbered, unpacked, whole_text
+from feedgauge.llm.corpus import join_findings, numbered, unpacked, whole_text
 from feedgauge.llm.fingerprints import KMER_WORDS, SKETCHES, order_sketches
 from feedgauge.llm.linking import Likeness, link_members, shared_buckets
 from feedgauge.llm.words import split_words, unpack_words, word_table
@@ -45,7 +45,7 @@ def near_duplicate_classes(
     names = ids.toDF("root", "class_id")
     duplicates = _duplicates(rows, similarity, kmer_words).join(names, "root")
     is_duplicate = F.col("root").isNotNull()
-    return ids.join(duplicates, "row_id", "left").select(
+    return join_findings(ids, duplicates, "left").select(
         "doc_id",
         F.when(is_duplicate, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
         is_duplicate.alias("is_duplicate"),
@@ -57,7 +57,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, the first, of each class that `near_duplicate_classes` finds."""
     rows = numbered(documents)
-    return unpacked(rows.join(_duplicates(rows, similarity, kmer_words), "row_id", "left_anti"))
+    return unpacked(join_findings(rows, _duplicates(rows, similarity, kmer_words), "left_anti"))
 
 
 def _duplicates(rows: DataFrame, similarity: float, kmer_words: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import limit_batch_size
-from feedgauge.llm.corpus import numbered, unpacked
+from feedgauge.llm.corpus import join_findings, numbered, unpacked
 from feedgauge.llm.pieces import CUTS, REPEATS, SHARD, Windows
 from feedgauge.llm.spans import covered_length, merged_spans, outside
 from feedgauge.llm.workspace import Store, keep, workspace
@@ -47,7 +47,7 @@ def remove_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     with workspace(documents.sparkSession) as store:
         texts = rows.select("row_id", data.alias("bytes"))
         removals = keep(merged_spans(_repeated_spans(texts, Windows(length), store)))
-    marked = rows.join(removals, "row_id", "left").withColumns(
+    marked = join_findings(rows, removals, "left").withColumns(
         {"bytes": data, "spans": F.coalesce("spans", F.array())}
     )
     return unpacked(
@@ -97,7 +97,7 @@ def _shared_pieces(texts: DataFrame, windows: Windows, store: Store) -> DataFram
         .agg(F.sort_array(F.collect_list(F.struct("offset", "size", "anchor"))).alias("cuts"))
     )
     whole = {"start": F.lit(0).cast("long"), "weight": F.lit(1).cast("long")}
-    return _sliced(texts.join(wanted, "row_id").withColumns(whole), F.col("cuts"))
+    return _sliced(join_findings(texts, wanted).withColumns(whole), F.col("cuts"))
 
 
 def _levels(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import binary_array, byte_view, chunks, offsets_of
-from feedgauge.llm.corpus import whole_text
+from feedgauge.llm.corpus import join_findings, whole_text
 from feedgauge.llm.rolling import mixed, span_hashes
 
 WORD_BYTES = 4
@@ -54,7 +54,7 @@ def per_character(text: str, value_of: Callable[[str], int], dtype: type = np.ui
 def word_table(documents: DataFrame, row_ids: DataFrame) -> DataFrame:
     """`row_id`, `doc_id` and the packed word hashes `words` of some of the numbered documents."""
     pack = F.arrow_udf(_packed_words, "binary")
-    wanted = documents.join(row_ids.toDF("row_id").distinct(), "row_id", "left_semi")
+    wanted = join_findings(documents, row_ids.toDF("row_id").distinct(), "left_semi")
     return wanted.select(
         "row_id",
         F.col("row.doc_id").cast("long").alias("doc_id"),
