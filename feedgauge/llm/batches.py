@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_SIZE = "8m"
+BATCH_SIZE = "3m"
 
 # Arrays with eight bytes for each byte of this much text still fit a core's cache.
 CHUNK_BYTES = 1 << 17
