@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.functions.times import utc_day
+from feedgauge.operators.partitioning import broadcast_if_small
 from feedgauge.operators.reshape import stack
-from feedgauge.session import cached, output_folder
+from feedgauge.session import materialize, output_folder
 from feedgauge.sources.export import parse_export_lines, read_export_files
-from feedgauge.sources.logs import read_table
+from feedgauge.sources.logs import LOG_PARTITION, read_table
 from feedgauge.sources.schemas import FEED, FEED_FIELDS, SCHEMAS
 from feedgauge.sources.tables import Table
 
@@ -16,20 +18,23 @@ LINE_KEY = ("file_name", "line_id")
 def load_export_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Add good lines to `exported_feed` and the others, with a reason, to `export_quarantine`.
 
-    Lines that either table already holds are skipped, so a file can be loaded again. Returns
-    every line loaded so far with its status and, if it is `ok`, its typed values.
+    Lines that either table already holds are skipped before they are parsed, so a file can be
+    loaded again. Returns every line loaded so far with its status and, if it is `ok`, its values.
     """
     spark = lines.sparkSession
     folder = output_folder(spark, output_dir)
-    typed = Table(spark, f"{folder}/exported_feed", f"line_id bigint, file_name string, {FEED}")
+    columns = f"line_id bigint, file_name string, {FEED}, {LOG_PARTITION} date"
+    typed = Table(spark, f"{folder}/exported_feed", columns, partition_by=LOG_PARTITION)
     quarantine = Table(
         spark, f"{folder}/export_quarantine", f"{SCHEMAS['feed_export_lines']}, reason string"
     )
+    if not (typed.is_blank() and quarantine.is_blank()):
+        lines = _not_among(lines, stack([typed.read(), quarantine.read()]).select(*LINE_KEY))
     is_ok = F.col("status") == "ok"
     parsed = parse_export_lines(lines).withColumn("raw_line", F.when(~is_ok, F.col("raw_line")))
-    with cached(parsed):
-        typed.append_new(parsed.where(is_ok), LINE_KEY)
-        quarantine.append_new(parsed.where(~is_ok).withColumnRenamed("status", "reason"), LINE_KEY)
+    parsed = materialize(parsed)
+    typed.append(parsed.where(is_ok).withColumn(LOG_PARTITION, utc_day()))
+    quarantine.append(parsed.where(~is_ok).withColumnRenamed("status", "reason"))
 
     status = F.coalesce("reason", F.lit("ok")).alias("status")
     return stack([typed.read(), quarantine.read()]).select("line_id", status, *FEED_FIELDS)
@@ -49,3 +54,16 @@ def feed_export_load(
     if text_files:
         return load_export_lines(read_export_files(spark, text_files), output_dir)
     return load_export_lines(read_table(spark, data_dir, "feed_export_lines"), output_dir)
+
+
+def _not_among(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Files that are loaded in full are known by their line ids, and drop out as a whole."""
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        ids = F.struct(F.count("*"), F.bit_xor(F.xxhash64("line_id")))
+        return rows.groupBy("file_name").agg(ids.alias("ids"))
+
+    files = materialize(per_file(lines).join(per_file(loaded), ["file_name", "ids"], "left_anti"))
+    files = broadcast_if_small(files, files.count())
+    lines, loaded = (rows.join(files, "file_name", "left_semi") for rows in (lines, loaded))
+    return lines.join(loaded, list(LINE_KEY), "left_anti")

@@ -1,29 +1,28 @@
 """Keyed tables that are corrected when feed actions arrive after the log was read.
 
-Each job first writes its table from the feed log, unless an earlier run has. It returns the final
-table with every row's `outcome` in this run: `inserted`, `updated` or `unchanged`.
+Each job first takes in the days on which the log has grown since its last run, however long ago
+that was. It returns the final table with every row's `outcome` in this run: `inserted`, `updated`
+or `unchanged`.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.hashing import hash_bucket
 from feedgauge.functions.times import utc_day, utc_week
 from feedgauge.operators.reshape import stack
 from feedgauge.plans.monitoring.buckets import FEED_COUNTS, Lookback, feed_slot_metrics
 from feedgauge.session import materialize, output_folder
-from feedgauge.sources.logs import identified, read_feed, read_late_feed
+from feedgauge.sources.ledger import Ledger
+from feedgauge.sources.logs import identified, on_days, read_feed, read_late_feed
 from feedgauge.sources.tables import Table
-from feedgauge.timeline import DAY, NOW, SLOT, TODAY, Period, floor_to
+from feedgauge.sources.user_tables import UserTable
+from feedgauge.timeline import NOW, SLOT, floor_to
 
 REFRESH_DAYS = 7
 
-# The partitions of the first-seen table. Changing their number means rebuilding that table.
-USER_BUCKETS = 16
-
 
 def slot_metrics_refresh(
     spark: SparkSession,
@@ -35,82 +34,89 @@ def slot_metrics_refresh(
 ) -> DataFrame:
     """Recompute the trailing week of stored 15-minute feed metrics to pick up late actions.
 
-    Distinct users cannot be added up, so these slots are counted afresh from the log and the late
-    actions together. Older slots keep their stored values.
+    Ended slots that the table lacks are first loaded from the log, which is no `outcome` of its
+    own. Distinct users cannot be added up, so the week's slots are then counted afresh from the
+    log and the late actions together. Older slots keep their stored values.
     """
     week = Lookback(now, days)
-    ended = read_feed(spark, data_dir, Period(last=week.period.last)).where(
-        F.col("time") < floor_to(now, SLOT)
-    )
+    ended = read_feed(spark, data_dir).where(F.col("time") < floor_to(now, SLOT))
     recent = stack(read(spark, data_dir, week.period) for read in (read_feed, read_late_feed))
-    history, fresh = (
-        feed_slot_metrics(rows).withColumn("week", utc_week("slot_start"))
-        for rows in (ended, recent.where(week.holds("time", SLOT)))
-    )
+    fresh = _weekly_slots(recent.where(week.holds("time", SLOT)))
 
     path = f"{output_folder(spark, output_dir)}/slot_metrics"
-    table = Table(spark, path, history.schema, partition_by="week", small_partitions=True)
-    table.load_once(history)
+    table = Table(spark, path, fresh.schema, partition_by="week", small_partitions=True)
+    table.finish_interrupted_rewrites()
+    with Ledger(table).changed_days(ended) as grown:
+        if grown:
+            table.append_new(materialize(_weekly_slots(on_days(ended, grown))), ["slot_start"])
 
-    stored = table.read().select("slot_start", F.struct(*FEED_COUNTS).alias("stored"))
-    proposed = fresh.join(stored, "slot_start", "left")
-    return _merge(table, proposed, "slot_start", FEED_COUNTS).drop("stored")
+    changes = _changes(_beside_stored(fresh, table.read(), "slot_start", FEED_COUNTS), FEED_COUNTS)
+    table.upsert(changes, ["slot_start"])
+    return _with_outcomes(table.read(), changes, "slot_start").drop("week", "stored")
 
 
 def user_first_seen_merge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    today: date = TODAY,
-    days: int = REFRESH_DAYS,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each user's first and last feed day in a table, and upsert late actions into it.
 
-    Later runs also upsert the log's last `days` days, so the job must run at least that often.
+    The first run writes the table from the log; later runs upsert what the log has gained too.
     Cohort jobs can take start days from `user_first_seen` instead of scanning the whole history.
     """
-    logged = _first_and_last_day(read_feed(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/user_first_seen"
-    table = Table(spark, path, logged.schema, partition_by="user_bucket")
-    arrivals = read_late_feed(spark, data_dir)
-    if not table.load_once(logged):
-        arrivals = stack([arrivals, read_feed(spark, data_dir, Period(today - days * DAY))])
-
+    users = first_seen_table(spark, f"{output_folder(spark, output_dir)}/user_first_seen")
+    users.table.finish_interrupted_rewrites()
+    feed, arrivals = read_feed(spark, data_dir), read_late_feed(spark, data_dir)
     span = ["start_day", "last_day"]
-    stored = table.read().select("user_id", F.struct(*span).alias("stored"))
-    widened = (
-        _first_and_last_day(arrivals)
-        .join(stored, "user_id", "left")
-        .withColumn("start_day", F.least("start_day", "stored.start_day"))
-        .withColumn("last_day", F.greatest("last_day", "stored.last_day"))
-    )
+    with Ledger(users.table).changed_days(feed) as grown:
+        if users.table.is_blank():
+            users.add(_first_and_last_day(feed))
+        else:
+            arrivals = stack([arrivals, on_days(feed, grown)])
+        widened = (
+            _beside_stored(_first_and_last_day(arrivals), users.read(), "user_id", span)
+            .withColumn("start_day", F.least("start_day", "stored.start_day"))
+            .withColumn("last_day", F.greatest("last_day", "stored.last_day"))
+        )
+        changes = _changes(widened, span)
+        users.add(changes)
+
     unchanged = F.col("outcome") == "unchanged"
     previous_start = F.when(unchanged, F.col("start_day")).otherwise(F.col("stored.start_day"))
-    return _merge(table, widened, "user_id", span).select(
+    return _with_outcomes(users.read(), changes, "user_id").select(
         "user_id", *span, previous_start.alias("previous_start_day"), "outcome"
     )
 
 
+def first_seen_table(spark: SparkSession, path: str) -> UserTable:
+    """The table that `user_first_seen_merge` keeps."""
+    widest = {"start_day": F.min("start_day"), "last_day": F.max("last_day")}
+    return UserTable(spark, path, "start_day date, last_day date", widest)
+
+
+def _weekly_slots(feed: DataFrame) -> DataFrame:
+    return feed_slot_metrics(feed).withColumn("week", utc_week("slot_start"))
+
+
 def _first_and_last_day(feed: DataFrame) -> DataFrame:
     return (
         identified(feed)
         .groupBy("user_id")
         .agg(utc_day(F.min("time")).alias("start_day"), utc_day(F.max("time")).alias("last_day"))
-        .withColumn("user_bucket", hash_bucket("user_id", USER_BUCKETS))
     )
 
 
-def _merge(table: Table, proposed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Upsert the proposed rows whose `values` differ from their `stored` struct."""
+def _beside_stored(rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    return rows.join(stored.select(key, F.struct(*values).alias("stored")), key, "left")
+
+
+def _changes(proposed: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The proposed rows whose `values` differ from their `stored` struct."""
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     differs = ~F.struct(*values).eqNullSafe(F.col("stored"))
     # Stored before the write, since it is derived from the files that the write replaces.
-    changes = materialize(proposed.where(differs).withColumn("outcome", outcome))
-    table.upsert(changes, [key])
-    return (
-        table.read()
-        .select(key, *values)
-        .join(changes.select(key, "stored", "outcome"), key, "left")
-        .fillna("unchanged", "outcome")
-    )
+    return materialize(proposed.where(differs).withColumn("outcome", outcome))
+
+
+def _with_outcomes(final: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    outcomes = changes.select(key, "stored", "outcome")
+    return final.join(outcomes, key, "left").fillna("unchanged", "outcome")

@@ -1,12 +1,17 @@
 """The activity roll-up: each day's counters by OS, gender and age band.
 
-Three jobs share the table `activity_rollup`: the daily load, the backfill, and the merge of late
+The jobs here share the table `activity_rollup`: the loads, the backfill, and the merge of late
 actions. A day is one file in its own partition and is always replaced whole, so it is never half
-written and any job can be run again. The table's ledger names the days that are finished.
+written and any job can be run again. The table's ledgers name the days that are finished and those
+into which late actions were merged; such a day keeps them whenever it is loaded again.
+
+Given a `table` name, the jobs work on that table of the session's catalog, and create it in
+`output_dir` if it is absent.
 """
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,7 @@ from feedgauge.operators.reshape import by_dimension, stack
 from feedgauge.plans.warehouse.user_days import ATTRIBUTES, COUNTERS, activity_cube
 from feedgauge.session import output_folder
 from feedgauge.sources.folders import Folder
+from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.logs import (
     identified,
     read_feed,
@@ -25,8 +31,8 @@ from feedgauge.sources.logs import (
     read_messages,
     read_products,
 )
-from feedgauge.sources.tables import Table
-from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period, as_utc
+from feedgauge.sources.tables import CatalogTable, Table
+from feedgauge.timeline import ALL_DAYS, DAY, TODAY, Period
 
 ROLLUP_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{counter} bigint" for counter in COUNTERS
@@ -55,10 +61,11 @@ def daily_activity_etl(
     *,
     today: date = TODAY,
     day_offset: int = 1,
+    table: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load one day, by default yesterday, into the activity roll-up and return the table."""
-    rollup, day = _Rollup(spark, data_dir, output_dir), today - day_offset * DAY
+    rollup, day = _Rollup(spark, data_dir, output_dir, table), today - day_offset * DAY
     rollup.replace_days([day])
     if day < today:
         rollup.mark_finished([day])
@@ -72,6 +79,7 @@ def activity_rollup_backfill(
     period: Period = ALL_DAYS,
     today: date = TODAY,
     rows_per_commit: int = ROWS_PER_COMMIT,
+    table: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fill the activity roll-up for a range of past days, resuming where an earlier run stopped.
@@ -79,7 +87,7 @@ def activity_rollup_backfill(
     Days are loaded in groups of about `rows_per_commit` log rows. A group enters the ledger only
     after its data is committed, and days in the ledger are neither read nor written again.
     """
-    rollup = _Rollup(spark, data_dir, output_dir)
+    rollup = _Rollup(spark, data_dir, output_dir, table)
     last_complete_day = min(period.last or date.max, today - DAY)
     rollup.load_unfinished_days(Period(period.first, last_complete_day), rows_per_commit)
     return rollup.table.read()
@@ -90,43 +98,69 @@ def activity_rollup_late_merge(
     data_dir: str,
     *,
     today: date = TODAY,
-    arrived_since: datetime | None = None,
+    table: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bring late feed actions into the activity roll-up by replacing the days they touch.
 
     Past days that the table lacks are loaded from the logs first. Adding counts to stored rows
     would not do: a late action can change its user's attributes for that day, and so move all
-    their counters to another row. Pass the time of the previous merge as `arrived_since` to
-    leave alone the days that have had no late action since.
+    their counters to another row. Days without a new late action are left alone.
     """
-    rollup, past = _Rollup(spark, data_dir, output_dir), Period.before(today)
+    rollup, past = _Rollup(spark, data_dir, output_dir, table), Period.before(today)
     rollup.load_unfinished_days(past, ROWS_PER_COMMIT)
 
     late = identified(read_late_feed(spark, data_dir, past))
-    if arrived_since is not None:
-        late = late.where(F.col("arrived_at") >= as_utc(arrived_since))
-    touched_days = late.agg(F.collect_set(utc_day())).first()[0]
-    if touched_days:
-        rollup.replace_days(touched_days, with_late_actions=True)
+    with rollup.merges.changed_days(late) as touched_days:
+        if touched_days:
+            rollup.replace_days(touched_days, with_late_actions=True)
     return rollup.table.read()
 
 
+def rollup_catalog_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = ALL_DAYS,
+    today: date = TODAY,
+    table: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a range of past days into a named roll-up table, and sum each segment's weeks from it.
+
+    Days that the table has are loaded again. The name defaults to `activity_rollup_` and a
+    checksum of `data_dir`, so that the roll-ups of different inputs never mix.
+    """
+    table = table or f"activity_rollup_{zlib.crc32(data_dir.encode()):08x}"
+    past = Period(period.first, min(period.last or date.max, today - DAY))
+    _Rollup(spark, data_dir, output_dir, table).load([past], ROWS_PER_COMMIT)
+    week = F.next_day(F.date_sub("event_date", 7), "Sunday").alias("week")
+    segments = spark.table(table).groupBy(week, "dimension", "dimension_value")
+    return segments.agg(F.count("*").alias("days"), *sums(*COUNTERS))
+
+
 class _Rollup:
-    """The roll-up table, created if it is absent, together with its ledger and its logs."""
+    """The roll-up table, created if it is absent, together with its ledgers and its logs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str | None
+    ) -> None:
         path = f"{output_folder(spark, output_dir)}/activity_rollup"
+        layout = {"schema": ROLLUP_SCHEMA, "partition_by": "event_date", "small_partitions": True}
         self.spark = spark
         self.data_dir = data_dir
-        self.table = Table(spark, path, ROLLUP_SCHEMA, "event_date", small_partitions=True)
-        self.ledger = Folder(spark, f"{path}/_finished")
+        if name:
+            self.table = CatalogTable(spark, name, path, **layout)
+        else:
+            self.table = Table(spark, path, **layout)
+        self.ledger = Folder(spark, f"{self.table.path}/_finished")
+        self.merges = Ledger(self.table, "_late_rows_per_day")
 
     def replace_days(self, days: Sequence[date], with_late_actions: bool = False) -> None:
         periods = Period.covering(days)
         feed = read_feed(self.spark, self.data_dir, *periods)
-        if with_late_actions:
-            feed = stack([feed, read_late_feed(self.spark, self.data_dir, *periods)])
+        if merged := Period.covering(days if with_late_actions else self.merges.taken_in(days)):
+            feed = stack([feed, read_late_feed(self.spark, self.data_dir, *merged)])
         messages = read_messages(self.spark, self.data_dir, *periods)
         self.table.replace_partitions(dimension_rollup(activity_cube(feed, messages)))
 
@@ -135,10 +169,11 @@ class _Rollup:
             self.ledger.mark(str(period))
 
     def load_unfinished_days(self, period: Period, rows_per_commit: int) -> None:
-        unfinished = period.without(map(Period.parse, self.ledger.names()))
-        if not unfinished:
-            return
-        logs = read_products(self.spark, self.data_dir, *unfinished)
+        if unfinished := period.without(map(Period.parse, self.ledger.names())):
+            self.load(unfinished, rows_per_commit)
+
+    def load(self, periods: Sequence[Period], rows_per_commit: int) -> None:
+        logs = read_products(self.spark, self.data_dir, *periods)
         rows_per_day = dict(logs.groupBy(utc_day()).count().collect())
         for days in _commit_groups(rows_per_day, rows_per_commit):
             self.replace_days(days)

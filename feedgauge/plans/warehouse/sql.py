@@ -138,3 +138,9 @@ WITH texts AS (
 )
 SELECT line_id, status, {_TYPED_FIELDS} FROM checked
 """
+
+ROLLUP_CATALOG_TABLE_SQL = f"""
+SELECT event_date - dayofweek(event_date)::INT AS week, dimension, dimension_value,
+    count(*) AS days, sum(COLUMNS(* EXCLUDE (event_date, dimension, dimension_value)))::BIGINT
+FROM ({ACTIVITY_ROLLUP_BACKFILL_SQL}) GROUP BY 1, 2, 3
+"""

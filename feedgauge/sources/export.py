@@ -19,10 +19,13 @@ YEARS = ("1970", "2105")
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `raw_line`s of the text files in a folder, with `file_name` and `line_id` from 1.
 
-    A large file is read by many tasks. Its lines get the same numbers however it is split.
+    A file's name is its whole path, since exports often reuse names in different folders. A large
+    file is read by many tasks. Its lines get the same numbers however it is split.
     """
     lines = spark.read.text(folder, lineSep="\n").select(
-        "_metadata.file_name", "_metadata.file_block_start", F.col("value").alias("raw_line")
+        F.col("_metadata.file_path").alias("file_name"),
+        "_metadata.file_block_start",
+        F.col("value").alias("raw_line"),
     )
     in_order = lines.withColumn("read_order", F.monotonically_increasing_id())
     numbered = with_running_totals(

@@ -1,11 +1,14 @@
 """The few folder operations that tables need, on any file system that Spark can write to."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MAX_VERSIONS = 2**24
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -20,6 +23,10 @@ class Folder:
         """The entry `name` inside this folder."""
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         if not self._files.exists(self._location):
@@ -33,12 +40,38 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the entry `name` exists."""
-        return self._files.exists(self.child(name)._location)
+        return self._files.exists(self._location.suffix(f"/{name}"))
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.createNewFile(self.child(name)._location)
 
+    def write_note(self, name: str, text: str) -> None:
+        """Add a new version of a short text. It appears whole or not at all."""
+        versions = self.child(name)
+        draft = versions.child(f"_{uuid.uuid4().hex}")._location
+        stream = self._files.create(draft)
+        stream.write(text.encode())
+        stream.close()
+        target = versions.child(str(versions._last_version() + 1))
+        if not self._files.rename(draft, target._location):
+            raise OSError(f"could not write {target.path}")
+
+    def read_note(self, name: str) -> str | None:
+        """The latest version of a text, if there is one."""
+        versions = self.child(name)
+        if not (version := versions._last_version()):
+            return None
+        stream = self._files.open(versions.child(str(version))._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _last_version(self) -> int:
+        """Versions count from 1 without gaps, so bisection finds the last without a listing."""
+        return bisect_left(range(1, MAX_VERSIONS), True, key=lambda n: not self.has(str(n)))
+
     @contextmanager
     def scratch(self) -> Iterator["Folder"]:
         """Make a new subfolder for a block, and remove it if the block succeeds."""

@@ -9,6 +9,7 @@ the other partitions, as well as the row groups that its time filter rules out.
 
 import operator
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -77,6 +78,12 @@ def identified(log: DataFrame) -> DataFrame:
     return log.where(F.col("user_id").isNotNull() & F.col("time").isNotNull())
 
 
+def on_days(log: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    """The rows of a log on any of `days`, where `None` stands for the rows without a time."""
+    ranges = [_during(period, partitioned=False) for period in Period.covering(filter(None, days))]
+    return log.where(reduce(operator.or_, ranges, F.isnull("time") & F.lit(None in days)))
+
+
 def _from_catalog(
     reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
 ) -> DataFrame:

@@ -29,7 +29,7 @@ def publish(
     rows = rows.withColumn("report_date", F.lit(report_date))
 
     table = Table(spark, f"{output_folder(spark, output_dir)}/{report}", rows.schema, "report_date")
-    table.replace_partitions(rows)
+    table.replace_partitions(rows, single=True)
     stored = table.read()
     return {name: _panel(stored, report_date, name) for name in panels}
 

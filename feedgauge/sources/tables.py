@@ -4,6 +4,7 @@ Each write is one Spark job whose files appear only when it commits, so a lost e
 just its tasks. A table has one writer at a time.
 """
 
+import json
 import secrets
 from collections.abc import Sequence
 
@@ -11,11 +12,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.operators.partitioning import spread_by
+from feedgauge.operators.partitioning import MAX_BROADCAST_ROWS, spread_by
 from feedgauge.sources.folders import Folder
 from feedgauge.sources.schemas import typed_columns
 
-LOADED_MARKER = "_LOADED"
 STAGED_MERGES = "_staged"
 WRITTEN_MARKER = "_WRITTEN"
 APPLIED_MARKER = "_APPLIED"
@@ -65,55 +65,66 @@ class Table:
         that one should grow over time and must never be null. `rows` is read more than once.
         """
         # Arrow keeps times in UTC, whereas a Row's local times repeat when clocks go back.
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).toArrow().to_pylist()[0].values()
-        if low is None:
+        extent = rows.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).toArrow()
+        count, low, high = extent.to_pylist()[0].values()
+        if not count:
             return
         if not self.is_blank():
             nearby = self.read_partitions_of(rows).where(F.col(keys[0]).between(low, high))
-            rows = _without_keys_of(rows, nearby, keys)
+            if count <= MAX_BROADCAST_ROWS:
+                # The stored rows are then sifted where they are read, and not shuffled.
+                nearby = _matching(nearby, F.broadcast(rows), keys, "left_semi")
+            rows = _matching(rows, nearby, keys, "left_anti")
         self.append(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Swap in `rows` for the partitions they belong to, and leave the others untouched."""
+    def replace_partitions(self, rows: DataFrame, single: bool = False) -> None:
+        """Swap in `rows` for the partitions they belong to, and leave the others untouched.
+
+        Rows that are known to lie in a `single` partition are written without a shuffle.
+        """
         if self.partition_by is None:
             raise ValueError(f"{self.path} has no partitions to replace")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, single).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def load_once(self, rows: DataFrame) -> bool:
-        """Fill the table with its first rows. Returns false if an earlier run has done so."""
-        self._finish_interrupted_merges()
-        if self._folder.has(LOADED_MARKER):
-            return False
-        self.replace_partitions(rows)
-        self._folder.mark(LOADED_MARKER)
-        return True
-
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace `rows` by key, rewriting only their partitions.
 
-        A key must always fall in the same partition, and `rows` is read more than once. The
-        merged partitions are staged first: their old rows exist nowhere else, so a stop in the
-        middle of the swap would lose them. The next upsert finishes such a swap.
+        A key must always fall in the same partition, and `rows` is read more than once.
+        """
+        self.finish_interrupted_rewrites()
+        if not self.is_blank():
+            kept = _matching(self.read_partitions_of(rows), rows, keys, "left_anti")
+            rows = kept.unionByName(rows.select(*kept.columns))
+        self.rewrite(rows)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions with rows that were derived from them.
+
+        The rows are staged first: the old ones exist nowhere else, so a stop in the middle of the
+        swap would lose them. Call `finish_interrupted_rewrites` before reading what to rewrite.
         """
-        self._finish_interrupted_merges()
         if self.is_blank():
             self.replace_partitions(rows)
             return
-        kept = _without_keys_of(self.read_partitions_of(rows), rows, keys)
         with self._folder.child(STAGED_MERGES).scratch() as stage:
-            kept.unionByName(rows.select(*kept.columns)).write.mode("append").parquet(stage.path)
+            rows.select(*typed_columns(self.schema)).write.mode("append").parquet(stage.path)
             stage.mark(WRITTEN_MARKER)
             self._apply(stage)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of `rows`."""
+        """The stored rows that share a partition, named by a date or a number, with any of `rows`."""
         if self.partition_by is None:
             return self.read()
         touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(touched))
-
-    def _finish_interrupted_merges(self) -> None:
+        # Naming the folders spares listing all the others, which are many in an old table.
+        names = {f"{self.partition_by}={value}" for value in touched}
+        folders = [f"{self.path}/{name}" for name in sorted(names) if self._folder.has(name)]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def finish_interrupted_rewrites(self) -> None:
+        """Complete any swap that an earlier run staged and then stopped in."""
         staged = self._folder.child(STAGED_MERGES)
         for stage in map(staged.child, staged.names()):
             if stage.has(WRITTEN_MARKER) and not stage.has(APPLIED_MARKER):
@@ -126,16 +137,55 @@ class Table:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, single: bool = False) -> DataFrameWriter:
         typed = rows.select(*typed_columns(self.schema))
         if self.partition_by is None:
             return typed.write
+        if single:
+            return typed.write.partitionBy(self.partition_by)
         if self._small_partitions:
             return spread_by(typed, [self.partition_by]).write.partitionBy(self.partition_by)
         return typed.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
 
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti-join in which nulls equal each other, as they do inside a struct."""
+class CatalogTable(Table):
+    """A partitioned table that the session's catalog knows by name. `path` places a new one."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        schema: str,
+        partition_by: str,
+        small_partitions: bool = False,
+    ) -> None:
+        self.name = name
+        if spark.catalog.tableExists(name):
+            [[text]] = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [name]).collect()
+            known = json.loads(text)
+            layout = known.get("provider", "").lower(), known.get("partition_columns")
+            if layout != ("parquet", [partition_by]):
+                raise ValueError(f"{name} is not a Parquet table partitioned by {partition_by}")
+            path = known["location"]
+        super().__init__(spark, path, schema, partition_by, small_partitions)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({schema}) USING parquet "
+            f"PARTITIONED BY ({partition_by}) LOCATION {{path}}",
+            name=name,
+            path=self._folder.qualified(),
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(rows)
+        self.spark.catalog.recoverPartitions(self.name)
+
+    def replace_partitions(self, rows: DataFrame, single: bool = False) -> None:
+        super().replace_partitions(rows, single)
+        self.spark.catalog.recoverPartitions(self.name)
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi-join or an anti-join in which nulls equal each other, as they do inside a struct."""
     taken = others.select(F.struct(*keys).alias("taken_key"))
-    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), "left_anti")
+    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), how)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_day
 from feedgauge.session import SHARED_FOLDER_SETTING, output_folder, shared_folder
+from feedgauge.sources import user_tables
+from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.logs import read_feed, read_late_feed
 from feedgauge.sources.reports import publish, read_panel
 from feedgauge.sources.tables import Table
@@ -89,12 +91,30 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, tabl
     assert tuples(table.read().where("part = 2")) == [(2, "c", 4), (2, "d", 5)]
 
 
-def test_load_once_does_not_undo_later_changes(spark, output_dir):
-    table, first = Table(spark, output_dir, SCHEMA, "part"), frame(spark, SCHEMA, [(1, "a", 1)])
-    table.load_once(first)
-    table.upsert(frame(spark, SCHEMA, [(1, "a", 2)]), ["key"])
-    table.load_once(first)
-    assert tuples(table.read()) == [(1, "a", 2)]
+def test_a_ledger_offers_a_day_until_it_has_been_taken_in(spark, logs, table):
+    def changed(**options):
+        with Ledger(table).changed_days(read_feed(spark, logs.path), **options) as days:
+            return set(days)
+
+    logs.feed(view(1, "2023-07-01"), view(1, "2023-07-02"), view(1, None))
+    with pytest.raises(InterruptedError), Ledger(table).changed_days(read_feed(spark, logs.path)):
+        raise InterruptedError
+    assert changed(still_open=SECOND) == {FIRST, SECOND, None}
+    assert changed() == {SECOND}
+    logs.feed(view(1, "2023-07-01"))
+    assert [changed(), changed()] == [{FIRST}, set()]
+    assert table.read().count() == 4
+
+
+def test_a_user_table_appends_updates_and_then_compacts_them(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(user_tables, "APPENDS_PER_COMPACTION", 3)
+    users = user_tables.UserTable(spark, output_dir, "low int", {"low": F.min("low")})
+    stored_rows = []
+    for rows in ([(1, 5), (2, 5)], [(1, 3)], [(2, 9)]):
+        users.add(frame(spark, "user_id bigint, low int", rows))
+        stored_rows.append(users.table.read().count())
+    assert stored_rows == [2, 3, 2]
+    assert tuples(users.read()) == [(1, 3), (2, 5)]
 
 
 def test_republishing_replaces_every_panel_of_that_date_only(spark, output_dir):

@@ -102,19 +102,53 @@ def test_late_merge_replaces_only_touched_days_and_drops_stale_rows(spark, four_
     assert [files_of(output_dir, day) for day in DAYS[1:]] == untouched
 
 
-def test_late_merge_can_skip_days_without_new_arrivals(spark, four_days, output_dir):
+def test_late_merge_skips_days_without_new_arrivals(spark, four_days, output_dir):
     four_days.late_feed(late(1, view(7, "2023-07-28")), late(2, view(7, "2023-07-29")))
     rollup.activity_rollup_late_merge(spark, four_days.path, output_dir=output_dir)
     merged_earlier = files_of(output_dir, DAYS[0])
 
-    tonight = at("2023-08-01 23:00")
-    four_days.late_feed(late(3, view(8, "2023-07-29")) | {"arrived_at": tonight})
-    options = {"arrived_since": tonight, "output_dir": output_dir}
-    table = rollup.activity_rollup_late_merge(spark, four_days.path, **options)
+    four_days.late_feed(late(3, view(8, "2023-07-29")))
+    table = rollup.activity_rollup_late_merge(spark, four_days.path, output_dir=output_dir)
     assert_same(table, run_sql(four_days.path, sql.ACTIVITY_ROLLUP_LATE_MERGE_SQL))
     assert files_of(output_dir, DAYS[0]) == merged_earlier
 
 
+def test_a_daily_rerun_keeps_merged_late_actions(spark, four_days, output_dir):
+    def views_after(job, **options):
+        rows = job(spark, four_days.path, **options).where(f"event_date = '{DAYS[3]}'")
+        return sum(row["views"] for row in records(rows) if row["dimension"] == "os")
+
+    four_days.late_feed(late(1, view(7, "2023-07-31")))
+    merge, daily = rollup.activity_rollup_late_merge, rollup.daily_activity_etl
+    assert [views_after(job, output_dir=output_dir) for job in (merge, daily, merge)] == [2, 2, 2]
+    assert views_after(daily) == 1
+
+
+def test_loads_share_a_table_by_its_name_alone(spark, four_days, tmp_path):
+    folder = f"{tmp_path}/with space"
+    options = {"period": Period(DAYS[0], DAYS[2]), "table": "named_rollup"}
+    rollup.rollup_catalog_table(spark, four_days.path, output_dir=folder, **options)
+    rollup.daily_activity_etl(spark, four_days.path, table="named_rollup")
+    last_day = files_of(folder, DAYS[3])
+    four_days.feed(view(99, "2023-07-29"))
+    weeks = rollup.rollup_catalog_table(spark, four_days.path, **options)
+    ios = weeks.where("dimension_value = 'iOS'").select("week", "days", "views")
+    assert tuples(ios) == [(date(2023, 7, 23), 2, 3), (date(2023, 7, 30), 2, 2)]
+    assert spark.table("named_rollup").select("event_date").distinct().count() == 4
+    assert last_day and files_of(folder, DAYS[3]) == last_day
+
+
+def test_slot_refresh_leaves_no_holes_after_a_pause(spark, logs, output_dir):
+    stored, was_open, missed = at("2023-07-01"), at("2023-07-02 12:00"), at("2023-07-10 10:00")
+    logs.feed(view(1, stored), view(1, was_open))
+    now = at("2023-07-02 12:05")
+    late_arrivals.slot_metrics_refresh(spark, logs.path, now=now, output_dir=output_dir)
+    logs.feed(view(2, stored), like(2, missed))
+    table = late_arrivals.slot_metrics_refresh(spark, logs.path, output_dir=output_dir)
+    expected = [(stored, 1, 0, 1), (was_open, 1, 0, 1), (missed, 1, 1, 0)]
+    assert tuples(table.drop("outcome")) == expected
+
+
 def test_slot_refresh_corrects_the_trailing_week_once(spark, logs, output_dir):
     old, same, grown, new = (at(f"2023-07-25 00:{minute}") for minute in ("00", "15", "30", "45"))
     logs.feed(view(1, old), view(1, same), view(1, grown), view(1, "2023-08-01 18:00"))
@@ -146,15 +180,20 @@ def test_first_seen_days_only_widen_and_a_second_merge_moves_none(spark, logs, o
     assert data_files(output_dir) == stored
 
 
-def test_first_seen_days_follow_the_growing_log(spark, logs, output_dir):
+def test_first_seen_days_follow_the_log_through_any_pause(spark, logs, output_dir):
     logs.feed(view(1, "2023-06-01"))
     late_arrivals.user_first_seen_merge(spark, logs.path, output_dir=output_dir)
-    logs.feed(view(1, "2023-07-31"), view(2, "2023-07-31"))
+    stored, early, paused = data_files(output_dir), date(2023, 5, 30), date(2023, 7, 10)
+    logs.feed(view(1, "2023-07-31"), view(2, "2023-07-31"), view(1, str(early)))
+    logs.feed(view(3, str(paused)), view(4, str(paused)), view(4, "2023-07-30"))
     table = late_arrivals.user_first_seen_merge(spark, logs.path, output_dir=output_dir)
     assert tuples(table.drop("previous_start_day")) == [
-        (1, date(2023, 6, 1), DAYS[3], "updated"),
+        (1, early, DAYS[3], "updated"),
         (2, DAYS[3], DAYS[3], "inserted"),
+        (3, paused, paused, "inserted"),
+        (4, paused, DAYS[2], "inserted"),
     ]
+    assert stored < data_files(output_dir)
 
 
 def line(**changes):
@@ -233,3 +272,21 @@ def test_text_files_keep_their_line_numbers_however_they_are_split(spark, tmp_pa
         assert tuples(loaded.select("line_id", "user_id")) == [
             (number, number if number % 7 else None) for number in range(1, 301) for _ in "ab"
         ]
+
+
+def test_files_of_one_name_both_load_and_are_parsed_once(spark, tmp_path, output_dir, monkeypatch):
+    parsed = []
+
+    def count_and_parse(lines):
+        parsed.append(lines.count())
+        return parse_export_lines(lines)
+
+    monkeypatch.setattr(exports, "parse_export_lines", count_and_parse)
+    for user in "121":
+        (tmp_path / user).mkdir(exist_ok=True)
+        (tmp_path / user / "part-0.tsv").write_text(line(user_id=user))
+        options = {"text_files": f"{tmp_path}/{user}", "output_dir": output_dir}
+        loaded = exports.feed_export_load(spark, str(tmp_path), **options)
+    assert tuples(loaded.select("line_id", "user_id")) == [(1, 1), (1, 2)]
+    assert parsed == [1, 1, 0]
+    assert len(data_files(f"{output_dir}/exported_feed/event_date=2023-07-01")) == 2
