@@ -1,8 +1,9 @@
 """Metrics that are emitted once, when their time bucket has closed, and never change.
 
 A bucket closes when the greatest time seen reaches its end plus `delay`. Rows that come later are
-not counted here; `slot_metrics_refresh` picks those up. State is dropped as buckets close. A row
-dated in the future closes every bucket before it, so times must come from a trusted clock.
+never counted in these tables; `alert_baseline_update` keeps a corrected one with the same metrics.
+State is dropped as buckets close. A row dated in the future closes every bucket before it, so times
+must come from a trusted clock.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,133 +1,136 @@
 """Tables that stay current however late a row comes.
 
-Counting every late row means keeping state for every past bucket, so that state grows with the
-history and belongs in the RocksDB state store. Where some lateness is too late to matter, set
-`forget_after`, such as `"7 days"`: older state is then dropped, and so are rows that late.
+These streams keep no state in Spark. What a late row needs to know about its bucket is in the
+tables, which are partitioned by day, so a batch only touches the days that it has rows for. Sets of
+ids only gain members, and counters note the last batch added to them, so a replay changes nothing.
 """
 
-from datetime import timedelta
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import distinct_sketch, likes, sums, views
-from feedgauge.functions.times import bucket_start, interval_text, utc_day, utc_week
+from feedgauge.functions.times import bucket_start, utc_day
+from feedgauge.operators.partitioning import broadcast_if_small
 from feedgauge.operators.reshape import stack
-from feedgauge.plans.monitoring.buckets import FEED_COUNTS
-from feedgauge.session import output_folder
+from feedgauge.session import materialize, output_folder
 from feedgauge.sources.logs import PRODUCTS, identified, stream_log
 from feedgauge.sources.tables import Table
-from feedgauge.streaming.runner import for_each_batch, run
-from feedgauge.timeline import DAY, HOUR, SLOT
-
-# A shard covers 2^16 consecutive user ids, which bounds the size of any one state row.
-SHARD_BITS = 16
+from feedgauge.streaming.runner import for_each_summary, run
+from feedgauge.timeline import HOUR, SLOT
 
 
 def stream_feed_slots(
     spark: SparkSession,
     data_dir: str,
     *,
-    forget_after: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep exact users, likes and views per quarter hour current in the table `feed_slots`.
 
-    A slot's users are remembered in shards of ids. Each batch stores the running totals of the
-    shards it touched in `feed_slot_shards`, from which their weeks' slots are summed again.
+    A user is appended to `feed_slot_users` by the batch that first sees them in a slot, and only
+    that batch counts them.
     """
     folder = output_folder(spark, output_dir)
-    columns = "slot_start timestamp, users_feed bigint, likes bigint, views bigint, week date"
-    shards = Table(spark, f"{folder}/feed_slot_shards", f"shard bigint, {columns}", "week")
-    slots = Table(spark, f"{folder}/feed_slots", columns, "week", small_partitions=True)
-
-    def store(changed: DataFrame) -> None:
-        shards.upsert(changed, ["slot_start", "shard"])
-        touched = shards.read_partitions_of(changed)
-        slots.replace_partitions(touched.groupBy("week", "slot_start").agg(*sums(*FEED_COUNTS)))
+    place = "slot_start timestamp, batch bigint, day date"
+    counts = "users_feed bigint, likes bigint, views bigint"
+    seen = Table(spark, f"{folder}/feed_slot_users", f"user_id bigint, {place}", "day")
+    slots = Table(spark, f"{folder}/feed_slots", f"{place}, {counts}", "day", small_partitions=True)
+
+    def per_user(feed: DataFrame) -> DataFrame:
+        slot = bucket_start("time", SLOT).alias("slot_start")
+        return feed.groupBy(utc_day().alias("day"), slot, "user_id").agg(likes(), views())
+
+    def store(users: DataFrame, batch: int) -> None:
+        named = users.dropna(subset="user_id").withColumn("batch", F.lit(batch))
+        seen.append_new(named, ["slot_start", "user_id"])
+        newcomers = seen.read_partitions_of(users).where(F.col("batch") == batch)
+        gains = stack([users, newcomers.withColumn("users_feed", F.lit(1))])
+        _add_once(slots, gains, batch, ["slot_start"], sums("users_feed", "likes", "views"))
 
     feed = stream_log(spark, data_dir, "feed_actions", files_per_batch)
-    place_in_shard = F.pmod("user_id", 2**SHARD_BITS).cast("int")
-    running = (
-        _bucketed(feed, "slot_start", SLOT, forget_after)
-        .groupBy("slot_start", F.shiftright("user_id", SHARD_BITS).alias("shard"))
-        .agg(F.size(F.collect_set(place_in_shard)).alias("users_feed"), likes(), views())
-        .withColumn("week", utc_week("slot_start"))
-    )
-    run(spark, folder, {"feed_slots": for_each_batch(running, "update", store)}, every)
-    return slots.read().drop("week")
+    run(spark, folder, {"feed_slots": for_each_summary(feed, per_user, store)}, every)
+    return slots.read().drop("batch", "day")
 
 
 def stream_active_users_approx(
     spark: SparkSession,
     data_dir: str,
     *,
-    forget_after: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep actions and estimated users per hour and country current in `hourly_country_users`.
 
-    The state is one sketch per hour and country, whatever the size of the audience.
+    Each row holds a sketch of its users, whose size does not depend on the audience.
     """
     folder = output_folder(spark, output_dir)
-    users = F.hll_sketch_estimate(distinct_sketch("user_id"))
+    columns = "hour_start timestamp, country string, actions bigint, users_estimate bigint"
+    schema = f"{columns}, sketch binary, batch bigint, day date"
+    table = Table(spark, f"{folder}/hourly_country_users", schema, "day", small_partitions=True)
+
+    def per_hour(feed: DataFrame) -> DataFrame:
+        hour = bucket_start("time", HOUR).alias("hour_start")
+        return feed.groupBy(utc_day().alias("day"), hour, "country").agg(
+            F.count("*").alias("actions"), distinct_sketch("user_id").alias("sketch")
+        )
+
+    def store(hours: DataFrame, batch: int) -> None:
+        sketch = F.hll_union_agg("sketch")
+        users = [sketch.alias("sketch"), F.hll_sketch_estimate(sketch).alias("users_estimate")]
+        _add_once(table, hours, batch, ["hour_start", "country"], [*sums("actions"), *users])
+
     feed = identified(stream_log(spark, data_dir, "feed_actions", files_per_batch))
-    running = (
-        _bucketed(feed, "hour_start", HOUR, forget_after)
-        .groupBy("hour_start", "country")
-        .agg(F.count("*").alias("actions"), users.alias("users_estimate"))
-        .withColumn("week", utc_week("hour_start"))
-    )
-    path = f"{folder}/hourly_country_users"
-    table = Table(spark, path, running.schema, "week", small_partitions=True)
-    writer = for_each_batch(
-        running, "update", lambda changed: table.upsert(changed, ["hour_start", "country"])
-    )
-    run(spark, folder, {"hourly_country_users": writer}, every)
-    return table.read().drop("week")
+    run(spark, folder, {"hourly_country_users": for_each_summary(feed, per_hour, store)}, every)
+    return table.read().drop("sketch", "batch", "day")
 
 
 def stream_shared_users(
     spark: SparkSession,
     data_dir: str,
     *,
-    forget_after: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append users to `shared_users` as soon as they have used both products on one day.
 
-    The state is two flags per user and day. A join of the streams would instead keep every row,
-    and pair all of a busy account's views with all of its messages.
+    `product_users` has a row per user, day and product. A join of the streams would instead keep
+    every action, and pair all of a busy account's views with all of its messages.
     """
     folder = output_folder(spark, output_dir)
+    seen = Table(spark, f"{folder}/product_users", "day date, user_id bigint, product string", "day")
+    shared = Table(spark, f"{folder}/shared_users", "day date, user_id bigint", "day")
+    user_day = ["day", "user_id"]
+
+    def per_product(actions: DataFrame) -> DataFrame:
+        return actions.select(utc_day().alias("day"), "user_id", "product").distinct()
+
+    def store(users: DataFrame, _: int) -> None:
+        seen.append_new(users, users.columns)
+        arrivals = broadcast_if_small(users.withColumnRenamed("product", "arrived"), users.count())
+        both = seen.read_partitions_of(users).join(arrivals, user_day).where("product != arrived")
+        shared.append_new(materialize(both.select(user_day).distinct()), user_day)
+
     actions = stack(
         stream_log(spark, data_dir, log, files_per_batch).withColumn("product", F.lit(product))
         for product, log in PRODUCTS.items()
     )
-    matched = (
-        _bucketed(identified(actions), "day_start", DAY, forget_after)
-        .groupBy("day_start", "user_id")
-        .agg(*(F.bool_or(F.col("product") == name).alias(name) for name in PRODUCTS))
-        .where(F.col("feed") & F.col("message"))
-        .select(utc_day("day_start").alias("day"), "user_id", utc_week("day_start").alias("week"))
-    )
-    table = Table(spark, f"{folder}/shared_users", matched.schema, "week")
-    writer = for_each_batch(
-        matched, "update", lambda seen: table.append_new(seen, ["day", "user_id"])
-    )
+    writer = for_each_summary(identified(actions), per_product, store)
     run(spark, folder, {"shared_users": writer}, every)
-    return table.read().drop("week")
-
-
-def _bucketed(log: DataFrame, name: str, width: timedelta, forget_after: str | None) -> DataFrame:
-    """Add the start of each row's bucket, kept until `forget_after` has passed since its end."""
-    rows = log.withColumn(name, bucket_start("time", width))
-    if forget_after is None:
-        return rows
-    return rows.withWatermark(name, f"{forget_after} {interval_text(width)}")
+    return shared.read()
+
+
+def _add_once(
+    table: Table, gains: DataFrame, batch: int, keys: Sequence[str], totals: Sequence[Column]
+) -> None:
+    """Add a batch's gains to the days that do not have them yet. A day is swapped in whole."""
+    table.finish_interrupted_rewrites()
+    stored = table.read_partitions_of(gains)
+    done = stored.where(F.col("batch") >= batch).agg(F.collect_set("day")).first()[0]
+    both = stack([stored, gains]).where(~F.col("day").isin(done))
+    table.rewrite(both.groupBy("day", *keys).agg(*totals).withColumn("batch", F.lit(batch)))

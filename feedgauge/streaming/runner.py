@@ -18,16 +18,27 @@ def for_each_batch(
     often `store` reads the rows and whichever executors are lost meanwhile. After a stop Spark may
     hand over the last batch again, so `store` must be safe to repeat.
     """
+    writer = for_each_summary(stream, lambda rows: rows, lambda rows, _: store(rows))
+    return writer.outputMode(mode)
+
+
+def for_each_summary(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """Like `for_each_batch`, but `store` gets a summary of each batch, and the batch's number."""
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         with Folder(spark, shared_folder(spark)).scratch() as copy:
-            batch.write.mode("append").parquet(copy.path)
-            rows = spark.read.schema(batch.schema).parquet(copy.path)
+            summary = summarize(batch)
+            summary.write.mode("append").parquet(copy.path)
+            rows = spark.read.schema(summary.schema).parquet(copy.path)
             if not rows.isEmpty():
-                store(rows)
+                store(rows, number)
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return stream.writeStream.foreachBatch(handle)
 
 
 def run(
