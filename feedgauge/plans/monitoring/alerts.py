@@ -56,8 +56,9 @@ def anomaly_alert_check(
     Empty quarter hours are skipped, so a total outage goes unnoticed unless `count_silence` makes
     them count as 0. That suits a log which is never quiet in normal times.
 
-    Rereading a week of large logs every 15 minutes is wasteful. Where `stream_anomaly_alerts`
-    runs, give the path of its table `metric_history` as `history`, and no log is read at all.
+    Rereading a week of large logs every 15 minutes is wasteful. Give the path of a stored
+    `history`, and no log is read at all. The table `alert_baseline` of `alert_baseline_update`
+    includes late rows; `metric_history` of `stream_anomaly_alerts` does not.
     """
     now = floor_to(now, SLOT)
     week = Lookback(now, days)

@@ -100,19 +100,26 @@ def hourly_ctr(
 
 
 def monitored_metrics(spark: SparkSession, data_dir: str, week: Lookback) -> DataFrame:
-    """All six metrics in long form: `monitor`, `metric`, `bucket_start` and `value`.
+    """The `long_metrics` of the past week, from one reading of each log."""
+    feed, messages = (
+        slots(spark, data_dir, now=week.now, days=week.days) for slots in (feed_slots, message_slots)
+    )
+    return long_metrics(feed, messages, week.holds("hour_start", HOUR))
+
+
+def long_metrics(feed: DataFrame, messages: DataFrame, whole_hour: Column) -> DataFrame:
+    """All six metrics of both logs' slots as `monitor`, `metric`, `bucket_start` and `value`.
 
-    The hourly CTR is summed from the quarter hours, so each log is read once.
+    The CTR is summed from the quarter hours, for each `hour_start` that is a `whole_hour` in them.
     """
     slot, hour = F.col("slot_start"), F.col("hour_start")
-    feed = _with_hourly_ctr(feed_slots(spark, data_dir, now=week.now, days=week.days))
-    once_per_hour = (slot == F.col("first_slot")) & week.holds("hour_start", HOUR)
+    feed = _with_hourly_ctr(feed)
+    once_per_hour = (slot == F.col("first_slot")) & whole_hour
     hourly = F.when(once_per_hour, F.col("ctr_pct"))
     feed_metrics = [
         *({"metric": name, "bucket_start": slot, "value": F.col(name)} for name in FEED_COUNTS),
         {"metric": HOURLY_METRIC, "bucket_start": hour, "value": hourly},
     ]
-    messages = message_slots(spark, data_dir, now=week.now, days=week.days)
     monitors = {
         "feed": feed.select(fan_out(feed_metrics)).dropna(subset="value"),
         "message": long_slots(messages, MESSAGE_COUNTS),
@@ -121,7 +128,7 @@ def monitored_metrics(spark: SparkSession, data_dir: str, week: Lookback) -> Dat
 
 
 def stored_metrics(spark: SparkSession, history: str, week: Lookback) -> DataFrame:
-    """The same rows as `monitored_metrics`, from the table of buckets that the streams closed."""
+    """The same rows as `monitored_metrics`, from a stored table of buckets."""
     is_hourly = F.col("metric") == HOURLY_METRIC
     inside = week.holds("bucket_start", SLOT) & (~is_hourly | week.holds("bucket_start", HOUR))
     return spark.read.parquet(history).where(inside).drop("week")

@@ -2,6 +2,7 @@
 
 from feedgauge.sources.sql import (
     FEED,
+    FEED_WITH_LATE,
     HOUR_START,
     LIKES,
     MESSAGES,
@@ -166,3 +167,36 @@ SELECT monitor, min(slot_start) AS gap_start, max(slot_start) + INTERVAL 15 MINU
     count(*) AS slots
 FROM runs GROUP BY monitor, run
 """
+
+
+def _ended_buckets(feed: str, messages: str) -> str:
+    ended = "time < '2023-08-01 18:00' GROUP BY 1"
+    feed_slots = f"""(SELECT {SLOT_START} AS bucket_start, count(DISTINCT user_id) AS users_feed,
+        {LIKES} AS likes, {VIEWS} AS views FROM {feed} WHERE {ended})"""
+    hours = f"""(SELECT {HOUR_START} AS bucket_start, 100 * {LIKES} / nullif({VIEWS}, 0) AS ctr
+        FROM {feed} WHERE {ended})"""
+    message_slots = f"""(SELECT {SLOT_START} AS bucket_start, count(*) AS messages_sent,
+        count(DISTINCT user_id) AS users_message FROM {messages} WHERE {ended})"""
+    parts = {
+        feed_slots: "users_feed likes views",
+        hours: "ctr",
+        message_slots: "users_message messages_sent",
+    }
+    return " UNION ALL ".join(
+        f"SELECT metric, bucket_start, value FROM {metrics(*part)}" for part in parts.items()
+    )
+
+
+def refreshed_baseline(loaded_messages: str) -> str:
+    """The alert's history after a load that saw `loaded_messages`, and a refresh from all rows."""
+    return f"""
+    WITH loaded AS ({_ended_buckets(FEED, loaded_messages)}), fresh AS (
+        FROM ({_ended_buckets(FEED_WITH_LATE, MESSAGES)}) WHERE bucket_start > '2023-07-25'
+    )
+    SELECT metric, bucket_start, coalesce(fresh.value, loaded.value) AS value,
+        loaded.value AS previous_value
+    FROM loaded FULL JOIN fresh USING (metric, bucket_start)
+    """
+
+
+ALERT_BASELINE_UPDATE_SQL = refreshed_baseline(MESSAGES)

@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.metrics import sums
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.reshape import fan_out, stack
 from feedgauge.session import materialize
-from feedgauge.sources.logs import identified, read_feed, read_products
+from feedgauge.sources.ledger import Ledger
+from feedgauge.sources.logs import identified, on_days, read_feed, read_products
 from feedgauge.sources.reports import publish
+from feedgauge.sources.tables import Table
 from feedgauge.timeline import ALL_DAYS, TODAY, Period
 
 ACTION = ("user_id", "post_id", "action")
@@ -23,14 +26,19 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("num_duplicates") > 1)
 
 
-def audit(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
+def missing_values(log: DataFrame) -> DataFrame:
+    """Per `day`, null for rows without a time: `total_rows` and the nulls in each column."""
+    missing = [F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in log.columns]
+    return log.groupBy(utc_day().alias("day")).agg(F.count("*").alias("total_rows"), *missing)
+
+
+def audit(missing: DataFrame, duplicates: DataFrame) -> DataFrame:
     """One row per check: the nulls in each column, the repeated keys and their surplus rows."""
-    missing = [F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in rows.columns]
     repeats = duplicates.agg(
         F.count("*").alias("duplicate_keys"),
         F.zeroifnull(F.sum(F.col("num_duplicates") - 1)).alias("surplus_rows"),
     )
-    figures = stack([rows.agg(F.count("*").alias("total_rows"), *missing), repeats])
+    figures = stack([missing.agg(*sums(*missing.drop("day").columns)), repeats])
     return (
         figures.agg(*(F.max(name).alias(name) for name in figures.columns))
         .unpivot("total_rows", None, "check_name", "found")
@@ -40,9 +48,7 @@ def audit(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def duplicate_action_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed actions recorded more than once for the same user, post and moment."""
-    # Nearly every key is unique, so the count spills and sorts: fastest with time leading.
-    repeated = duplicate_keys(read_feed(spark, data_dir), ["time", *ACTION])
-    return repeated.select(*ACTION, "time", "num_duplicates")
+    return _repeated_actions(read_feed(spark, data_dir)).drop("day")
 
 
 def feed_quality_audit(
@@ -51,10 +57,22 @@ def feed_quality_audit(
     """Count the missing values in each column and the repeated actions in the whole feed log.
 
     Publishes the report `feed_quality` with the panels `checks`, which is returned, and
-    `duplicates`, the repeated keys themselves.
+    `duplicates`, the repeated keys themselves. Repeats never cross days, so the findings are kept
+    per day in `output_dir`, and later runs audit only the days on which the log has grown.
     """
-    duplicates = materialize(duplicate_action_keys(spark, data_dir))
-    panels = {"checks": audit(read_feed(spark, data_dir), duplicates), "duplicates": duplicates}
+    feed = read_feed(spark, data_dir)
+    missing, duplicates = missing_values(feed), _repeated_actions(feed)
+    if output_dir is None:
+        duplicates = materialize(duplicates)
+    else:
+        nulls = Table(spark, f"{output_dir}/feed_nulls", missing.schema, "day", small_partitions=True)
+        repeats = Table(spark, f"{output_dir}/feed_repeats", duplicates.schema, "day")
+        with Ledger(nulls).changed_days(feed) as grown:
+            if grown:
+                nulls.replace_partitions(missing_values(on_days(feed, grown)))
+                repeats.replace_partitions(_repeated_actions(on_days(feed, grown)))
+        missing, duplicates = nulls.read(), repeats.read()
+    panels = {"checks": audit(missing, duplicates), "duplicates": duplicates.drop("day")}
     return publish(output_dir, "feed_quality", today, panels)["checks"]
 
 
@@ -88,3 +106,9 @@ def user_attribute_conflicts(
         .select("day", "user_id", findings)
         .where(F.col("value_count") > 1)
     )
+
+
+def _repeated_actions(feed: DataFrame) -> DataFrame:
+    # Nearly every key is unique, so the count spills and sorts: fastest with time leading.
+    repeated = duplicate_keys(feed, ["time", *ACTION])
+    return repeated.select(*ACTION, "time", "num_duplicates", utc_day().alias("day"))

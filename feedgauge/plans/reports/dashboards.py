@@ -5,24 +5,27 @@ and `value`. A chart is drawn by filtering on its name.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.metrics import ctr_pct, likes, sums, views
+from feedgauge.functions.metrics import ctr_pct, sums
 from feedgauge.functions.segments import MISSING_LABEL, ROLLUP_AGES
 from feedgauge.functions.times import bucket_from_number, bucket_number, bucket_start, utc_day
 from feedgauge.operators.reshape import by_dimension, by_metric, stack
 from feedgauge.plans.profiling.posts import post_metrics
-from feedgauge.plans.retention.lifecycle import lifecycle
-from feedgauge.session import materialize
-from feedgauge.sources.logs import identified, read_feed, read_products
+from feedgauge.plans.reports.visits import (
+    ATTRIBUTES,
+    COUNTERS,
+    VisitHistory,
+    counters,
+    visit_history,
+)
+from feedgauge.sources.logs import read_feed, read_products
 from feedgauge.sources.reports import publish
 from feedgauge.timeline import DAY, NOW, SLOT, Period, as_utc, floor_to, midnight
 
-ATTRIBUTES = ("os", "gender", "source", "age")
-COUNTERS = ("actions", "likes", "views")
 DAYS_BACK = {"today": 0, "yesterday": 1, "week_before": 7}
 TOP_POSTS = 100
 
@@ -38,57 +41,47 @@ def dashboard_extracts(
     """Build the tables behind the strategic and the operational dashboard of both products.
 
     The strategic one follows complete days over the whole history, in the charts `daily_total`,
-    `daily_<attribute>` and `lifecycle`. The operational one follows today: `intraday` sets
-    its quarter hours against those of yesterday and of a week before, and `top_posts` lists its
-    most viewed posts. Both are published as panels of the report `dashboards` and are returned
-    together.
+    `daily_<attribute>` and `lifecycle`. Later runs with the same `output_dir` aggregate only the
+    days on which a log has grown. The other is `operational_dashboard`. Both are published as
+    panels of the report `dashboards` and are returned together.
     """
     now = as_utc(now)
-    today = now.date()
-    visits = materialize(_visits(read_products(spark, data_dir, Period.before(today))))
-    compared_days = Period.covering(today - days * DAY for days in DAYS_BACK.values())
-    intraday = _intraday(read_products(spark, data_dir, *compared_days), now)
-    leaders = _top_posts(read_feed(spark, data_dir, Period(today, today)), now, top_posts)
+    history = visit_history(spark, data_dir, now.date(), output_dir)
     dashboards = {
-        "strategic": stack([_daily(_daily_segments(visits)), _lifecycle(visits, today)]),
-        "operational": stack([intraday, leaders]),
+        "strategic": stack([_daily(history), _lifecycle(history)]),
+        "operational": operational_dashboard(spark, data_dir, now=now, top_posts=top_posts),
     }
-    stored = publish(output_dir, "dashboards", today, dashboards)
+    stored = publish(output_dir, "dashboards", now.date(), dashboards)
     return stack(rows.select(F.lit(name).alias("dashboard"), "*") for name, rows in stored.items())
 
 
-def _visits(actions: DataFrame) -> DataFrame:
-    """The logs reduced to counters per user, product, day (as `time`) and set of attributes."""
-    day = bucket_start("time", DAY).alias("time")
-    return identified(actions).groupBy("user_id", "product", day, *ATTRIBUTES).agg(*_counters())
-
-
-def _daily_segments(visits: DataFrame) -> DataFrame:
-    """Users, new users and activity per product, day and set of attributes.
+def operational_dashboard(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, top_posts: int = TOP_POSTS
+) -> DataFrame:
+    """Today's charts alone, which read three days and so can be refreshed every few minutes.
 
-    A user counts once a day, under the attributes of most of their actions, so segments add up.
+    `intraday` sets today's quarter hours against those of yesterday and of a week before, and
+    `top_posts` lists its most viewed posts.
     """
-    day = F.col("period_start")
-    main_attributes_first = Window.partitionBy("user_id", "product").orderBy(
-        day, F.desc("actions"), *ATTRIBUTES
-    )
-    previous_day = F.col("previous_day")
-    return (
-        visits.withColumnRenamed("time", "period_start")
-        .withColumn("previous_day", F.lag(day).over(main_attributes_first))
-        .withColumn("age", ROLLUP_AGES.label("age"))
-        .groupBy("product", day, *ATTRIBUTES)
-        .agg(
-            F.count_if(~previous_day.eqNullSafe(day)).alias("users"),
-            F.count_if(previous_day.isNull()).alias("new_users"),
-            *sums(*COUNTERS),
-        )
-    )
+    now = as_utc(now)
+    today = now.date()
+    compared_days = Period.covering(today - days * DAY for days in DAYS_BACK.values())
+    intraday = _intraday(read_products(spark, data_dir, *compared_days), now)
+    leaders = _top_posts(read_feed(spark, data_dir, Period(today, today)), now, top_posts)
+    return stack([intraday, leaders])
 
 
-def _daily(segments: DataFrame) -> DataFrame:
+def _daily(history: VisitHistory) -> DataFrame:
     totals = ["users", "new_users", *COUNTERS]
-    with_total = segments.withColumn("total", F.lit("all"))
+    newcomers = history.first_visits.groupBy("product", "day", *ATTRIBUTES)
+    segments = stack([history.segments, newcomers.agg(F.count("*").alias("new_users"))])
+    with_total = segments.withColumns(
+        {
+            "total": F.lit("all"),
+            "age": ROLLUP_AGES.label("age"),
+            "period_start": bucket_from_number(F.unix_date("day"), DAY),
+        }
+    )
     days = (
         by_dimension(with_total, ["total", *ATTRIBUTES], keep=["product", "period_start", *totals])
         .fillna(MISSING_LABEL, "dimension_value")
@@ -101,8 +94,8 @@ def _daily(segments: DataFrame) -> DataFrame:
     return _chart(_with_feed_metrics(days), name, metrics, segment=F.col("dimension_value"))
 
 
-def _lifecycle(visits: DataFrame, today: date) -> DataFrame:
-    weeks = lifecycle(visits, today, by=["product"])
+def _lifecycle(history: VisitHistory) -> DataFrame:
+    weeks = history.lifecycle()
     weeks = weeks.withColumn("period_start", bucket_from_number(F.unix_date("week"), DAY))
     return _chart(weeks, "lifecycle", ["new_users", "retained_users", "lost_users"])
 
@@ -114,7 +107,7 @@ def _intraday(actions: DataFrame, now: datetime) -> DataFrame:
     slots = (
         actions.where(F.col("time") < floor_to(now, SLOT))
         .groupBy("product", bucket_start("time", SLOT).alias("slot"))
-        .agg(F.count_distinct("user_id").alias("users"), *_counters())
+        .agg(F.count_distinct("user_id").alias("users"), *counters())
         .withColumn("period_start", bucket_from_number(slot_today, SLOT))
     )
     label = F.coalesce(*(F.when(days_back == days, name) for name, days in DAYS_BACK.items()))
@@ -132,10 +125,6 @@ def _top_posts(todays_feed: DataFrame, now: datetime, count: int) -> DataFrame:
     return _chart(leaders, "top_posts", ["likes", "views", "ctr_pct"], segment=post)
 
 
-def _counters() -> list[Column]:
-    return [F.count("*").alias("actions"), likes(), views()]
-
-
 def _with_feed_metrics(rows: DataFrame) -> DataFrame:
     """Add CTR, and blank the feed's counters on the messenger's rows."""
     in_feed = F.col("product") == "feed"

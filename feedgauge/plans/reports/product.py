@@ -13,11 +13,11 @@ from feedgauge.functions.metrics import ctr_pct, likes, percent, views
 from feedgauge.functions.times import utc_day
 from feedgauge.operators.density import density_at_values
 from feedgauge.operators.reshape import fan_out, stack
-from feedgauge.plans.retention.lifecycle import weekly_lifecycle
+from feedgauge.plans.reports.visits import visit_history
 from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed, read_messages
 from feedgauge.sources.reports import publish
-from feedgauge.timeline import TODAY, Period
+from feedgauge.timeline import DAY, TODAY, Period
 
 REPORT_DAYS = 30
 ATTRIBUTES = ("age", "gender", "os", "source")
@@ -32,7 +32,11 @@ def user_days_by_product(feed: DataFrame, messages: DataFrame) -> DataFrame:
     keys = [utc_day().alias("day"), "user_id", *ATTRIBUTES]
     feed_days = identified(feed).groupBy(*keys).agg(likes(), views())
     message_days = identified(messages).groupBy(*keys).agg(F.count("*").alias("sent"))
+    return _with_shared_days(stack([feed_days, message_days]))
 
+
+def _with_shared_days(days: DataFrame) -> DataFrame:
+    """Tag days that have `likes` and `views`, or else `sent`, and add the shared ones."""
     in_feed, sent_that_day = F.col("sent").isNull(), F.col("sent_that_day")
     own_product = F.when(in_feed, "feed").otherwise("message")
     shared = F.when(in_feed & sent_that_day.isNotNull(), "shared")
@@ -43,8 +47,7 @@ def user_days_by_product(feed: DataFrame, messages: DataFrame) -> DataFrame:
         ]
     )
     return (
-        stack([feed_days, message_days])
-        .withColumn("sent_that_day", F.sum("sent").over(Window.partitionBy("user_id", "day")))
+        days.withColumn("sent_that_day", F.sum("sent").over(Window.partitionBy("user_id", "day")))
         .select("*", products)
         .dropna(subset="product")
         .select("product", "day", "user_id", *ATTRIBUTES, "likes", "views", "messages_sent")
@@ -147,14 +150,22 @@ def product_report(
     """Publish the product report on feed, messenger and shared users.
 
     The report `product` has the panels `engagement` (CTR, views per user and ads share), which
-    is returned, `shared_by_os`, `lifecycle` and `ages`.
+    is returned, `shared_by_os`, `lifecycle` and `ages`. Later runs with the same `output_dir`
+    aggregate only the days on which a log has grown, and share that work with the dashboards.
     """
-    user_days = product_user_days(spark, data_dir, today=today, days=days)
-    segments = materialize(audience_segments(user_days))
+    history = visit_history(spark, data_dir, today, output_dir)
+    in_feed = F.col("product") == "feed"
+    recent = history.visits.dropna(subset="user_id").where(F.col("day") >= today - days * DAY)
+    user_days = recent.select(
+        *("day", "user_id", *ATTRIBUTES),
+        *(F.when(in_feed, F.col(name)).alias(name) for name in ("likes", "views")),
+        F.when(~in_feed, F.col("actions")).alias("sent"),
+    )
+    segments = materialize(audience_segments(_with_shared_days(user_days)))
     panels = {
         "engagement": engagement_panel(segments),
         "shared_by_os": shared_os_panel(segments),
-        "lifecycle": weekly_lifecycle(spark, data_dir, today=today),
+        "lifecycle": history.lifecycle().where(in_feed).drop("product"),
         "ages": age_panel(segments),
     }
     return publish(output_dir, "product", today, panels)["engagement"]

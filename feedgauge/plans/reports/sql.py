@@ -74,7 +74,7 @@ WITH logs AS (
 ), history AS (
     SELECT *, min(day) OVER (PARTITION BY product, user_id) AS start_day,
         count(*) OVER (PARTITION BY product, {_USER_DAY}) AS alike
-    FROM logs WHERE {IDENTIFIED} AND day < '2023-08-01'
+    FROM logs WHERE day < '2023-08-01'
 ), ranked AS (
     SELECT *, 1 = rank() OVER (
         PARTITION BY product, user_id, day
@@ -115,3 +115,7 @@ UNION ALL SELECT 'operational', 'top_posts', product, TIMESTAMP '2023-08-01', po
     metric, value
 FROM {metrics("posts", "likes views ctr_pct")}
 """
+
+OPERATIONAL_DASHBOARD_SQL = f"""
+SELECT * EXCLUDE (dashboard) FROM ({DASHBOARD_EXTRACTS_SQL}) WHERE dashboard = 'operational'
+"""
