@@ -1,18 +1,18 @@
 """A Poisson mixture of event counts over exposures, fitted per group."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.session import materialize
 
-MAX_CELLS_PER_TASK = 1_000_000
-TOTALS = ["units", "events", "exposure"]
-TOTALS_SCHEMA = "group string, component string, units double, events double, exposure double"
-MODEL_SCHEMA = "group string, component string, units bigint, weight double, rate double"
+
+class _Component(NamedTuple):
+    weight: float
+    rate: float
 
 
 def poisson_mixture(
@@ -22,68 +22,65 @@ def poisson_mixture(
     exposure: str,
     start_rates: Mapping[str, float],
     iterations: int,
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
 ) -> DataFrame:
     """Fit `events ~ Poisson(exposure * rate)` with several rates, by expectation-maximisation.
 
-    Returns the number of `units`, and the `weight` and `rate` of each named `component`, per value
-    of the text column `by`. Units are first reduced to cells of equal counts, which is all that
-    the fit needs. While the cells are few, each group iterates within one task. Beyond
-    `max_cells_per_task`, every iteration is a pass of the cluster over all cells.
+    Returns the number of `units`, and the `weight` and `rate` of each named `component`, for each
+    of the few values of the text column `by`, null included. Units are first reduced to cells of
+    equal counts. Every iteration is one aggregate over all cells, and only the models, a few
+    numbers per group, travel between them.
     """
-    if iterations < 1:
-        raise ValueError("a fit needs at least one iteration")
+    if iterations < 1 or len(start_rates) < 2:
+        raise ValueError("a fit needs at least one iteration and two components")
     counts = units.select(by, events, exposure).toDF("group", "events", "exposure")
     cells = materialize(counts.groupBy(*counts.columns).count())
-    start = pd.DataFrame({"weight": 1 / len(start_rates), "rate": dict(start_rates)})
-    start.index.name = "component"
-    fit = _fit_each_group if cells.count() <= max_cells_per_task else _fit_across_tasks
-    return fit(cells, start, iterations).withColumnRenamed("group", by)
-
-
-def _fit_each_group(cells: DataFrame, start: pd.DataFrame, iterations: int) -> DataFrame:
-    def fit(key: tuple, group_cells: pd.DataFrame) -> pd.DataFrame:
-        model = start
-        for _ in range(iterations):
-            model = _maximise(model, _expect(model, group_cells))
-        return model.reset_index().assign(group=key[0])
-
-    return cells.groupBy("group").applyInPandas(fit, MODEL_SCHEMA)
-
-
-def _fit_across_tasks(cells: DataFrame, start: pd.DataFrame, iterations: int) -> DataFrame:
-    """Only the models, a few numbers per group, travel between the passes."""
-    models: dict[str, pd.DataFrame] = {}
-
-    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, part in batch.groupby("group"):
-                yield _expect(models.get(group, start), part).reset_index().assign(group=group)
-
-    for _ in range(iterations):
-        parts = cells.mapInPandas(expect, TOTALS_SCHEMA).groupBy("group", "component")
-        totals = parts.agg(*(F.sum(name).alias(name) for name in TOTALS)).toPandas()
-        for group, part in totals.set_index("component").groupby("group"):
-            models[group] = _maximise(models.get(group, start), part)
-    fitted = pd.concat(models, names=["group"]).reset_index()
-    return cells.sparkSession.createDataFrame(fitted, MODEL_SCHEMA)
+    sizes = dict(cells.groupBy("group").sum("count").collect())
+    numbers = (F.when(F.col("group").eqNullSafe(name), n) for n, name in enumerate(sizes))
+    numbered = cells.withColumn("number", F.coalesce(*numbers, F.lit(0)))
+
+    models = [[_Component(1 / len(start_rates), rate) for rate in start_rates.values()]] * len(sizes)
+    for _ in range(iterations if sizes else 0):
+        models = [_maximise(*each) for each in zip(models, _expect(numbered, models))]
+    fitted = [
+        (group, name, size, *component)
+        for (group, size), model in zip(sizes.items(), models)
+        for name, component in zip(start_rates, model)
+    ]
+    schema = f"{by} string, component string, units bigint, weight double, rate double"
+    return units.sparkSession.createDataFrame(fitted, schema)
+
+
+def _expect(cells: DataFrame, models: Sequence[Sequence[_Component]]) -> list[list]:
+    """Per group and component, the units, events and exposure that it accounts for.
+
+    The expressions are text because building them anew as columns would cost more than the pass.
+    """
 
+    def of_group(values: Sequence[float]) -> str:
+        return f"array({', '.join(f"double('{value}')" for value in values)})[number]"
 
-def _expect(model: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-    """The units, events and exposure of the cells that each component accounts for."""
-    weights, rates = model[["weight", "rate"]].to_numpy().T
-    count, events, exposure = cells[["count", "events", "exposure"]].to_numpy(float).T
     # In logs, since the likelihood of a busy account underflows. 0 * log(0) is taken as 0.
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = np.where(events > 0, np.outer(np.log(rates), events), 0.0)
-        score = np.log(weights)[:, None] + evidence - np.outer(rates, exposure)
-    membership = np.exp(score - np.logaddexp.reduce(score))
-    per_cell = np.column_stack([count, count * events, count * exposure])
-    return pd.DataFrame(membership @ per_cell, index=model.index, columns=TOTALS)
+    scores = {
+        f"score_{n}": f"{of_group([_log(each.weight) for each in component])}"
+        f" + if(events > 0, events * {of_group([_log(each.rate) for each in component])}, 0)"
+        f" - exposure * {of_group([each.rate for each in component])}"
+        for n, component in enumerate(zip(*models))
+    }
+    odds = [f"exp({name} - greatest({', '.join(scores)}))" for name in scores]
+    members = (f"count * {each} / ({' + '.join(odds)})" for each in odds)
+    totals = (F.expr(f"array(sum({m}), sum({m} * events), sum({m} * exposure))") for m in members)
+    scored = cells.selectExpr("*", *(f"{score} AS {name}" for name, score in scores.items()))
+    return [components for _, *components in sorted(scored.groupBy("number").agg(*totals).collect())]
+
+
+def _maximise(model: Sequence[_Component], totals: Sequence[Sequence[float]]) -> list[_Component]:
+    """The next weights and rates. A component without exposure keeps its rate."""
+    all_units = sum(units for units, _, _ in totals)
+    return [
+        _Component(units / all_units, events / exposure if exposure else last.rate)
+        for last, (units, events, exposure) in zip(model, totals)
+    ]
 
 
-def _maximise(model: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
-    """The next weights and rates. A component without exposure keeps its rate."""
-    units = totals["units"].sum()
-    rates = (totals["events"] / totals["exposure"]).where(totals["exposure"] > 0, model["rate"])
-    return pd.DataFrame({"units": round(units), "weight": totals["units"] / units, "rate": rates})
+def _log(value: float) -> float:
+    return math.log(value) if value else -math.inf

@@ -230,11 +230,11 @@ def test_mixture_matches_a_loop_over_users(spark, data_dir):
     assert_mixture(shapes.ctr_mode_mixture(spark, data_dir), iterations=50)
 
 
-def test_mixture_spread_over_tasks_gives_the_same_fit(spark):
+def test_mixture_treats_null_as_a_group_like_any_other(spark):
     rows = [(arm, *unit) for arm, units in UNITS.items() for unit in units.tolist() if unit[1] > 0]
-    units = frame(spark, "arm string, likes bigint, views bigint", rows)
-    modes = poisson_mixture(units, "arm", "likes", "views", START_RATES, 3, max_cells_per_task=70)
-    assert_mixture(modes, iterations=3)
+    units = frame(spark, "arm string, likes bigint, views bigint", rows).replace("target", None)
+    modes = poisson_mixture(units, "arm", "likes", "views", START_RATES, 3)
+    assert_mixture(modes.fillna("target"), iterations=3)
 
 
 def test_mixture_survives_arms_without_likes_and_components_without_members(spark):
