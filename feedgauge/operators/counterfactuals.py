@@ -63,12 +63,17 @@ def structural_impact(
     The model follows Brodersen et al. (2015): a drifting level, plus a regression on the control,
     plus noise. The control carries the weekly pattern. `probability_positive` is the posterior
     chance that the cumulative effect so far is above zero.
+
+    A training step whose `observed` is null is missing: the level drifts on, but learns nothing.
+    A series that was never above zero in training gives no evidence, and gets nulls.
     """
     tails = [(1 - credibility) / 2, (1 + credibility) / 2]
 
     def fit(one: pd.DataFrame) -> pd.DataFrame:
         one = one.sort_values("step")
         before, after = one[one["step"] < 0], one[one["step"] >= 0]
+        if not (before["observed"] > 0).any():
+            return after.drop(columns="stream").assign(**dict.fromkeys(POSTERIOR_COLUMNS, np.nan))
         random = np.random.default_rng(int(one["stream"].iloc[0]) % 2**64)
         expected = _counterfactual_draws(before, after["control"].to_numpy(float), draws, random)
         effect = after["observed"].to_numpy(float) - expected
@@ -90,12 +95,13 @@ def _counterfactual_draws(
     before: pd.DataFrame, future_control: np.ndarray, draws: int, random: np.random.Generator
 ) -> np.ndarray:
     """Paths from the posterior predictive distribution, one row per draw."""
-    observed, control = before[["observed", "control"]].to_numpy(float).T
+    values, regressors = before[["observed", "control"]].to_numpy(float).T
+    observed, control = values[~np.isnan(values)], regressors[~np.isnan(values)]
     unit = observed.std() or 1.0
     # A control that never moved says nothing about its coefficient, so it is left out.
     control_unit = control.std() or np.inf
     state, covariance, squares, chances = _filter(
-        (observed - observed.mean()) / unit, (control - control.mean()) / control_unit
+        (values - observed.mean()) / unit, (regressors - control.mean()) / control_unit
     )
 
     pick = random.choice(len(DRIFT_RATIOS), size=draws, p=chances)
@@ -124,6 +130,8 @@ def _filter(observed: np.ndarray, control: np.ndarray) -> tuple[np.ndarray, ...]
     for value, regressor in zip(observed, control):
         design = np.array([1.0, regressor])
         covariance[:, 0, 0] += DRIFT_RATIOS
+        if np.isnan(value):
+            continue
         leverage = covariance @ design
         spread = leverage @ design + 1
         surprise = value - state @ design
@@ -131,6 +139,7 @@ def _filter(observed: np.ndarray, control: np.ndarray) -> tuple[np.ndarray, ...]
         covariance -= leverage[:, :, None] * leverage[:, None, :] / spread[:, None, None]
         squares += surprise**2 / spread
         log_spread += np.log(spread)
-    evidence = -(log_spread + (PRIOR_OBSERVATIONS + len(observed)) * np.log(squares)) / 2
+    freedom = PRIOR_OBSERVATIONS + np.count_nonzero(~np.isnan(observed))
+    evidence = -(log_spread + freedom * np.log(squares)) / 2
     chances = np.exp(evidence - evidence.max())
     return state, covariance, squares, chances / chances.sum()

@@ -6,7 +6,7 @@ weeks before it tells what its audience would have been without the campaign.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.times import utc_day
@@ -38,9 +38,19 @@ def campaign_impact_bayesian(
     """Each campaign's effect with 95% credible intervals, from a structural time-series model.
 
     A campaign's last row holds its verdict: the total effect, its interval, and the probability
-    that it is positive.
+    that it is positive. The model does not learn from days on which another campaign ran in the
+    city, nor from days without any users at all. A city that had no users gets nulls.
     """
-    series = _campaign_series(spark, data_dir, today, training_days)
+    campaigns, day = read_table(spark, data_dir, "campaigns"), F.col("day")
+    runs = F.collect_list(F.struct("start_day", "end_day")).over(Window.partitionBy("city"))
+    treated = F.exists("runs", lambda run: day.between(run.start_day, F.coalesce(run.end_day, day)))
+    usable = (F.col("step") >= 0) | ~treated & (F.col("observed") + F.col("control") > 0)
+    series = (
+        _campaign_series(spark, data_dir, today, training_days)
+        .join(campaigns.select("campaign_id", runs.alias("runs")), "campaign_id")
+        .withColumn("observed", F.when(usable, F.col("observed")))
+        .drop("runs")
+    )
     return _as_report(structural_impact(series, ["campaign_id"], seed))
 
 

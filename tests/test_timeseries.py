@@ -5,7 +5,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from feedgauge.operators.counterfactuals import regression_impact, structural_impact
+from feedgauge.operators.counterfactuals import (
+    POSTERIOR_COLUMNS,
+    regression_impact,
+    structural_impact,
+)
 from feedgauge.operators.decomposition import decompose
 from feedgauge.operators.forecasting import hourly_count_forecast
 from feedgauge.operators.series import fill_gaps, missing_runs
@@ -180,5 +184,5 @@ def test_bayesian_impact_finds_the_campaign_that_worked_and_repeats_itself(spark
     assert days == records(campaigns.campaign_impact_bayesian(spark, logs.path))
     worked, idle, unpopulated = (row for row in days if row["day"] == date(2023, 7, 31))
     assert 0 < worked["cumulative_effect_low"] < 12 * 25 < worked["cumulative_effect_high"]
-    for row in (idle, unpopulated):
-        assert row["cumulative_effect_low"] <= 0 <= row["cumulative_effect_high"]
+    assert idle["cumulative_effect_low"] <= 0 <= idle["cumulative_effect_high"]
+    assert {unpopulated[name] for name in POSTERIOR_COLUMNS} == {None}
