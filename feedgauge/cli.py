@@ -37,6 +37,7 @@ READERS: dict[type, tuple[Callable[[str], object], str]] = {
     tuple: (pair, "CONTROL:TARGET"),
     Experiment: (experiment, "CONTROL:TARGET@FIRST..LAST"),
     Mapping: (json.loads, "JSON"),
+    Sequence: (json.loads, "JSON"),
 }
 
 

@@ -94,16 +94,18 @@ def bin_number(value: Column, low: Column, high: Column, bins: Column | int) ->
 
 
 def histogram(
-    counts: DataFrame, by: Sequence[str], bins: int | None, split: Sequence[str] = ()
+    counts: DataFrame, by: Sequence[str], bins: Column | int | None, split: Sequence[str] = ()
 ) -> DataFrame:
     """Non-empty equal-width bins over each group's range: `bin`, `bin_low`, `bin_high`, `n`.
 
     The parts of a group named by `split` are counted apart but share its bins. With `bins=None`
-    each group gets a number of bins that suits its size and spread.
+    each group gets a number of bins that suits its size and spread; a column computes that number
+    from the group's `five_numbers`.
     """
-    if bins is None:
+    if not isinstance(bins, int):
+        rule = _automatic_bins() if bins is None else bins
         totals = counts.groupBy(*by, "value").agg(F.sum("n").alias("n")) if split else counts
-        ranges = five_numbers(totals, by).withColumn("bins", _automatic_bins())
+        ranges = five_numbers(totals, by).withColumn("bins", rule)
     else:
         extremes = F.min("value").alias("min_value"), F.max("value").alias("max_value")
         ranges = counts.groupBy(*by).agg(*extremes).withColumn("bins", F.lit(bins))

@@ -4,7 +4,7 @@ The input has an `arm` and a `value` column, and each group named by `by` is one
 are skipped. An undefined test has null statistics.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +33,20 @@ def welch_test(samples: DataFrame, by: Sequence[str]) -> DataFrame:
     per_test = samples.groupBy(*by).agg(
         *(of(in_arm(arm)).alias(f"{name}_{arm}") for name, of in moments.items() for arm in ARMS)
     )
-    error = {arm: F.try_divide(f"var_{arm}", f"n_{arm}") for arm in ARMS}
+    t, df = welch_statistics(*({arm: F.col(f"{name}_{arm}") for arm in ARMS} for name in moments))
+    tested = per_test.withColumns({"t": t, "df": df})
+    return tested.withColumn("p_value", student_two_sided(F.col("t"), F.col("df")))
+
+
+def welch_statistics(
+    sizes: Mapping[str, Column], means: Mapping[str, Column], variances: Mapping[str, Column]
+) -> tuple[Column, Column]:
+    """Welch's t and its degrees of freedom, from the moments of each arm."""
+    error = {arm: F.try_divide(variances[arm], sizes[arm]) for arm in ARMS}
     squared_error = error[CONTROL] + error[TARGET]
-    spread = sum(F.try_divide(error[arm] ** 2, F.col(f"n_{arm}") - 1) for arm in ARMS)
-    return per_test.withColumns(
-        {
-            "t": F.try_divide(F.col("mean_control") - F.col("mean_target"), F.sqrt(squared_error)),
-            "df": F.try_divide(squared_error**2, spread),
-        }
-    ).withColumn("p_value", student_two_sided(F.col("t"), F.col("df")))
+    spread = sum(F.try_divide(error[arm] ** 2, sizes[arm] - 1) for arm in ARMS)
+    t = F.try_divide(means[CONTROL] - means[TARGET], F.sqrt(squared_error))
+    return t, F.try_divide(squared_error**2, spread)
 
 
 def mann_whitney_test(samples: DataFrame, by: Sequence[str]) -> DataFrame:

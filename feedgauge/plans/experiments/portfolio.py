@@ -33,6 +33,7 @@ def experiment_registry_readout(
     users, experiments = _participants(spark, data_dir, today)
     users = materialize(users)
     totals = users.groupBy("experiment_id").agg(
+        *(F.count(f"{arm}_views").alias(f"{arm}_units") for arm in ARMS),
         F.count_if("in_both").alias("users_in_both"),
         F.try_divide(F.sum("control_likes"), F.sum("control_views")).alias("control_ctr"),
         F.try_divide(F.sum("target_likes"), F.sum("target_views")).alias("target_ctr"),
@@ -43,8 +44,7 @@ def experiment_registry_readout(
     samples = users.join(broadcast_if_small(totals, experiments), "experiment_id")
     return welch_test(samples.select(*totals.columns, values), totals.columns).select(
         "experiment_id",
-        "n_control",
-        "n_target",
+        *(F.col(f"{arm}_units").alias(f"n_{arm}") for arm in ARMS),
         "users_in_both",
         "control_ctr",
         "target_ctr",

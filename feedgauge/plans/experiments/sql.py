@@ -220,7 +220,9 @@ SELECT *, p_value <= 0.001 AS mismatch FROM tests
 
 EXPERIMENT_REGISTRY_READOUT_SQL = f"""
 WITH {_CALENDAR_UNITS}, totals AS (
-    SELECT experiment_id, count(user_id) - count(DISTINCT user_id) AS users_in_both,
+    SELECT experiment_id, count(*) FILTER (arm = 'control') AS n_control,
+        count(*) FILTER (arm = 'target') AS n_target,
+        count(user_id) - count(DISTINCT user_id) AS users_in_both,
         sum(likes) FILTER (arm = 'control') / nullif(sum(views) FILTER (arm = 'control'), 0)
             AS control_ctr,
         sum(likes) FILTER (arm = 'target') / nullif(sum(views) FILTER (arm = 'target'), 0)
@@ -230,6 +232,24 @@ WITH {_CALENDAR_UNITS}, totals AS (
     SELECT experiment_id, arm, likes - control_ctr * views AS value
     FROM totals LEFT JOIN units USING (experiment_id)
 )
-SELECT experiment_id, n_control, n_target, users_in_both, control_ctr, target_ctr, t, df, p_value
+SELECT totals.*, t, df, p_value
 FROM totals JOIN {_welch("samples", "experiment_id")} USING (experiment_id)
 """
+
+EXPERIMENT_UNIT_SUMMARY_SQL = f"""
+WITH units AS (
+    SELECT if(day < '2023-06-30', 'aa', 'ab') AS period, exp_group::VARCHAR AS arm,
+        {LIKES} AS likes, {VIEWS} AS views
+    FROM {FEED}
+    WHERE user_id IS NOT NULL AND arm IS NOT NULL AND day BETWEEN '2023-06-23' AND '2023-07-06'
+    GROUP BY period, arm, user_id
+), measured AS (
+    SELECT period, arm, unnest(['likes', 'views', 'ctr']) AS metric,
+        unnest([likes, views, likes / nullif(views, 0)]) AS value
+    FROM (FROM units UNION ALL SELECT * REPLACE ('1+2' AS arm) FROM units WHERE arm IN ('1', '2'))
+)
+SELECT period, arm, metric, count(value) AS units, avg(value) AS mean, stddev_samp(value) AS stddev,
+    min(value) AS min_value, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+    quantile_cont(value, 0.75) AS q3, max(value) AS max_value
+FROM measured GROUP BY period, arm, metric
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import hash_bucket
 from feedgauge.functions.metrics import ctr, likes, percent, sample_variance, sums, views
-from feedgauge.operators.distributions import five_numbers
+from feedgauge.functions.times import utc_day
+from feedgauge.operators.distributions import describe, five_numbers
 from feedgauge.operators.ranking import frequencies
 from feedgauge.operators.reshape import by_metric, fan_out, stack
 from feedgauge.operators.significance import CONTROL, TARGET
@@ -157,3 +158,41 @@ def arm_summary(
         "stddev_ctr",
         "median_ctr",
     )
+
+
+def experiment_unit_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: Experiment = AB_TEST,
+    untreated: Period = AA_WEEK,
+) -> DataFrame:
+    """Likes, views and CTR per user in every group, before (`aa`) and during (`ab`) an experiment.
+
+    A maximum far above the third quartile gives away an automated account. A further arm, named
+    like `1+2`, pools the experiment's two groups. The two periods must not overlap.
+    """
+    if set(untreated.days()) & set(experiment.period.days()):
+        raise ValueError(f"{untreated} overlaps the experiment")
+    period = F.when(utc_day().between(untreated.first, untreated.last), "aa").otherwise("ab")
+    group, compared = F.col("exp_group"), (experiment.control, experiment.target)
+    pooled = F.when(group.isin(*compared), "+".join(map(str, compared)))
+    metrics = {"likes": F.col("likes"), "views": F.col("views"), "ctr": ctr()}
+    keys = ["period", "arm", "metric"]
+    counts = materialize(
+        identified(read_feed(spark, data_dir, untreated, experiment.period))
+        .where(group.isNotNull())
+        .groupBy(period.alias("period"), group, "user_id")
+        .agg(likes(), views())
+        .withColumn("arm", F.explode(F.array_compact(F.array(group.cast("string"), pooled))))
+        .select("*", fan_out({"metric": n, "value": v.cast("double")} for n, v in metrics.items()))
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("n"))
+    )
+    figures = ["mean", "stddev", "min_value", "q1", "median", "q3", "max_value"]
+    return (
+        counts.select(keys)
+        .distinct()
+        .join(describe(counts.dropna(subset="value"), keys), keys, "left")
+        .select(*keys, F.zeroifnull("count").alias("units"), *figures)
+    )

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from feedgauge.functions.metrics import ctr, likes, percent, sums, views
 from feedgauge.functions.segments import RETENTION_AGES, SOURCES
 from feedgauge.functions.times import utc_day
+from feedgauge.operators.distributions import EDGE_TOLERANCE, histogram
 from feedgauge.operators.reshape import by_each_value, fan_out
+from feedgauge.session import materialize
 from feedgauge.sources.logs import identified, read_feed
 from feedgauge.timeline import AD_CAMPAIGN_DAY, DAY, TODAY, WEEK, Period
 
@@ -148,6 +150,26 @@ def cohort_mean_gap(
     )
 
 
+def cohort_gap_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cohorts: Period = COHORTS,
+    last_day: date = LAST_FOLLOWED_DAY,
+) -> DataFrame:
+    """How the cohorts' mean gaps are distributed, which shows what a usual cohort is.
+
+    The number of bins is the larger of those by Sturges' and by Freedman and Diaconis' rule.
+    """
+    gaps = cohort_mean_gap(spark, data_dir, cohorts=cohorts, last_day=last_day)
+    counts = materialize(gaps.groupBy(F.col("mean_gap_pp").alias("value")).count().toDF("value", "n"))
+    spread, middle = F.col("max_value") - F.col("min_value"), F.col("q3") - F.col("q1")
+    by_spread = F.when(middle >= EDGE_TOLERANCE, spread * F.cbrt("count") / (2 * middle))
+    finer = F.ceil(F.greatest(F.log2("count") + 1, by_spread) - EDGE_TOLERANCE)
+    bins = F.when(spread >= EDGE_TOLERANCE, finer).otherwise(1)
+    return histogram(counts, [], bins).withColumnRenamed("n", "cohorts")
+
+
 def day_n_retention(
     spark: SparkSession, data_dir: str, *, today: date = TODAY, day_numbers: Sequence[int] = (7, 14)
 ) -> DataFrame:
@@ -286,4 +308,6 @@ def campaign_cohort_quality(
 
 
 def _stored_start_days(spark: SparkSession, first_seen: str) -> DataFrame:
-    return spark.read.parquet(first_seen).select("user_id", "start_day")
+    """Until the table is compacted, it may hold several rows for a user."""
+    stored = spark.read.parquet(first_seen)
+    return stored.groupBy("user_id").agg(F.min("start_day").alias("start_day"))

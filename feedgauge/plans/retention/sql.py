@@ -168,3 +168,18 @@ SELECT dimension_value AS city, * EXCLUDE (dimension, dimension_value),
     row_number() OVER (ORDER BY delta_users, dimension_value)::INT AS sort_position
 FROM ({DAU_DROP_DIAGNOSIS_SQL}) WHERE dimension = 'city' AND abs(delta_pp) > 0.1
 """
+
+COHORT_GAP_HISTOGRAM_SQL = f"""
+WITH gaps AS (SELECT mean_gap_pp AS x FROM ({COHORT_MEAN_GAP_SQL})), layout AS (
+    SELECT min(x) AS low, max(x) - low AS r, nullif(count(*), 0) AS n,
+        quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr,
+        if(r < 1e-9, 1,
+           ceil(greatest(log2(n) + 1, if(iqr < 1e-9, 0, r * cbrt(n) / (2 * iqr))) - 1e-9)) AS k
+    FROM gaps
+), binned AS (
+    SELECT *, if(r < 1e-9, 0, least(floor(k * (x - low) / r + 1e-9), k - 1))::INT AS bin
+    FROM gaps, layout
+)
+SELECT bin, low + bin * r / k AS bin_low, low + (bin + 1) * r / k AS bin_high, count(*) AS cohorts
+FROM binned GROUP BY ALL
+"""

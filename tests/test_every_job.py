@@ -26,10 +26,12 @@ WITHOUT_SQL = {
     "ab_test_scorecard",
     "bootstrap_comparison",
     "campaign_impact_bayesian",
+    "churn_risk_scores",
     "ctr_mode_mixture",
     "ctr_sample_histograms",
     "daily_users_decomposition",
     "engagement_quantiles_approx",
+    "experiment_power_simulation",
     "hourly_load_forecast",
     "hourly_users_decomposition",
     "poisson_bootstrap_ctr",
@@ -38,10 +40,12 @@ WITHOUT_SQL = {
     "user_day_posts_approx",
 }
 
-# Jobs that scan a log more than once, each time for other days or other columns.
+# Jobs that scan a log more than once, each time for other days or other columns. Those that
+# keep a ledger first count the rows of each day.
 SCANS = {
     "activity_rollup_backfill": 2,
     "activity_rollup_late_merge": 3,
+    "alert_baseline_update": 3,
     "campaign_cohort_quality": 2,
     "dashboard_extracts": 3,
     "dau_drop_diagnosis": 2,
@@ -50,8 +54,10 @@ SCANS = {
     "drop_user_groups": 2,
     "feed_quality_audit": 2,
     "hour_of_day_profile": 2,
-    "product_report": 2,
-    "slot_metrics_refresh": 2,
+    "operational_dashboard": 2,
+    "rollup_catalog_table": 2,
+    "slot_metrics_refresh": 3,
+    "user_first_seen_merge": 2,
 }
 
 
