@@ -16,9 +16,6 @@ from feedgauge.llm.batches import byte_view, chunks, offsets_of, ranges, run_sta
 from feedgauge.llm.bwt import Transform, merge, transform
 from feedgauge.llm.rolling import sliding_minima, window_hashes
 
-# Only text that repeats a short pattern keeps one anchor for this long.
-MAX_WINDOWS = 1024
-
 CUTS = "array<struct<offset: int, size: int, anchor: bigint, recurs: boolean>>"
 SHARD = """bucket bigint, previous binary, positions binary,
     strings array<struct<digest: binary, weight: bigint, size: bigint, padding: bigint>>"""
@@ -115,14 +112,17 @@ class Windows:
     def _cut(self, texts: pa.Array, seed_length: int) -> pa.Array:
         data, offsets = byte_view(texts)
         seeds = window_hashes(data, seed_length)
-        anchors = sliding_minima(seeds, self.length - seed_length + 1)
+        most = self.length - seed_length + 1
+        anchors = sliding_minima(seeds, most)
         starts = np.union1d(run_starts(anchors), offsets[offsets < len(anchors)])
         text = np.searchsorted(offsets, starts, "right") - 1
         ends = np.minimum(np.append(starts, len(data))[1:], offsets[text + 1] - self.length + 1)
 
-        parts = np.maximum(ends - starts + MAX_WINDOWS - 1, 0) // MAX_WINDOWS
-        starts = np.repeat(starts, parts) + MAX_WINDOWS * ranges(np.zeros_like(parts), parts)
-        ends, text = np.minimum(np.repeat(ends, parts), starts + MAX_WINDOWS), np.repeat(text, parts)
+        # One seed lies in `most` windows. A longer run repeats a pattern, and is cut into parts of
+        # that size so that most of them come out equal.
+        parts = np.maximum(ends - starts + most - 1, 0) // most
+        starts = np.repeat(starts, parts) + most * ranges(np.zeros_like(parts), parts)
+        ends, text = np.minimum(np.repeat(ends, parts), starts + most), np.repeat(text, parts)
         # Here an anchor leaves the window, and another with the same hash takes over.
         handovers = np.flatnonzero(seeds[: len(anchors)][:-1] == anchors[1:])
         columns = {
