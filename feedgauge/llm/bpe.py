@@ -42,13 +42,15 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def encode_documents(
-    documents: DataFrame, ranks: Ranks, frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame, ranks: Ranks, frequent_words: int = FREQUENT_WORDS, verify: bool = False
 ) -> DataFrame:
     """Add `token_ids`, the encoding of the whole `text` without special tokens.
 
     A null or empty text has no ids. Rows are matched to their words by `doc_id` and a hash of the
     text, so null ids, shared ids and repeated rows are all encoded right. `frequent_words` bounds
     the broadcast and has no effect on the result. Bytes that are not UTF-8 become U+FFFD.
+
+    With `verify`, the same tasks decode the ids again, and `round_trip` says if that gave the text.
     """
     spark = documents.sparkSession
     keys = {
@@ -69,10 +71,14 @@ def encode_documents(
         placed = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = keep(exploded.join(others, "word").groupBy(*keys).agg(placed.alias("rare_ids")))
 
+    tokens = spark.sparkContext.broadcast(_token_bytes(ranks))
+
     def reassemble(compressed: pa.Array, rare_ids: pa.Array) -> pa.Array:
         texts = _decompressed(compressed)
         ids = _reassembled(texts, rare_ids, frequent.value)
-        return pa.StructArray.from_arrays([texts, ids], names=["text", "ids"])
+        decoded = _decoded(ids, tokens.value) if verify else pa.nulls(len(ids), pa.binary())
+        intact = pc.equal(decoded, texts.view(pa.binary()))
+        return pa.StructArray.from_arrays([texts, ids, intact], names=["text", "ids", "intact"])
 
     # The texts are nearly all that this shuffle moves, and zstd beats its codec by a third.
     travelling = rows.select(
@@ -81,11 +87,13 @@ def encode_documents(
         F.col("row").withField("text", F.lit("")).alias("row"),
         F.arrow_udf(_compressed, "binary")("text").alias("compressed"),
     )
-    encoded = F.arrow_udf(reassemble, "text string, ids array<int>")("compressed", "rare_ids")
+    encode = F.arrow_udf(reassemble, "text string, ids array<int>, intact boolean")
+    joined = travelling.join(rare.hint("merge"), list(keys), "left")
     return unpacked(
-        travelling.join(rare, list(keys), "left").select("row", "is_null", encoded.alias("encoded")),
+        joined.select("row", "is_null", encode("compressed", "rare_ids").alias("encoded")),
         text=F.when(~F.col("is_null"), F.col("encoded.text")),
         token_ids=F.col("encoded.ids"),
+        **({"round_trip": F.col("encoded.intact")} if verify else {}),
     )
 
 
@@ -108,22 +116,11 @@ def decode_tokens(rows: DataFrame, ranks: Ranks) -> DataFrame:
 
     It is null if the list is null or holds an id that is null or not in the table.
     """
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
     limit_batch_size(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+    tokens = rows.sparkSession.sparkContext.broadcast(_token_bytes(ranks))
 
     def decode(lists: pa.Array) -> pa.Array:
-        # The table's last entry is null, and -1 also points to it.
-        table = shared.value
-        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(table) - 1) % len(table)
-        found = table.take(ids)
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        unknown = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
-        valid = pc.and_(lists.is_valid(), np.diff(np.searchsorted(unknown, bounds)) == 0)
-        data, offsets = byte_view(found)
-        return pc.if_else(valid, binary_array(data, offsets[bounds]), None)
+        return _decoded(lists, tokens.value)
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
@@ -202,6 +199,24 @@ def _reassembled(texts: pa.Array, rare_ids: pa.Array, frequent: dict[str, pa.Arr
     return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
 
+def _token_bytes(ranks: Ranks) -> pa.Array:
+    """The bytes of each id, and a last null entry for all ids that do not exist."""
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def _decoded(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(tokens) - 1)
+    found = tokens.take(ids % len(tokens))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    unknown = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+    valid = pc.and_(lists.is_valid(), np.diff(np.searchsorted(unknown, bounds)) == 0)
+    data, offsets = byte_view(found)
+    return pc.if_else(valid, binary_array(data, offsets[bounds]), None)
+
+
 def _compressed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor().compress
     return pa.array(map(compress, texts.cast(pa.binary()).to_pylist()), pa.binary())

@@ -46,7 +46,7 @@ def fingerprint_documents(documents: DataFrame, kmer_words: int = KMER_WORDS) ->
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From two fingerprints, about the share of k-mers that their texts have in common and in order.
+    """From two fingerprints, about the share of k-mers that both texts have in the same order.
 
     It is 1 for equal texts and 0 for unrelated ones.
     """

@@ -106,12 +106,12 @@ def _outsider_pairs(divided: DataFrame, likeness: Likeness) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_MEMBERS) - 1))
 
     followers = divided.where("id != leader")
-    member = F.struct("id", "root", "traits", "outside")
+    p, q = (F.struct("id", "root", "traits", "outside").alias(side) for side in "pq")
     outsiders = followers.where("outside").select(
-        "bucket", own_tile("outsiders").alias("x"), every_tile("members").alias("y"), member.alias("p")
+        "bucket", own_tile("outsiders").alias("x"), every_tile("members").alias("y"), p
     )
     others = followers.select(
-        "bucket", every_tile("outsiders").alias("x"), own_tile("members").alias("y"), member.alias("q")
+        "bucket", every_tile("outsiders").alias("x"), own_tile("members").alias("y"), q
     )
     return (
         outsiders.join(others, ["bucket", "x", "y"])

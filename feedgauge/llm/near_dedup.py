@@ -84,7 +84,9 @@ def _duplicates(rows: DataFrame, similarity: float, kmer_words: int) -> DataFram
         roots = originals.join(classes, "id", "left").select(
             "content", F.coalesce("root", "id").alias("root")
         )
-        return keep(sketched.join(roots, "content").where("row_id != root").select("row_id", "root"))
+        return keep(
+            sketched.join(roots, "content").where("row_id != root").select("row_id", "root")
+        )
 
 
 def _link_originals(

@@ -69,13 +69,15 @@ def nearest_neighbours(
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """What `nearest_neighbours` approximates, by holding each query against all vectors in blocks."""
+    """What `nearest_neighbours` approximates: each query against all vectors, in blocks."""
     with workspace(vectors.sparkSession) as store:
         return keep(_search(store(_usable(vectors)), _usable(queries), EXHAUSTIVE, k, store))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    named = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
+    named = rows.select(
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    )
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = named.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))

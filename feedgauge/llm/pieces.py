@@ -136,7 +136,7 @@ class Windows:
         return pa.ListArray.from_arrays(bounds, cuts)
 
     def _alignments(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a piece and a padding that puts an occurrence of its anchor at a symbol's start."""
+        """Each piece with every padding that has an occurrence of its anchor begin a symbol."""
         seed_length, width = self.seed_lengths[0], self.symbol_bytes
         counts = np.diff(offsets) - seed_length + 1
         bounds = offsets_of(counts)

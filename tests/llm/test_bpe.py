@@ -32,7 +32,9 @@ def library_encode(ranks):
 @given(st.lists(TRICKY, min_size=1, max_size=5))
 def test_the_split_equals_the_pattern(texts):
     words, bounds = pretokenize(pa.array(texts))
-    found = [[word.decode() for word in words[lo:hi].to_pylist()] for lo, hi in zip(bounds, bounds[1:])]
+    found = [
+        [word.decode() for word in words[lo:hi].to_pylist()] for lo, hi in zip(bounds, bounds[1:])
+    ]
     assert found == [regex.findall(PATTERN, text) for text in texts]
 
 
@@ -59,18 +61,20 @@ def test_the_sample_round_trips_with_the_ids_of_the_library(
 
 def test_the_lexicon_has_each_word_once(spark, ranks, library_encode):
     rows = bpe.encode_distinct_words(documents(spark, ["to be to be", "to go"]), ranks).collect()
-    assert sorted((row.word, row.uses) for row in rows) == [(b" be", 2), (b" go", 1), (b" to", 1), (b"to", 2)]
+    assert sorted((row.word, row.uses) for row in rows) == [
+        (b" be", 2), (b" go", 1), (b" to", 1), (b"to", 2)
+    ]
     assert all(row.ids == library_encode(row.word.decode()) for row in rows)
 
 
 @pytest.mark.parametrize("frequent_words", [0, 100, bpe.FREQUENT_WORDS])
 def test_odd_rows_whatever_is_broadcast(odd_documents, ranks, library_encode, frequent_words):
-    encoded = bpe.encode_documents(odd_documents, ranks, frequent_words)
+    encoded = bpe.encode_documents(odd_documents, ranks, frequent_words, verify=True)
     rows = bpe.decode_tokens(encoded, ranks).collect()
     assert sorted((row[:4] for row in rows), key=str) == sorted(ODD_ROWS, key=str)
     for row in rows:
         assert row.token_ids == library_encode(row.text or "")
-        assert row.decoded == (row.text or "").encode()
+        assert row.decoded == (row.text or "").encode() and row.round_trip
     assert_carried(rows, "token_ids")
 
 

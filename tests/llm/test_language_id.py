@@ -62,7 +62,9 @@ def test_samples_are_bounded_and_need_letters_and_a_label(languages):
 
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, languages):
-    texts = [f"{prose('a', 200)} {prose('b', 600, 'de')}", f"{prose('c', 200, 'de')} {prose('d', 900)}"]
+    texts = [
+        f"{prose('a', 200)} {prose('b', 600, 'de')}", f"{prose('c', 200, 'de')} {prose('d', 900)}"
+    ]
     rows = identify_languages(documents(spark, texts), languages).collect()
     assert [row.lang_pred for row in rows] == ["de", "en"]
 
@@ -81,5 +83,7 @@ def test_odd_rows(odd_documents, no_documents):
     assert [row.lang_pred for row in rows if row.doc_id in (4, None)] == "en en de en en".split()
     assert_carried(rows, "score")
     assert_carried(keep_known_languages(odd_documents, learned).collect())
-    assert learn_languages(no_documents) == [] == identify_languages(no_documents, learned).collect()
+    assert learn_languages(no_documents) == [] == identify_languages(no_documents, learned).collect(
+        
+    )
     assert {row.lang_pred for row in identify_languages(odd_documents, []).collect()} == {"und"}

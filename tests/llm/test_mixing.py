@@ -24,7 +24,9 @@ def lopsided(spark):
 
 
 def test_the_quantile_inverts_small_and_large_means(spark):
-    cases = list(product([0.0, 0.01, 1.0, 7.5, 499.0, 501.0, 2e4], [1e-9, 0.3, 0.5, 0.97, 1 - 1e-6]))
+    cases = list(
+        product([0.0, 0.01, 1.0, 7.5, 499.0, 501.0, 2e4], [1e-9, 0.3, 0.5, 0.97, 1 - 1e-6])
+    )
     table = spark.createDataFrame(cases, "rate double, p double")
     found = table.select(poisson_quantile(F.col("rate"), F.col("p"))).collect()
     assert [row[0] for row in found] == [plain_quantile(*case) for case in cases]

@@ -13,9 +13,10 @@ def test_the_sample_loses_no_close_pair_and_links_no_strangers(spark, sample_dir
         shingles[doc] = {hash(tuple(own[i : i + 5])) for i in range(max(len(own) - 4, 1))}
         for shingle in shingles[doc]:
             holders[shingle].append(doc)
+    pairs = {pair for docs in set(map(tuple, holders.values())) for pair in combinations(docs, 2)}
     overlap = {
         (a, b): len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
-        for a, b in {pair for docs in set(map(tuple, holders.values())) for pair in combinations(docs, 2)}
+        for a, b in pairs
     }
     rows = near_duplicates(spark, sample_dir).collect()
     classes = {row.doc_id: row.class_id for row in rows}
@@ -48,7 +49,9 @@ def test_odd_rows_have_classes(odd_documents):
 
 def test_one_row_of_each_class_stays(odd_documents):
     rows = drop_near_duplicates(odd_documents).collect()
-    assert sorted((row.doc_id for row in rows), key=str) == [-(2**63), 1, 3, 4, 4, 5, 2**63 - 1, None]
+    assert sorted((row.doc_id for row in rows), key=str) == [
+        -(2**63), 1, 3, 4, 4, 5, 2**63 - 1, None
+    ]
     assert_carried(rows)
 
 

@@ -50,7 +50,9 @@ def test_merging_equals_sorting_all_suffixes(shards, depth):
     interleave, common = merge(transforms, depth)
     merged = [suffixes[row] for row in interleave]
     assert merged == sorted(suffixes)
-    assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:])]
+    assert common[1:].tolist() == [
+        len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:])
+    ]
 
 
 def test_the_sample_equals_counting_every_window(spark, sample_dir, sample_documents):

@@ -13,14 +13,20 @@ def urls(spark, values):
 
 
 def numbered_urls(spark, start, end):
-    return spark.range(start, end).select("id", F.format_string("http://a.test/%d", "id").alias("url"))
+    return spark.range(start, end).select(
+        "id", F.format_string("http://a.test/%d", "id").alias("url")
+    )
 
 
 def test_rules_come_before_the_list_and_the_longest_wins(spark):
     rules = [Rule(BLOCK, "net"), Rule(ALLOW, "example.net", "/en/")]
     expected = {
-        "https://A.Example.NET/en/1?x=/#y": ("a.example.net", "/en/1", "example.net/en/", ALLOW, False),
-        "https://example.net/en/listed": ("example.net", "/en/listed", "example.net/en/", ALLOW, True),
+        "https://A.Example.NET/en/1?x=/#y": (
+            "a.example.net", "/en/1", "example.net/en/", ALLOW, False
+        ),
+        "https://example.net/en/listed": (
+            "example.net", "/en/listed", "example.net/en/", ALLOW, True
+        ),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", BLOCK, False),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK, False),
         "https://example.net?a=/": ("example.net", "", None, ALLOW, False),
@@ -47,7 +53,9 @@ def test_spellings_of_one_page_have_one_canonical_url(spark):
         " HTTPS://user:secret@WWW.A.test.:443//b/./c/?y=2&utm_source=feed&&x=1#top ",
     ]
     others = ["http://a.test/B/c?x=1&y=2", "http://a.test:81/b/c?x=1&y=2", "http://a.test/b/c?x=1"]
-    found = [row[0] for row in urls(spark, same + others).select(canonical_url(F.col("url"))).collect()]
+    found = [
+        row[0] for row in urls(spark, same + others).select(canonical_url(F.col("url"))).collect()
+    ]
     assert found[:2] == ["a.test/b/c?x=1&y=2"] * 2 and len(set(found)) == 4
 
 
