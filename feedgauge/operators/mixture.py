@@ -38,7 +38,8 @@ def poisson_mixture(
     numbers = (F.when(F.col("group").eqNullSafe(name), n) for n, name in enumerate(sizes))
     numbered = cells.withColumn("number", F.coalesce(*numbers, F.lit(0)))
 
-    models = [[_Component(1 / len(start_rates), rate) for rate in start_rates.values()]] * len(sizes)
+    start = [_Component(1 / len(start_rates), rate) for rate in start_rates.values()]
+    models = [start] * len(sizes)
     for _ in range(iterations if sizes else 0):
         models = [_maximise(*each) for each in zip(models, _expect(numbered, models))]
     fitted = [
@@ -70,7 +71,8 @@ def _expect(cells: DataFrame, models: Sequence[Sequence[_Component]]) -> list[li
     members = (f"count * {each} / ({' + '.join(odds)})" for each in odds)
     totals = (F.expr(f"array(sum({m}), sum({m} * events), sum({m} * exposure))") for m in members)
     scored = cells.selectExpr("*", *(f"{score} AS {name}" for name, score in scores.items()))
-    return [components for _, *components in sorted(scored.groupBy("number").agg(*totals).collect())]
+    by_number = sorted(scored.groupBy("number").agg(*totals).collect())
+    return [components for _, *components in by_number]
 
 
 def _maximise(model: Sequence[_Component], totals: Sequence[Sequence[float]]) -> list[_Component]:

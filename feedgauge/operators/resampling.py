@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from feedgauge.operators.partitioning import MAX_BROADCAST_ROWS, broadcast_if_small, spread_by
 from feedgauge.operators.ranking import with_positions
 
+CELLS_PER_PRODUCT = 64
+
 
 def poisson_bootstrap(
     units: DataFrame, by: str, counters: Sequence[str], replicates: int, seed: int
@@ -30,10 +32,15 @@ def poisson_bootstrap(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for cell in batch.to_pylist():
-                weights = _random_stream(cell["stream"]).poisson(cell["count"], replicates)
-                share = np.outer([cell[name] for name in counters], weights)
-                totals[cell[by]] = totals.get(cell[by], 0) + share
+            for first in range(0, len(batch), CELLS_PER_PRODUCT):
+                cells = batch.slice(first, CELLS_PER_PRODUCT).to_pydict()
+                # A stream for each cell keeps the draws independent of the order of rows.
+                streams = zip(map(_random_stream, cells["stream"]), cells["count"])
+                weights = np.stack([stream.poisson(count, replicates) for stream, count in streams])
+                values, groups = np.array([cells[name] for name in counters]), np.array(cells[by])
+                for group in set(cells[by]):
+                    own = groups == group
+                    totals[group] = totals.get(group, 0) + values[:, own] @ weights[own]
         for group, weighted in totals.items():
             labels = pa.array([group] * replicates, pa.string())
             columns = [labels, np.arange(replicates, dtype=np.int32), *weighted]

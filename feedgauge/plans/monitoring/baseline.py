@@ -38,7 +38,9 @@ class AlertBaseline:
 
     def load(self, feed: DataFrame, messages: DataFrame) -> None:
         """Add every bucket that the table lacks, however old, and leave the stored ones alone."""
-        logs = [log.where(F.col("time") < floor_to(self.week.now, SLOT)) for log in (feed, messages)]
+        logs = [
+            log.where(F.col("time") < floor_to(self.week.now, SLOT)) for log in (feed, messages)
+        ]
         ended_hours = F.col("hour_start") < floor_to(self.week.now, HOUR)
         with Ledger(self.table).changed_days(stack(logs), self.week.period.last) as grown:
             if grown:

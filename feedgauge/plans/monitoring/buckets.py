@@ -101,9 +101,8 @@ def hourly_ctr(
 
 def monitored_metrics(spark: SparkSession, data_dir: str, week: Lookback) -> DataFrame:
     """The `long_metrics` of the past week, from one reading of each log."""
-    feed, messages = (
-        slots(spark, data_dir, now=week.now, days=week.days) for slots in (feed_slots, message_slots)
-    )
+    feed = feed_slots(spark, data_dir, now=week.now, days=week.days)
+    messages = message_slots(spark, data_dir, now=week.now, days=week.days)
     return long_metrics(feed, messages, week.holds("hour_start", HOUR))
 
 

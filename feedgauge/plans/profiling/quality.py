@@ -65,7 +65,9 @@ def feed_quality_audit(
     if output_dir is None:
         duplicates = materialize(duplicates)
     else:
-        nulls = Table(spark, f"{output_dir}/feed_nulls", missing.schema, "day", small_partitions=True)
+        nulls = Table(
+            spark, f"{output_dir}/feed_nulls", missing.schema, "day", small_partitions=True
+        )
         repeats = Table(spark, f"{output_dir}/feed_repeats", duplicates.schema, "day")
         with Ledger(nulls).changed_days(feed) as grown:
             if grown:

@@ -2,7 +2,7 @@
 
 from feedgauge.plans.retention.sql import lifecycle_of
 from feedgauge.plans.warehouse.sql import AGE_BAND
-from feedgauge.sources.sql import FEED, IDENTIFIED, LIKES, MESSAGES, SLOT_START, VIEWS, metrics
+from feedgauge.sources.sql import FEED, LIKES, MESSAGES, SLOT_START, VIEWS, metrics
 
 _DAILY_KPIS = f"""(
     SELECT day, count(DISTINCT user_id) AS active_users, {LIKES} AS likes, {VIEWS} AS views,

@@ -103,7 +103,8 @@ def risk_quality(scores: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, and the mean squared error beside a constant's."""
     lost = F.col("lost").cast("double")
     arm = F.when(F.col("lost"), CONTROL).otherwise(TARGET)
-    ranked = mann_whitney_test(scores.select("week", arm.alias("arm"), F.col("risk").alias("value")), ["week"])
+    samples = scores.select("week", arm.alias("arm"), F.col("risk").alias("value"))
+    ranked = mann_whitney_test(samples, ["week"])
     area = ranked.select(F.try_divide("u", F.col("n_control") * F.col("n_target"))).scalar()
     return scores.agg(
         F.count("*").alias("users"),

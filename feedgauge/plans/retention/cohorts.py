@@ -162,7 +162,9 @@ def cohort_gap_histogram(
     The number of bins is the larger of those by Sturges' and by Freedman and Diaconis' rule.
     """
     gaps = cohort_mean_gap(spark, data_dir, cohorts=cohorts, last_day=last_day)
-    counts = materialize(gaps.groupBy(F.col("mean_gap_pp").alias("value")).count().toDF("value", "n"))
+    counts = materialize(
+        gaps.groupBy(F.col("mean_gap_pp").alias("value")).count().toDF("value", "n")
+    )
     spread, middle = F.col("max_value") - F.col("min_value"), F.col("q3") - F.col("q1")
     by_spread = F.when(middle >= EDGE_TOLERANCE, spread * F.cbrt("count") / (2 * middle))
     finer = F.ceil(F.greatest(F.log2("count") + 1, by_spread) - EDGE_TOLERANCE)

@@ -105,7 +105,9 @@ def _first_and_last_day(feed: DataFrame) -> DataFrame:
     )
 
 
-def _beside_stored(rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def _beside_stored(
+    rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str]
+) -> DataFrame:
     return rows.join(stored.select(key, F.struct(*values).alias("stored")), key, "left")
 
 

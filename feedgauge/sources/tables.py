@@ -113,7 +113,7 @@ class Table:
             self._apply(stage)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition, named by a date or a number, with any of `rows`."""
+        """The stored rows that share a partition, a date or a number, with any of `rows`."""
         if self.partition_by is None:
             return self.read()
         touched = rows.agg(F.collect_set(self.partition_by)).first()[0]

@@ -33,7 +33,7 @@ class UserTable:
         return self.table.read().groupBy(*self._keys).agg(*self._combined)
 
     def add(self, updates: DataFrame) -> None:
-        """Append updates, at a cost that follows their number except when the table is compacted."""
+        """Append updates. Unless a compaction is due, the cost follows their number."""
         folder = Folder(self.table.spark, self.table.path)
         bucket = hash_bucket("user_id", USER_BUCKETS)
         self.table.finish_interrupted_rewrites()

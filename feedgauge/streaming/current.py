@@ -103,7 +103,9 @@ def stream_shared_users(
     every action, and pair all of a busy account's views with all of its messages.
     """
     folder = output_folder(spark, output_dir)
-    seen = Table(spark, f"{folder}/product_users", "day date, user_id bigint, product string", "day")
+    seen = Table(
+        spark, f"{folder}/product_users", "day date, user_id bigint, product string", "day"
+    )
     shared = Table(spark, f"{folder}/shared_users", "day date, user_id bigint", "day")
     user_day = ["day", "user_id"]
 

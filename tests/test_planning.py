@@ -54,16 +54,25 @@ def test_splits_add_the_lift_and_do_not_depend_on_their_ranges(spark, monkeypatc
 
 def test_power_starts_at_the_false_alarm_rate_and_follows_theory(spark, logs):
     likes = np.random.default_rng(0).binomial(40, 0.25, 400)
-    rows = ([view(user, "2023-06-29")] * 40 + [like(user, "2023-06-23")] * n for user, n in enumerate(likes))
-    logs.feed(*(row for each in rows for row in each), like(999, "2023-06-23"), view(998, "2023-06-30"))
+    rows = (
+        [view(user, "2023-06-29")] * 40 + [like(user, "2023-06-23")] * n
+        for user, n in enumerate(likes)
+    )
+    logs.feed(
+        *(row for each in rows for row in each), like(999, "2023-06-23"), view(998, "2023-06-30")
+    )
     found = records(experiment_power_simulation(spark, logs.path))
-    assert len(found) == 15 and {(row["users"], row["iterations"]) for row in found} == {(400, 2000)}
+    assert len(found) == 15 and {(row["users"], row["iterations"]) for row in found} == {
+        (400, 2000)
+    }
     for row in found:
         lift = row["lift_pct"] / 100
         variances = likes.var() * (1 + (1 + lift) ** 2) + likes.mean() * lift * (1 - lift)
         shift = lift * likes.mean() / math.sqrt(variances / 200)
         expected = sum(math.erfc((1.96 + side * shift) / math.sqrt(2)) / 2 for side in (-1, 1))
-        assert row["power"] == pytest.approx(expected, abs=0.04 if "welch" in row["test_name"] else 0.08)
+        assert row["power"] == pytest.approx(
+            expected, abs=0.04 if "welch" in row["test_name"] else 0.08
+        )
 
 
 def test_risks_beat_active_days_on_the_held_out_week(spark, sample_dir, output_dir):
@@ -91,4 +100,6 @@ def test_later_rows_change_a_weeks_outcomes_but_not_its_risks(spark, logs):
     logs.feed(*(view(user, "2023-07-23") for user in range(60)))
     after = churn_risk_scores(spark, logs.path).where("week = '2023-07-16'")
     assert_same(after.drop("lost"), before.drop("lost"))
-    assert [tuples(rows.select("lost").distinct()) for rows in (before, after)] == [[(True,)], [(False,)]]
+    assert [tuples(rows.select("lost").distinct()) for rows in (before, after)] == [
+        [(True,)], [(False,)]
+    ]

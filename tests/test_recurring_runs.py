@@ -56,8 +56,12 @@ def test_the_baseline_fills_a_pause_and_corrects_only_the_last_week(spark, logs,
     unchanged = [("ctr", old, 0, 0), ("ctr", was_open, 100, 100), ("messages_sent", stalled, 1, 1)]
     for previous_ctr, previous_messages in [(0, 1), (100, 2)]:
         table = alert_baseline_update(spark, logs.path, output_dir=output_dir)
-        changed = [("ctr", recent, 100, previous_ctr), ("messages_sent", recent, 2, previous_messages)]
-        assert tuples(table.where("metric IN ('ctr', 'messages_sent')")) == sorted(unchanged + changed)
+        changed = [
+            ("ctr", recent, 100, previous_ctr), ("messages_sent", recent, 2, previous_messages)
+        ]
+        assert tuples(table.where("metric IN ('ctr', 'messages_sent')")) == sorted(
+            unchanged + changed
+        )
 
 
 def test_the_alert_from_the_baseline_equals_the_alert_from_all_rows(spark, logs, output_dir):
