@@ -26,7 +26,12 @@ HEX_DIGITS = 8
 RANKS_PER_STEP = 1 << 20
 
 
-def fingerprint_documents(documents: DataFrame, kmer_words: int = KMER_WORDS) -> DataFrame:
+def fingerprint_documents(
+    documents: DataFrame,
+    text: str = "text",
+    fingerprint: str = "fingerprint",
+    kmer_words: int = KMER_WORDS,
+) -> DataFrame:
     """Add `fingerprint`, the sketches of the whole `text` in hexadecimal. Nothing is shuffled.
 
     Texts with the same words have the same fingerprint, and so do repeated rows. A text shorter
@@ -42,7 +47,7 @@ def fingerprint_documents(documents: DataFrame, kmer_words: int = KMER_WORDS) ->
         return pa.array(found, pa.string())
 
     limit_batch_size(documents.sparkSession)
-    return documents.withColumn("fingerprint", F.arrow_udf(fingerprints, "string")(whole_text()))
+    return documents.withColumn(fingerprint, F.arrow_udf(fingerprints, "string")(whole_text(text)))
 
 
 def likeness(left: Column, right: Column) -> Column:
