@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import limit_batch_size
@@ -39,10 +39,10 @@ class Language(NamedTuple):
 def learn_languages(labelled: DataFrame, sample_bytes: int = 1 << 17) -> list[Language]:
     """Build an automaton for each `lang` from at most `sample_bytes` of its `text`.
 
-    All texts are cut into pieces, and the distinct pieces with the least hashes make the sample, so
-    neither copies nor the order of rows change it. Rows without a `lang` or without letters teach
-    nothing. A model has at most 36 bytes for each byte sampled; to keep all of them small enough to
-    broadcast, more than `MAX_LANGUAGES` labels are refused.
+    All texts are cut into pieces, which are dealt by their hash into as many slots as the sample
+    has room for. Each slot takes its least piece, so neither copies nor the order of rows matter.
+    Rows without a `lang` or without letters teach nothing. A model has at most 36 bytes for each
+    byte sampled; to bound their broadcast, more than `MAX_LANGUAGES` labels are refused.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string").alias("lang"), whole_text().cast("binary").alias("bytes")
@@ -52,14 +52,12 @@ def learn_languages(labelled: DataFrame, sample_bytes: int = 1 << 17) -> list[La
     pieces = texts.select("lang", F.explode(cut).alias("piece"))
     pieces = pieces.withColumn("draw", F.xxhash64("piece"))
 
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = pieces.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = drawn.where(F.col("place") <= max(sample_bytes // PIECE_BYTES, 1))
+    slot = F.pmod("draw", F.lit(max(sample_bytes // PIECE_BYTES, 1))).alias("slot")
     with workspace(labelled.sparkSession) as store:
-        limits = store(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-        if limits.count() > MAX_LANGUAGES:
+        drawn = store(pieces.groupBy("lang", slot).agg(F.min("draw").alias("draw")))
+        if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        sample = pieces.join(F.broadcast(limits), "lang").where("draw <= last_draw")
+        sample = pieces.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
         sample = sample.select("lang", _letters(whole_text("piece")).alias("letters")).distinct()
         by_language = spread_by(sample, ["lang"]).groupBy("lang")
         built = by_language.applyInArrow(_automaton, "lang string, size int, edges binary")
