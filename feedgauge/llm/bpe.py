@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import binary_array, byte_view, limit_batch_size, offsets_of
@@ -42,7 +42,11 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def encode_documents(
-    documents: DataFrame, ranks: Ranks, frequent_words: int = FREQUENT_WORDS, verify: bool = False
+    documents: DataFrame,
+    ranks: Ranks,
+    frequent_words: int = FREQUENT_WORDS,
+    verify: bool = False,
+    place: Column | None = None,
 ) -> DataFrame:
     """Add `token_ids`, the encoding of the whole `text` without special tokens.
 
@@ -51,9 +55,14 @@ def encode_documents(
     the broadcast and has no effect on the result. Bytes that are not UTF-8 become U+FFFD.
 
     With `verify`, the same tasks decode the ids again, and `round_trip` says if that gave the text.
+
+    Repeated rows come out side by side, unless `place` gives each row a number that is the same in
+    every scan. Rows are then dealt to partitions at random and ordered by it in each, so a shuffled
+    epoch stays shuffled without being sorted again.
     """
     spark = documents.sparkSession
     keys = {
+        **({} if place is None else {"place": F.coalesce(place.cast("long"), F.lit(0))}),
         "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
         "content": F.xxhash64(F.col("text").cast("string")),
     }
@@ -66,7 +75,7 @@ def encode_documents(
         frequent = spark.sparkContext.broadcast(columns)
         exploded = rows.select(*keys, "text").mapInArrow(
             lambda batches: _other_words(batches, frequent),
-            "doc bigint, content bigint, position int, word binary",
+            ", ".join([*(f"{key} bigint" for key in keys), "position int", "word binary"]),
         )
         placed = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = keep(exploded.join(others, "word").groupBy(*keys).agg(placed.alias("rare_ids")))
@@ -181,8 +190,7 @@ def _other_words(
         row = np.searchsorted(bounds, places, "right") - 1
         yield pa.record_batch(
             {
-                "doc": batch["doc"].take(row),
-                "content": batch["content"].take(row),
+                **{key: batch[key].take(row) for key in batch.column_names if key != "text"},
                 "position": (places - bounds[row]).astype(np.int32),
                 "word": words.take(places),
             }

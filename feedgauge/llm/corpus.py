@@ -1,5 +1,6 @@
 """Reading the corpus tables, and telling their rows apart."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,16 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def place_in_file(rows: DataFrame) -> Column | None:
+    """The position of each row in its Parquet file, or None if the rows come from no such files."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    known = rows.select(metadata).schema[0].dataType.names
+    return metadata["row_index"] if "row_index" in known else None
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Each row as the struct `row` beside `columns`, where no working column can clash with it."""
     extra = (column.alias(name) for name, column in columns.items())

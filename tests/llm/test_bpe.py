@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedgauge.llm import bpe
+from feedgauge.llm.corpus import place_in_file
 from feedgauge.llm.pretokens import PATTERN, pretokenize
 from feedgauge.llm.queries import token_round_trip
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents
@@ -78,6 +79,22 @@ def test_odd_rows_whatever_is_broadcast(odd_documents, ranks, library_encode, fr
     assert_carried(rows, "token_ids")
 
 
+def test_copies_that_were_written_apart_stay_apart(spark, tmp_path, ranks, library_encode):
+    epoch = [(doc, f"text number {doc}", "en", "web") for _ in range(4) for doc in range(100)]
+    documents(spark, epoch).coalesce(1).write.parquet(f"{tmp_path}/epoch")
+    written = spark.read.parquet(f"{tmp_path}/epoch").select("doc_id", "text")
+    rows = bpe.encode_documents(written, ranks, 0, place=place_in_file(written)).collect()
+    assert sorted(rows) == sorted((doc, text, library_encode(text)) for doc, text, *_ in epoch)
+    assert sum(row.doc_id == after.doc_id for row, after in zip(rows, rows[1:])) < 20
+
+
+def test_only_parquet_files_give_rows_a_place(spark, tmp_path):
+    rows = documents(spark, ["one text"])
+    rows.write.json(f"{tmp_path}/lines")
+    assert place_in_file(rows) is None
+    assert place_in_file(spark.read.json(f"{tmp_path}/lines")) is None
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xc3"]], [], None, [0, None], [-7], [0, 10**6], [ranks[b"b"]]]
     table = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)
