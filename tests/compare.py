@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pytest import approx
 
 from feedgauge.sources.schemas import SCHEMAS
 from feedgauge.timeline import as_utc
@@ -48,6 +49,14 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(row.values()) for row in records(result)]
 
 
+def assert_rows(actual: DataFrame, expected: dict[tuple, tuple]) -> None:
+    """There is exactly one row for each key, which starts with the key and ends with its values."""
+    rows, width = tuples(actual), len(next(iter(expected)))
+    wanted = {key: approx(values, abs=1e-9) for key, values in expected.items()}
+    assert {row[:width]: row[width:] for row in rows} == wanted
+    assert len(rows) == len(expected)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows. Doubles may differ by rounding error."""
     actual, expected = _table(actual), _table(expected)

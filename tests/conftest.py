@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import settings
 
+from feedgauge.registry import jobs
 from feedgauge.session import build_session
 from tests.logs import Logs
 
@@ -54,6 +55,12 @@ def logs(tmp_path) -> Logs:
     return Logs(tmp_path / "data")
 
 
+@pytest.fixture
+def result_of(spark, logs):
+    """Runs a job, given by name, on the rows that the test has added to `logs`."""
+    return lambda name: jobs()[name](spark, logs.path)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

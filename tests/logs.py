@@ -44,6 +44,12 @@ def like(user_id: int | None, moment: str | datetime | None, **changes) -> dict:
     return view(user_id, moment, action="like", **changes)
 
 
+def unit(user_id: int, group: int | None, likes: int, views: int, **changes) -> list[dict]:
+    """A user's actions in one arm, all in the last second of the A/B test."""
+    actions = [like] * likes + [view] * views
+    return [each(user_id, "2023-07-06 23:59:59", exp_group=group, **changes) for each in actions]
+
+
 def message(user_id: int | None, receiver_id: int | None, moment, **changes) -> dict:
     return {"user_id": user_id, "receiver_id": receiver_id, "time": at(moment)} | PROFILE | changes
 

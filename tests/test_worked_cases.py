@@ -15,17 +15,10 @@ from feedgauge.plans.profiling.audience import top_geographies
 from feedgauge.plans.profiling.quality import user_attribute_conflicts
 from feedgauge.plans.retention.cohorts import cohort_gap_histogram, day_n_retention
 from tests.compare import tuples
-from tests.logs import at, like, message, view
+from tests.logs import at, like, message, unit, view
 
-IN_TEST = "2023-07-06 23:59:59"
 UNTESTED = (None, None, None)
 
-
-def unit(user, group, likes, views, **changes):
-    actions = [like] * likes + [view] * views
-    return [action(user, IN_TEST, exp_group=group, **changes) for action in actions]
-
-
 # CTRs of 0 and 1 against 1 and 1 give t = -1 on one degree of freedom, so p is one half.
 FOUR_UNITS = [*unit(1, 1, 0, 1), *unit(2, 1, 1, 1), *unit(3, 2, 1, 1), *unit(4, 2, 1, 1)]
 TESTED = (approx(-1), approx(1), approx(0.5))
