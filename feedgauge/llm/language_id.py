@@ -101,11 +101,16 @@ def keep_known_languages(
     return labelled.withColumn("lang", F.explode(F.array_compact(F.array("lang"))))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script, without which it has no language."""
+    return text.rlike(r"\p{L}")
+
+
 def _letters(text: Column) -> Column:
     """The bytes of a text's words in lower case, each between spaces; none if it has no letter."""
     framed = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
     spaced = F.regexp_replace(framed, r"[^\p{L}\p{M}]+", " ")
-    return F.when(text.rlike(r"\p{L}"), spaced).otherwise("").cast("binary")
+    return F.when(has_letter(text), spaced).otherwise("").cast("binary")
 
 
 def _automaton(sample: pa.Table) -> pa.Table:

@@ -83,7 +83,6 @@ def test_odd_rows(odd_documents, no_documents):
     assert [row.lang_pred for row in rows if row.doc_id in (4, None)] == "en en de en en".split()
     assert_carried(rows, "score")
     assert_carried(keep_known_languages(odd_documents, learned).collect())
-    assert learn_languages(no_documents) == [] == identify_languages(no_documents, learned).collect(
-        
-    )
+    assert learn_languages(no_documents) == []
+    assert identify_languages(no_documents, learned).collect() == []
     assert {row.lang_pred for row in identify_languages(odd_documents, []).collect()} == {"und"}
