@@ -1,9 +1,18 @@
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    """The smallest sample tables, with 200 documents."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_documents(sample_dir) -> dict[int, dict]:
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
