@@ -16,10 +16,15 @@ class Stretches(NamedTuple):
     lengths: np.ndarray
 
 
+def allowed_edits(longer: np.ndarray, least: float) -> np.ndarray:
+    """The most edits that leave a similarity of `least`, given the longer length of each pair."""
+    return np.floor((1 - least) * longer + 1e-9).astype(np.int64)
+
+
 def edit_similarities(left: Stretches, right: Stretches, least: float) -> np.ndarray:
     """`1 - edit distance / longer length` of each pair, or 0 where that is below `least`."""
     longer = np.maximum(np.maximum(left.lengths, right.lengths), 1)
-    allowed = np.floor((1 - least) * longer + 1e-9).astype(np.int64)
+    allowed = allowed_edits(longer, least)
     distances = edit_distances(left, right, allowed)
     return np.where(distances <= allowed, 1 - distances / longer, 0.0)
 
@@ -57,6 +62,31 @@ def edit_distances(left: Stretches, right: Stretches, limits: np.ndarray) -> np.
     return distances
 
 
+def gapped_prefixes(left: Stretches, right: Stretches, most_edits: int) -> np.ndarray:
+    """The lengths of the longest prefixes that end in equal values, by side, pair and edits."""
+    pairs = np.arange(len(left.starts))
+    prefixes = np.zeros((2, len(pairs), most_edits + 1), np.int64)
+    reach = np.zeros((len(pairs), 1), np.int64)
+    for edits in range(most_edits + 1):
+        diagonals = np.arange(-edits, edits + 1)
+        last = np.minimum(left.lengths[:, None], right.lengths[:, None] - diagonals)
+        room = np.maximum(last - reach, 0).ravel()
+        run = common_lengths(
+            Stretches(left.values, (left.starts[:, None] + reach).ravel(), room),
+            Stretches(right.values, (right.starts[:, None] + reach + diagonals).ravel(), room),
+        ).reshape(reach.shape)
+        reach += run
+
+        both = np.where(run > 0, 2 * reach + diagonals, 0)
+        best = both.argmax(axis=1)
+        longer = both[pairs, best] > prefixes[:, :, edits].sum(axis=0)
+        lengths = np.stack([reach[pairs, best], reach[pairs, best] + diagonals[best]])
+        prefixes[:, longer, edits:] = lengths[:, longer, None]
+        band = np.pad(reach, ((0, 0), (2, 2)), constant_values=UNREACHED)
+        reach = np.maximum(band[:, :-2], np.maximum(band[:, 1:-1], band[:, 2:]) + 1)
+    return prefixes
+
+
 def common_lengths(left: Stretches, right: Stretches) -> np.ndarray:
     """The length of the common prefix of each pair, found in ever longer strides."""
     room = np.minimum(left.lengths, right.lengths)
