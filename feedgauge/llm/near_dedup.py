@@ -1,7 +1,6 @@
 """Near-duplicate documents: Order MinHash proposes pairs and banded alignment verifies them."""
 
 import hashlib
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +15,7 @@ from feedgauge.llm.linking import Likeness, link_members, shared_buckets
 from feedgauge.llm.words import split_words, unpack_words, word_table
 from feedgauge.llm.workspace import Store, keep, workspace
 
-# Texts that have 80% of their k-mers in common agree on 41 sketches, give or take 4.
-LIKELY_SKETCHES = 28
-
-# So many low bits of all sketches travel with a text, one long for each, to count agreements.
-BIT_PLANES = 6
-
-SKETCHED = "content binary, length int, buckets array<bigint>, planes array<bigint>"
+SKETCHED = "content binary, length int, buckets array<bigint>"
 
 
 def near_duplicate_classes(
@@ -32,9 +25,8 @@ def near_duplicate_classes(
 
     Two documents are linked if a sketch brings them together and the edit distance between their
     word sequences is at most `1 - similarity` of the longer one. Classes are the connected groups,
-    named after their least `doc_id`; all their other documents are duplicates. Of the pairs that
-    share 80% of their k-mers in order, under one in a thousand is not tried. Less alike pairs are
-    tried less often.
+    named after their least `doc_id`; all their other documents are duplicates. One common sketch
+    is enough. Edits spread so evenly that they leave few k-mers intact can leave a pair with none.
 
     Documents with the same words always share a class, and that includes repeated rows. Texts
     without words are only linked if they are equal, null being equal to empty. A null `doc_id`
@@ -77,7 +69,7 @@ def _duplicates(rows: DataFrame, similarity: float, kmer_words: int) -> DataFram
             sketched.groupBy("content").agg(
                 F.min("row_id").alias("id"),
                 F.first("buckets").alias("buckets"),
-                F.first(F.struct("length", "planes")).alias("traits"),
+                F.first(F.struct("length")).alias("traits"),
             )
         )
         classes = _link_originals(rows, originals, similarity, store)
@@ -99,11 +91,6 @@ def _link_originals(
         lengths = left["length"], right["length"]
         return F.least(*lengths) >= similarity * F.greatest(*lengths, F.lit(1)) - 1e-9
 
-    def likely(left: Column, right: Column) -> Column:
-        planes = (left["planes"][bit].bitwiseXOR(right["planes"][bit]) for bit in range(BIT_PLANES))
-        agreeing = SKETCHES - F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), planes))
-        return plausible(left, right) & (agreeing >= LIKELY_SKETCHES)
-
     def aligns(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(edit_similarities(_sequences(left), _sequences(right), similarity) > 0)
 
@@ -111,7 +98,7 @@ def _link_originals(
         both = pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
         return both.where(F.arrow_udf(aligns, "boolean")("left", "right")).select("a", "b")
 
-    return link_members(members, Likeness(plausible, likely, verified, LIKELY_SKETCHES), store)
+    return link_members(members, Likeness(plausible, plausible, verified), store)
 
 
 def _sketched(texts: list[str], kmer_words: int) -> pa.StructArray:
@@ -121,14 +108,11 @@ def _sketched(texts: list[str], kmer_words: int) -> pa.StructArray:
         hashlib.blake2b(words.hashes[lo:hi] if hi > lo else text.encode(), digest_size=16).digest()
         for text, lo, hi in zip(texts, words.bounds, words.bounds[1:])
     ]
-    bits = (sketches[:, None, :] >> np.arange(BIT_PLANES, dtype=np.uint64)[:, None]) & 1
-    planes = np.packbits(bits.astype(np.uint8), axis=2)
     rows = np.arange(len(texts) + 1, dtype=np.int32)
     columns = {
         "content": pa.array(contents, pa.binary()),
         "length": pa.array(np.diff(words.bounds), pa.int32()),
         "buckets": pa.ListArray.from_arrays(rows * SKETCHES, sketches.ravel().view(np.int64)),
-        "planes": pa.ListArray.from_arrays(rows * BIT_PLANES, planes.ravel().view(np.int64)),
     }
     return pa.StructArray.from_arrays(columns.values(), names=columns.keys())
 

@@ -40,6 +40,18 @@ def test_alignment_decides_and_links_are_transitive(spark):
     assert [row.class_id for row in rows] == expected
 
 
+def test_a_copy_is_linked_although_unlike_documents_lead_all_its_buckets(spark):
+    # The texts and their edited copies are made up for the test.
+    originals = [prose(i, 300) for i in range(40)]
+    copies = [edited(text, *range(5, 300, 10)) for text in originals]
+    leaders = [f"{text} {prose((i, n), 80)}" for i, text in enumerate(originals) for n in range(8)]
+    texts = [*leaders, *originals, *copies]
+    rows = sorted(near_duplicate_classes(documents(spark, texts)).collect())
+    classes = [row.class_id for row in rows]
+    assert sum(a == b for a, b in zip(classes[-80:-40], classes[-40:])) == 40
+    assert classes[-40:] == list(range(len(leaders), len(leaders) + 40))
+
+
 def test_odd_rows_have_classes(odd_documents):
     rows = near_duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()
