@@ -1,9 +1,12 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from feedgauge.llm import workspace
+from feedgauge.session import defaults
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -28,3 +31,28 @@ def odd_documents(spark):
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """The size of the shuffle files behind each intermediate table, with passes from 1 MB on."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+    sizes, write = [], workspace._written
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    def measured(rows, path):
+        before = files()
+        table = write(rows, path)
+        sizes.append(0)
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                sizes[-1] += file.stat().st_size
+        return table
+
+    monkeypatch.setattr(workspace, "_written", measured)
+    monkeypatch.setattr(workspace, "MIN_PASS_BYTES", 1 << 20, raising=False)
+    with defaults(spark, dict.fromkeys(workspace.DROP_SHUFFLE_FILES, "false")):
+        yield sizes
