@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -64,13 +65,19 @@ def stream_log(
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if data_dir.startswith(CATALOG_PREFIX):
-        log = _from_catalog(reader, data_dir, name)
-    else:
-        # A plain path must be a folder, whereas a pattern matches a single file too.
-        pattern = f"{data_dir}/{{{name}.parquet}}"
-        log = reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
-    return _within(log, [ALL_DAYS])
+    return _within(_arrivals(reader, data_dir, name), [ALL_DAYS])
+
+
+def largest_backlog(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """The most rows that a new stream would find waiting in any of the logs."""
+    counts = [0]
+    for name in names:
+        try:
+            counts.append(_arrivals(spark.read, data_dir, name).count())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return max(counts)
 
 
 def identified(log: DataFrame) -> DataFrame:
@@ -84,6 +91,14 @@ def on_days(log: DataFrame, days: Sequence[date | None]) -> DataFrame:
     return log.where(reduce(operator.or_, ranges, F.isnull("time") & F.lit(None in days)))
 
 
+def _arrivals(reader: DataFrameReader | DataStreamReader, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _from_catalog(reader, data_dir, name)
+    # A plain path must be a folder, whereas a pattern matches a single file too.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
+
+
 def _from_catalog(
     reader: DataFrameReader | DataStreamReader, data_dir: str, name: str
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from feedgauge.plans.monitoring.rule import (
     with_past_quartiles,
 )
 from feedgauge.session import cached, output_folder
-from feedgauge.sources.logs import stream_log
+from feedgauge.sources.logs import PRODUCTS, largest_backlog, stream_log
 from feedgauge.sources.tables import Table
 from feedgauge.streaming.closed import (
     NO_DELAY,
@@ -70,7 +70,8 @@ def stream_anomaly_alerts(
         store = partial(_score, history, alerts, coefficient_of_metric(coefficients), threshold)
         writers[f"{monitor}_alerts"] = for_each_batch(stream, "append", store)
         alert_tables.append(alerts)
-    run(spark, folder, writers, every)
+    backlog = partial(largest_backlog, spark, data_dir, *PRODUCTS.values())
+    run(spark, folder, writers, every, backlog)
     return stack(table.read() for table in alert_tables)
 
 

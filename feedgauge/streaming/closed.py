@@ -6,13 +6,16 @@ State is dropped as buckets close. A row dated in the future closes every bucket
 must come from a trusted clock.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.metrics import ctr_pct, likes, sums, views
 from feedgauge.functions.times import interval_text
 from feedgauge.session import output_folder
-from feedgauge.sources.logs import stream_log
+from feedgauge.sources.logs import largest_backlog, stream_log
 from feedgauge.sources.tables import Table
 from feedgauge.streaming.runner import run
 from feedgauge.timeline import HOUR, SLOT
@@ -52,7 +55,9 @@ def stream_message_slots(
 ) -> DataFrame:
     """Append each quarter hour's senders and messages to `message_slots` once it has closed."""
     messages = stream_log(spark, data_dir, "message_actions", files_per_batch)
-    return _append(closed_message_slots(messages, delay), "message_slots", every, output_dir)
+    slots = closed_message_slots(messages, delay)
+    backlog = partial(largest_backlog, spark, data_dir, "message_actions")
+    return _append(slots, "message_slots", every, output_dir, backlog)
 
 
 def stream_hourly_ctr(
@@ -81,11 +86,17 @@ def _closed_slots(log: DataFrame, delay: str, users: str, *counters: Column) ->
     )
 
 
-def _append(stream: DataFrame, name: str, every: str | None, output_dir: str | None) -> DataFrame:
+def _append(
+    stream: DataFrame,
+    name: str,
+    every: str | None,
+    output_dir: str | None,
+    backlog: Callable[[], int] | None = None,
+) -> DataFrame:
     """Spark's file sink logs the files of each batch, which makes the append exactly-once."""
     spark = stream.sparkSession
     folder = output_folder(spark, output_dir)
     table = Table(spark, f"{folder}/{name}", stream.schema)
     writer = stream.writeStream.format("parquet").option("path", table.path)
-    run(spark, folder, {name: writer}, every)
+    run(spark, folder, {name: writer}, every, backlog)
     return table.read()
