@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.alignment import Stretches, edit_similarities
-from feedgauge.llm.batches import chunks, limit_batch_size
+from feedgauge.llm.batches import chunks, limit_batch_size, offsets_of, ranges, run_starts
 from feedgauge.llm.corpus import join_findings, numbered, unpacked, whole_text
 from feedgauge.llm.fingerprints import KMER_WORDS, SKETCHES, order_sketches
 from feedgauge.llm.linking import Likeness, link_members, shared_buckets
-from feedgauge.llm.words import split_words, unpack_words, word_table
-from feedgauge.llm.workspace import Store, keep, workspace
+from feedgauge.llm.rolling import window_hashes
+from feedgauge.llm.words import WORD_BYTES, split_words, unpack_words, word_table
+from feedgauge.llm.workspace import Store, in_passes, keep, passes_for, workspace
 
 SKETCHED = "content binary, length int, buckets array<bigint>"
 
+# Buckets of more documents than this are first rid of those with too many runs of words their own.
+CROWD_MEMBERS = 64
+RUN_WORDS = 3
+
 
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = 0.8, kmer_words: int = KMER_WORDS
@@ -86,21 +91,82 @@ def _link_originals(
 ) -> DataFrame:
     members = shared_buckets(originals, store)
     words = store(word_table(rows, members.select("id")).select("row_id", "words"))
+    members = _without_loners(members, words, similarity, store)
+    count, total = originals.selectExpr("count(*)", "coalesce(sum(traits.length), 0)").first()
 
     def plausible(left: Column, right: Column) -> Column:
         lengths = left["length"], right["length"]
         return F.least(*lengths) >= similarity * F.greatest(*lengths, F.lit(1)) - 1e-9
 
     def aligns(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(edit_similarities(_sequences(left), _sequences(right), similarity) > 0)
+        sides = _sequences(left), _sequences(right)
+        longer = np.maximum(*(side.lengths for side in sides))
+        alike = _common_words(*sides) >= similarity * longer - 1e-6
+        tried = (Stretches(side.values, side.starts[alike], side.lengths[alike]) for side in sides)
+        alike[alike] = edit_similarities(*tried, similarity) > 0
+        return pa.array(alike)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
-        return both.where(F.arrow_udf(aligns, "boolean")("left", "right")).select("a", "b")
+        pairs = store(pairs)
+        room = total * WORD_BYTES
+        passes = passes_for(pairs.count() * room / max(count, 1), room)
+
+        def part(number: int) -> DataFrame:
+            both = pairs.where(F.pmod(F.xxhash64("a"), F.lit(passes)) == number)
+            for key, side in (("a", "left"), ("b", "right")):
+                both = both.join(words.toDF(key, side).hint("merge"), key)
+            return both.where(F.arrow_udf(aligns, "boolean")("left", "right")).select("a", "b")
+
+        return in_passes(passes, part, store)
 
     return link_members(members, Likeness(plausible, plausible, verified), store)
 
 
+def _without_loners(
+    members: DataFrame, words: DataFrame, similarity: float, store: Store
+) -> DataFrame:
+    """Take out of the crowded buckets the documents that cannot be like any other in them.
+
+    An edit spoils at most `RUN_WORDS` runs of that many words, so no link is lost. Documents that
+    only share a footer or the like thus cost their number and not its square.
+    """
+    crowded = F.col("size") > CROWD_MEMBERS
+    if members.where(crowded).isEmpty():
+        return members
+    crowds = words.toDF("id", "words").join(members.where(crowded).select("id").distinct(), "id")
+    runs = F.explode_outer(F.arrow_udf(_run_hashes, "array<bigint>")("words"))
+    own = (
+        crowds.select("id", runs.alias("run"))
+        .groupBy("run")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("run").alias("uses"))
+        .where("id = last")
+        .groupBy("id")
+        .agg(F.sum("uses").alias("own"))
+    )
+    explained = RUN_WORDS * (1 - similarity) * F.col("traits.length") + 1e-6
+    lonely = crowded & (F.coalesce("own", F.lit(0)) > explained)
+    staying = members.join(own, "id", "left").where(~lonely).groupBy("id", "traits")
+    return shared_buckets(store(staying.agg(F.collect_list("bucket").alias("buckets"))), store)
+
+
+def _run_hashes(packed_words: pa.Array) -> pa.Array:
+    hashes, starts, lengths = _sequences(packed_words)
+    counts = np.maximum(lengths - RUN_WORDS + 1, 0)
+    runs = window_hashes(hashes, RUN_WORDS)[ranges(starts, counts)]
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), runs.view(np.int64))
+
+
+def _common_words(left: Stretches, right: Stretches) -> np.ndarray:
+    """How many words each pair has in common, in any order. No alignment matches more."""
+    pairs = np.arange(len(left.lengths))
+    sides = (pairs.repeat(side.lengths) << 32 | side.values for side in (left, right))
+    keys = np.sort(np.concatenate([each << 1 | side for side, each in enumerate(sides)]))
+    edges = np.append(run_starts(keys >> 1), len(keys))
+    theirs = np.diff(offsets_of(keys & 1)[edges])
+    common = np.minimum(theirs, np.diff(edges) - theirs)
+    return np.bincount(keys[edges[:-1]] >> 33, common, len(pairs))
+
+
 def _sketched(texts: list[str], kmer_words: int) -> pa.StructArray:
     words = split_words(texts)
     sketches = order_sketches(texts, words, kmer_words)

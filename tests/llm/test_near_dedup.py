@@ -1,6 +1,9 @@
 from collections import defaultdict
+from dataclasses import replace
 from itertools import combinations
 
+from feedgauge.llm import near_dedup
+from feedgauge.llm.linking import link_members
 from feedgauge.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from feedgauge.llm.queries import near_duplicates
 from tests.llm.corpora import assert_carried, documents, edited, plain_words, prose
@@ -52,6 +55,25 @@ def test_a_copy_is_linked_although_unlike_documents_lead_all_its_buckets(spark):
     assert classes[-40:] == list(range(len(leaders), len(leaders) + 40))
 
 
+def test_documents_that_only_share_a_footer_are_not_paired(spark, monkeypatch):
+    tried = []
+
+    def counting(members, likeness, store):
+        def verified(pairs):
+            tried.append(pairs.count())
+            return likeness.verified(pairs)
+
+        return link_members(members, replace(likeness, verified=verified), store)
+
+    monkeypatch.setattr(near_dedup, "link_members", counting)
+    footer = prose("footer", 12)
+    texts = [f"{prose(i, 40)} {footer}" for i in range(2000)]
+    texts += [edited(texts[7], 3, 20), footer, f"{footer} again"]
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {row.doc_id: row.class_id for row in rows if row.is_duplicate} == {2000: 7, 2002: 2001}
+    assert sum(tried) < 20 * len(texts)
+
+
 def test_odd_rows_have_classes(odd_documents):
     rows = near_duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()
