@@ -1,6 +1,8 @@
 """Near-duplicate documents: Order MinHash proposes pairs and banded alignment verifies them."""
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.alignment import Stretches, edit_similarities
-from feedgauge.llm.batches import chunks, limit_batch_size, offsets_of, ranges, run_starts
+from feedgauge.llm.batches import (
+    chunks,
+    limit_batch_size,
+    offsets_of,
+    places_in_runs,
+    ranges,
+    run_starts,
+)
 from feedgauge.llm.corpus import join_findings, numbered, unpacked, whole_text
 from feedgauge.llm.fingerprints import KMER_WORDS, SKETCHES, order_sketches
 from feedgauge.llm.linking import Likeness, link_members, shared_buckets
-from feedgauge.llm.rolling import window_hashes
+from feedgauge.llm.parcels import (
+    PARCELS,
+    Turns,
+    as_records,
+    joined_records,
+    map_parts,
+    parcels,
+    parts_for,
+)
+from feedgauge.llm.rolling import mixed, window_hashes
 from feedgauge.llm.words import WORD_BYTES, split_words, unpack_words, word_table
 from feedgauge.llm.workspace import Store, in_passes, keep, passes_for, workspace
 
@@ -22,6 +40,16 @@ SKETCHED = "content binary, length int, buckets array<bigint>"
 CROWD_MEMBERS = 64
 RUN_WORDS = 3
 
+# A run of words has no `uses` once it is known to occur in several documents.
+RUN = np.dtype([("run", "u8"), ("id", "i8"), ("uses", "i4")])
+
+# Each word of a document flips one of so many bits, by its hash and its count so far. The words
+# that two documents share thus cancel out, however many they are.
+TALLY_BITS = 4096
+
+# Looking up so many buckets settles most pairs that have met before, without building a set.
+PROBED_BUCKETS = 4
+
 
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = 0.8, kmer_words: int = KMER_WORDS
@@ -98,6 +126,17 @@ def _link_originals(
         lengths = left["length"], right["length"]
         return F.least(*lengths) >= similarity * F.greatest(*lengths, F.lit(1)) - 1e-9
 
+    def likely(left: Column, right: Column) -> Column:
+        lengths = left["length"], right["length"]
+        ours, theirs = left["earlier"], right["earlier"]
+        probes = (F.array_contains(theirs, F.get(ours, i)) for i in range(PROBED_BUCKETS))
+        met_before = reduce(lambda a, b: a | b, [*probes, F.arrays_overlap(ours, theirs)])
+        # Every bit in which two tallies differ stands for a word that no alignment can match.
+        bits = F.zip_with(left["tally"], right["tally"], lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        unmatched = F.aggregate(bits, F.lit(0), lambda total, each: total + each)
+        enough = sum(lengths) - unmatched >= 2 * similarity * F.greatest(*lengths) - 1e-6
+        return F.when(~plausible(left, right) | met_before, False).otherwise(enough)
+
     def aligns(left: pa.Array, right: pa.Array) -> pa.Array:
         sides = _sequences(left), _sequences(right)
         longer = np.maximum(*(side.lengths for side in sides))
@@ -119,7 +158,32 @@ def _link_originals(
 
         return in_passes(passes, part, store)
 
-    return link_members(members, Likeness(plausible, plausible, verified), store)
+    detailed = partial(_with_tallies, words=words, store=store)
+    return link_members(members, Likeness(plausible, likely, verified, detailed=detailed), store)
+
+
+def _with_tallies(members: DataFrame, words: DataFrame, store: Store) -> DataFrame:
+    """Add to the `traits` of each member the `tally` of its words, and its `earlier` buckets."""
+    buckets = members.groupBy("id").agg(F.sort_array(F.collect_list("bucket")))
+    tally = F.arrow_udf(_tallies, "array<bigint>")("words")
+    details = join_findings(words, buckets.toDF("row_id", "buckets")).select(
+        F.col("row_id").alias("id"), "buckets", tally.alias("tally")
+    )
+    earlier = F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier")
+    detailed = members.join(store(details).hint("merge"), "id")
+    traits = F.struct("traits.length", "tally", earlier)
+    return detailed.withColumn("traits", traits).select(members.columns)
+
+
+def _tallies(packed_words: pa.Array) -> pa.Array:
+    hashes, _, lengths = _sequences(packed_words)
+    keys = np.sort(np.arange(len(lengths)).repeat(lengths) << 32 | hashes)
+    counted = places_in_runs(keys) << 32 | keys & 0xFFFFFFFF
+    bits = (keys >> 32) * TALLY_BITS + mixed(counted.view(np.uint64)).view(np.int64) % TALLY_BITS
+    bounds = np.arange(len(lengths) + 1, dtype=np.int32) * (TALLY_BITS // 64)
+    tallies = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(tallies, bits >> 6, 1 << (bits & 63))
+    return pa.ListArray.from_arrays(bounds, tallies)
 
 
 def _without_loners(
@@ -131,29 +195,47 @@ def _without_loners(
     only share a footer or the like thus cost their number and not its square.
     """
     crowded = F.col("size") > CROWD_MEMBERS
-    if members.where(crowded).isEmpty():
+    lengths = members.where(crowded).select("id", "traits.length").distinct()
+    total = lengths.agg(F.sum("length")).first()[0]
+    if not total:
         return members
-    crowds = words.toDF("id", "words").join(members.where(crowded).select("id").distinct(), "id")
-    runs = F.explode_outer(F.arrow_udf(_run_hashes, "array<bigint>")("words"))
-    own = (
-        crowds.select("id", runs.alias("run"))
-        .groupBy("run")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("run").alias("uses"))
-        .where("id = last")
-        .groupBy("id")
-        .agg(F.sum("uses").alias("own"))
-    )
+    parts = parts_for(words.sparkSession, total * RUN.itemsize)
+    crowds = words.toDF("id", "words").join(lengths.select("id"), "id")
+    runs = crowds.mapInArrow(partial(_run_parcels, parts), PARCELS)
+    own = map_parts(runs, parts, RUN, _own_runs, "id bigint, uses bigint")
+    own = own.groupBy("id").agg(F.sum("uses").alias("own"))
     explained = RUN_WORDS * (1 - similarity) * F.col("traits.length") + 1e-6
     lonely = crowded & (F.coalesce("own", F.lit(0)) > explained)
     staying = members.join(own, "id", "left").where(~lonely).groupBy("id", "traits")
     return shared_buckets(store(staying.agg(F.collect_list("bucket").alias("buckets"))), store)
 
 
-def _run_hashes(packed_words: pa.Array) -> pa.Array:
-    hashes, starts, lengths = _sequences(packed_words)
-    counts = np.maximum(lengths - RUN_WORDS + 1, 0)
-    runs = window_hashes(hashes, RUN_WORDS)[ranges(starts, counts)]
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), runs.view(np.int64))
+def _run_parcels(parts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct run of a batch once, so that a common footer weighs on no part."""
+    for batch in filter(len, batches):
+        hashes, starts, lengths = _sequences(batch["words"])
+        counts = np.maximum(lengths - RUN_WORDS + 1, 0)
+        if counts.any():
+            run = mixed(window_hashes(hashes, RUN_WORDS)[ranges(starts, counts)])
+            holder = batch["id"].to_numpy().repeat(counts)
+            runs = _merged_runs(as_records(RUN, len(run), run=run, id=holder, uses=1))
+            yield parcels(runs, runs["run"], parts)
+
+
+def _own_runs(turns: Turns) -> Iterator[pa.RecordBatch]:
+    """How often each document uses those runs of a part that no other document has."""
+    runs = _merged_runs(joined_records([records for _, records in turns]))
+    ids, holder = np.unique(runs["id"], return_inverse=True)
+    yield pa.record_batch({"id": ids, "uses": np.bincount(holder, runs["uses"]).astype(np.int64)})
+
+
+def _merged_runs(runs: np.ndarray) -> np.ndarray:
+    runs = runs.take(np.argsort(runs["run"]))
+    starts = run_starts(runs["run"])
+    alone = np.minimum.reduceat(runs["id"], starts) == np.maximum.reduceat(runs["id"], starts)
+    merged = runs.take(starts)
+    merged["uses"] = np.add.reduceat(runs["uses"], starts) * alone
+    return merged
 
 
 def _common_words(left: Stretches, right: Stretches) -> np.ndarray:

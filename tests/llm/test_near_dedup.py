@@ -74,6 +74,26 @@ def test_documents_that_only_share_a_footer_are_not_paired(spark, monkeypatch):
     assert sum(tried) < 20 * len(texts)
 
 
+def test_a_long_shared_passage_alone_leads_to_few_alignments(spark, monkeypatch):
+    tried = []
+
+    def counting(members, likeness, store):
+        def verified(pairs):
+            tried.append(pairs.count())
+            return likeness.verified(pairs)
+
+        return link_members(members, replace(likeness, verified=verified), store)
+
+    monkeypatch.setattr(near_dedup, "link_members", counting)
+    # Made-up texts, and a copy of one with exactly as many edits as are allowed.
+    passage = prose("passage", 60)
+    texts = [f"{passage} {prose(i, 40)}" for i in range(400)]
+    texts.append(edited(texts[399], *range(40, 60)))
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {row.doc_id: row.class_id for row in rows if row.is_duplicate} == {400: 399}
+    assert sum(tried) < 20 * len(texts)
+
+
 def test_odd_rows_have_classes(odd_documents):
     rows = near_duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()
